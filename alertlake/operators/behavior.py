@@ -4,8 +4,8 @@ repeat offenders, sessions, indicators and unusual hourly volume.
 Hot sources are expected (one address can send a large share of all
 alerts). Per-source results are therefore hash aggregations with map-side
 partial aggregation, and the one order-dependent result, sessions, is first
-cut into per-(source, day) pieces and then stitched across days, so no task
-ever holds one source's whole history.
+cut into per-(source, hour) pieces and then stitched, so no task ever holds
+one source's whole history.
 """
 
 from __future__ import annotations
@@ -93,50 +93,97 @@ def ioc_summary(df: DataFrame) -> DataFrame:
     )
 
 
-def source_sessions(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions per source: a new one starts where the gap to the previous alert
-    exceeds ``gap_minutes`` (exactly the gap stays in the session).
-
-    1. Rows collapse to distinct (source, time, name) with counts and the
-       worst severity, so repeats cost nothing downstream.
-    2. Within each (source, day) piece, a window marks session starts and
-       numbers the pieces' sub-sessions.
-    3. Sub-sessions (at most one per gap, so bounded by the time span, not the
-       row count) are stitched across day boundaries with a second window.
-    4. Rows map to their final session by an equi-join on the sub-session key
-       and aggregate by (source, session_start).
+def _names_per_group(df: DataFrame, keys: list[str], names: str) -> DataFrame:
+    """Distinct names per group, built from exploded rows so no task buffers more
+    than the distinct names of a group (bounded by the name vocabulary)."""
+    return (
+        df.select(*keys, F.explode(names).alias("_name"))
+        .groupBy(*keys)
+        .agg(F.collect_set("_name").alias(names))
+    )
+
+
+def _with_names(numbers: DataFrame, names: DataFrame, keys: list[str], col: str) -> DataFrame:
+    return numbers.join(names, keys, "left").withColumn(
+        col, F.coalesce(F.col(col), F.array().cast("array<string>"))
+    )
+
+
+def session_pieces(df: DataFrame, gap_minutes: int = 30, bucket: str = "hour") -> DataFrame:
+    """Per-source session pieces that never span a time bucket.
+
+    Rows collapse to distinct (source, time) points, then a window over each
+    (source, bucket) marks where a gap exceeds ``gap_minutes``. A hot source is
+    thereby split into one task per bucket, and its pieces number at most one
+    per gap plus one per bucket.
+    Columns: src_ip, session_start, session_end, events, worst_severity, threats.
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     rows = _known_source(df).where(F.col("detected_at").isNotNull())
-    points = rows.groupBy("src_ip", "detected_at", "threat_name").agg(
-        F.count(F.lit(1)).alias("n"), F.min("severity").alias("worst")
-    )
-    day = F.to_date("detected_at")
-    w_day = Window.partitionBy("src_ip", "_day").orderBy("detected_at")
-    marked = points.withColumn("_day", day).withColumn("_prev", F.lag("detected_at").over(w_day))
-    marked = marked.withColumn(
-        "_start", (F.col("_prev").isNull() | (F.col("detected_at") > F.col("_prev") + gap)).cast("int")
-    ).withColumn("_sub", F.sum("_start").over(w_day.rowsBetween(Window.unboundedPreceding, 0)))
-    subs = marked.groupBy("src_ip", "_day", "_sub").agg(
-        F.min("detected_at").alias("_s"), F.max("detected_at").alias("_e")
-    )
-    w_src = Window.partitionBy("src_ip").orderBy("_s")
-    stitched = (
-        subs.withColumn("_pe", F.lag("_e").over(w_src))
-        .withColumn("_new", (F.col("_pe").isNull() | (F.col("_s") > F.col("_pe") + gap)).cast("int"))
-        .withColumn("_sid", F.sum("_new").over(w_src.rowsBetween(Window.unboundedPreceding, 0)))
-    )
-    session_start = stitched.groupBy("src_ip", "_sid").agg(F.min("_s").alias("session_start"))
-    sub_to_session = stitched.join(session_start, ["src_ip", "_sid"]).select(
-        "src_ip", "_day", "_sub", "session_start"
-    )
-    assigned = marked.join(sub_to_session, ["src_ip", "_day", "_sub"])
-    return assigned.groupBy("src_ip", "session_start").agg(
+    points = rows.groupBy("src_ip", "detected_at").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("severity").alias("worst"),
+        F.collect_set("threat_name").alias("threats"),
+    )
+    w = Window.partitionBy("src_ip", "_bucket").orderBy("detected_at")
+    marked = (
+        points.withColumn("_bucket", F.date_trunc(bucket, "detected_at"))
+        .withColumn("_prev", F.lag("detected_at").over(w))
+        .withColumn("_new", (F.col("_prev").isNull() | (F.col("detected_at") > F.col("_prev") + gap)).cast("int"))
+        .withColumn("_sub", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    keys = ["src_ip", "_bucket", "_sub"]
+    numbers = marked.groupBy(*keys).agg(
+        F.min("detected_at").alias("session_start"),
         F.max("detected_at").alias("session_end"),
         F.sum("n").cast("bigint").alias("events"),
-        F.count_distinct("threat_name").alias("distinct_threats"),
         F.min("worst").alias("worst_severity"),
     )
+    pieces = _with_names(numbers, _names_per_group(marked, keys, "threats"), keys, "threats")
+    return pieces.select("src_ip", "session_start", "session_end", "events", "worst_severity", "threats")
+
+
+def merge_sessions(pieces: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Merge session pieces of each source whose gaps are within ``gap_minutes``.
+
+    A piece is a run whose inner gaps are all within the gap, so pieces belong
+    together exactly when one starts no later than the running maximum end of
+    the earlier ones plus the gap. Pieces per source are bounded by the time
+    span over the gap plus the number of buckets, not by the row count.
+    """
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    w = Window.partitionBy("src_ip").orderBy("session_start", "session_end")
+    prior_end = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn(
+        "_new", (prior_end.isNull() | (F.col("session_start") > prior_end + gap)).cast("int")
+    ).withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    keys = ["src_ip", "_sid"]
+    numbers = marked.groupBy(*keys).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("events").cast("bigint").alias("events"),
+        F.min("worst_severity").alias("worst_severity"),
+    )
+    merged = _with_names(numbers, _names_per_group(marked, keys, "threats"), keys, "threats")
+    return merged.select("src_ip", "session_start", "session_end", "events", "worst_severity", "threats")
+
+
+def sessions_report(sessions: DataFrame) -> DataFrame:
+    return sessions.select(
+        "src_ip",
+        "session_start",
+        "session_end",
+        "events",
+        F.size("threats").cast("bigint").alias("distinct_threats"),
+        "worst_severity",
+    )
+
+
+def source_sessions(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions per source: a new one starts where the gap to the previous alert
+    exceeds ``gap_minutes`` (exactly the gap stays in the session); equal
+    times stay together. Pieces are cut per (source, hour) and stitched."""
+    return sessions_report(merge_sessions(session_pieces(df, gap_minutes), gap_minutes))
 
 
 def hourly_volume_anomalies(df: DataFrame, z_threshold: float = 3.0) -> DataFrame:

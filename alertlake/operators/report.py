@@ -209,10 +209,16 @@ def critical_tier_counts(df: DataFrame, threshold: int = S.CRITICAL_THRESHOLD) -
     )
 
 
-def critical_events(df: DataFrame, threshold: int = S.CRITICAL_THRESHOLD, width: int = 100) -> DataFrame:
-    """Every critical alert for the dashboard table; no limit, no order."""
+def critical_events(
+    df: DataFrame, threshold: int = S.CRITICAL_THRESHOLD, width: int = 100, extra: list[str] | None = None
+) -> DataFrame:
+    """Every critical alert for the dashboard table; no limit, no order.
+
+    ``extra`` columns follow the key (the streaming feed adds the arrival time).
+    """
     return filter_critical(df, threshold).select(
         "ingest_seq",
+        *(extra or []),
         C.minute_text("detected_at").alias("detected_at"),
         "src_ip",
         "dst_ip",

@@ -1,10 +1,12 @@
 """Versioned snapshot folders on plain Parquet.
 
 A merge never writes over the snapshot it reads: each one lands in a new
-``snapshot-NNNNNN`` folder under the store root and counts only once Spark
-has committed it (its ``_SUCCESS`` marker exists). Readers always take the
-newest committed version, so they never see a half-written one, and a run
-that was killed part-way simply writes the same version again.
+``snapshot-NNNNNN`` folder under the store root. Only after Spark has
+committed that write does the writer add a one-row marker under
+``versions/version=N``, so a version counts exactly when its marker exists.
+Readers always take the newest marked version and never see a half-written
+one; a run killed part-way leaves no marker and simply writes the same
+version again.
 """
 
 from __future__ import annotations
@@ -16,18 +18,17 @@ from pyspark.sql import functions as F
 PREFIX = "snapshot-"
 
 
+def _markers(root: str) -> str:
+    return f"{root}/versions"
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions under ``root`` whose write has committed, ascending."""
     try:
-        markers = (
-            spark.read.format("binaryFile")
-            .load(f"{root}/{PREFIX}*/_SUCCESS")
-            .select(F.regexp_extract("path", PREFIX + r"([0-9]+)/_SUCCESS$", 1).alias("v"))
-            .collect()
-        )
+        rows = spark.read.parquet(_markers(root)).select("version").distinct().collect()
     except AnalysisException:
         return []
-    return sorted(int(r["v"]) for r in markers if r["v"])
+    return sorted(int(r["version"]) for r in rows)
 
 
 def snapshot_path(root: str, version: int) -> str:
@@ -39,17 +40,32 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     return snapshot_path(root, versions[-1]) if versions else None
 
 
-def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version under ``root`` and return its path.
+def latest_before(spark: SparkSession, root: str, version: int) -> str | None:
+    """The newest committed snapshot older than ``version``."""
+    older = [v for v in committed_versions(spark, root) if v < version]
+    return snapshot_path(root, older[-1]) if older else None
+
+
+def _mark(spark: SparkSession, root: str, version: int) -> None:
+    marker = spark.range(1).select(F.current_timestamp().alias("committed_at"))
+    marker.write.mode("overwrite").parquet(f"{_markers(root)}/version={version}")
 
-    Rows are grouped by the partition columns within each task before writing,
-    so each task keeps one open file at a time.
-    """
+
+def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as exactly ``version`` and mark it; a committed version is left as it is."""
     spark = df.sparkSession
-    versions = committed_versions(spark, root)
-    path = snapshot_path(root, (versions[-1] + 1) if versions else 1)
+    path = snapshot_path(root, version)
+    if version in committed_versions(spark, root):
+        return path
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _mark(spark, root, version)
     return path
+
+
+def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the next version under ``root`` and return its path."""
+    versions = committed_versions(df.sparkSession, root)
+    return write_version(df, root, (versions[-1] + 1) if versions else 1, partition_by)
