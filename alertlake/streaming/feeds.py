@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import GroupState, GroupStateTimeout, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from alertlake.operators import behavior as B
 from alertlake.operators import report as R
@@ -116,6 +117,19 @@ def start_hourly_counts(
     return _run(_hourly(cleaned).writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
+_EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def _as_instant(wall_clock: str) -> "F.Column":
+    """Wall-clock time read as UTC, as the instant type watermarks require (no zone involved)."""
+    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), F.col(wall_clock))
+    return F.timestamp_micros(micros)
+
+
+def _as_wall_clock(instant: str) -> "F.Column":
+    return F.timestamp_add("MICROSECOND", F.unix_micros(F.col(instant)), F.expr(_EPOCH_NTZ))
+
+
 def start_watermarked_counts(
     spark: SparkSession,
     landing: str,
@@ -128,10 +142,16 @@ def start_watermarked_counts(
     cleaned = report_profile(raw_alert_stream(spark, landing, max_files_per_trigger), keep=["ingest_seq"])
     counts = (
         cleaned.where(F.col("detected_at").isNotNull())
-        .withWatermark("detected_at", lateness)
-        .groupBy(F.window("detected_at", "1 hour").alias("w"))
+        .withColumn("event_time", _as_instant("detected_at"))
+        .withWatermark("event_time", lateness)
+        .groupBy(F.window("event_time", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("events"), R.critical_count().alias("critical_events"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events", "critical_events")
+        .select(
+            _as_wall_clock("w.start").alias("window_start"),
+            _as_wall_clock("w.end").alias("window_end"),
+            "events",
+            "critical_events",
+        )
     )
     return _run(counts.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
 
