@@ -27,7 +27,9 @@ BOM = r"^\x{FEFF}"
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"\r\n]*+'
 _RECORD = r"((?:" + _FIELD + r")(?:,(?:" + _FIELD + r"))*+)(?:\r?\n|$)"
-_FIELDS = r"(?:^|,)(" + _FIELD + r")"
+# Each field with the comma before it; records get a leading comma first, so
+# an empty first field is found like any other.
+_FIELDS = r",(" + _FIELD + r")"
 
 
 def _unquote_expr(x: Column) -> Column:
@@ -35,15 +37,18 @@ def _unquote_expr(x: Column) -> Column:
     return F.nullif(F.when(x.startswith('"'), inner).otherwise(x), F.lit(""))
 
 
+def _split_fields(record: Column) -> Column:
+    """Raw field texts of one record, quotes still on."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELDS), 1)
+
+
 def split_records(files: DataFrame, name_col: str = "file_name", text_col: str = "content") -> DataFrame:
     """(file_name, record_no, fields, header) per data record; record_no counts from 1."""
     text = F.regexp_replace(F.col(text_col), BOM, "")
     records = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 1), lambda r: r != "")
     per_file = files.select(F.col(name_col).alias("file_name"), records.alias("_records"))
-    split = F.regexp_extract_all(F.col("_record"), F.lit(_FIELDS), 1)
-    header = F.transform(
-        F.regexp_extract_all(F.col("_records")[0], F.lit(_FIELDS), 1), lambda x: _unquote_expr(x)
-    )
+    split = _split_fields(F.col("_record"))
+    header = F.transform(_split_fields(F.col("_records")[0]), lambda x: _unquote_expr(x))
     return per_file.select(
         "file_name",
         header.alias("header"),
@@ -89,7 +94,7 @@ def files_missing_headers(files: DataFrame) -> DataFrame:
     """Files whose header lacks any of the eleven alert columns, with the missing names."""
     text = F.regexp_replace(F.col("content"), BOM, "")
     first = F.regexp_extract(text, _RECORD, 1)
-    header = F.transform(F.regexp_extract_all(first, F.lit(_FIELDS), 1), lambda x: _unquote_expr(x))
+    header = F.transform(_split_fields(first), lambda x: _unquote_expr(x))
     missing = F.filter(
         F.array(*[F.lit(h) for h in S.HEADER_TO_NAME]), lambda h: ~F.array_contains(header, h)
     )

@@ -170,7 +170,9 @@ def _decode_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             try:
                 rows = decode_workbook(bytes(content))
             except Exception as exc:  # any unreadable file is reported, not fatal
-                out.append({"file_name": name, "row_no": None, "error": f"{type(exc).__name__}: {exc}"})
+                failure = dict.fromkeys(cols)
+                failure.update(file_name=name, error=f"{type(exc).__name__}: {exc}")
+                out.append(failure)
                 continue
             header_row = next((cells for r_no, cells in rows if r_no == 1), {})
             position = {S.HEADER_TO_NAME[h]: c for c, h in header_row.items() if h in S.HEADER_TO_NAME}
@@ -182,7 +184,10 @@ def _decode_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     c = position.get(field)
                     rec[field] = cells.get(c) if c is not None else None
                 out.append(rec)
-        yield pd.DataFrame(out, columns=cols)
+        if out:
+            frame_out = pd.DataFrame(out, columns=cols, dtype=object)
+            frame_out["row_no"] = frame_out["row_no"].astype("Int32")
+            yield frame_out
 
 
 def decode_files(files: DataFrame) -> DataFrame:
