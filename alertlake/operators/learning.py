@@ -40,7 +40,7 @@ def unlabelled(raw: DataFrame) -> DataFrame:
     return _words(raw.where(cat.isNull() | ~cat.isin(*S.CATEGORY_LABELS.keys())))
 
 
-def category_pipeline(num_features: int = 1 << 16, reg: float = 0.01, max_iter: int = 50) -> Pipeline:
+def category_pipeline(num_features: int = 1 << 14, reg: float = 0.01, max_iter: int = 30) -> Pipeline:
     indexer = StringIndexer(inputCol="threat_category", outputCol="label", handleInvalid="skip")
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)

@@ -106,13 +106,13 @@ def applied_loads(spark: SparkSession, state_root: str) -> DataFrame:
     )
 
 
-def incremental_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the loads one at a time, then once more as a restart would, and
-    return the stored table."""
+def incremental_daily_counts(spark: SparkSession, tables_dir: str, loads_per_step: int = 5) -> DataFrame:
+    """Apply the loads a few at a time, oldest first, then run again as a
+    restart would (finding nothing pending), and return the stored table."""
     state_root = run_dir(spark, "incremental_daily_counts")
     rows = table_path(tables_dir, "alert_rows")
-    apply_pending_loads(spark, rows, state_root, max_loads=1)
-    apply_pending_loads(spark, rows, state_root, max_loads=1)
+    apply_pending_loads(spark, rows, state_root, max_loads=loads_per_step)
+    apply_pending_loads(spark, rows, state_root, max_loads=loads_per_step)
     return daily_counts(spark, state_root)
 
 

@@ -25,7 +25,13 @@ def _markers(root: str) -> str:
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions under ``root`` whose write has committed, ascending."""
     try:
-        rows = spark.read.parquet(_markers(root)).select("version").distinct().collect()
+        rows = (
+            spark.read.schema("committed_at timestamp, version int")
+            .parquet(_markers(root))
+            .select("version")
+            .distinct()
+            .collect()
+        )
     except AnalysisException:
         return []
     return sorted(int(r["version"]) for r in rows)
