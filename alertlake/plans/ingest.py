@@ -50,6 +50,11 @@ def csv_malformed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_exports.malformed_records(read_table(spark, tables_dir, "export_files"))
 
 
+def csv_files_missing_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export files whose header lacks any of the eleven alert columns, with the missing names."""
+    return csv_exports.files_missing_headers(read_table(spark, tables_dir, "export_files"))
+
+
 CSV_STORE_COLUMNS = S.STORE_COLUMNS[:-1] + ["source_file", "record_no"]
 
 
@@ -188,6 +193,11 @@ def clean_workbook_folder(spark: SparkSession, folder: str, out_path: str) -> tu
     return clean_workbook_files(workbooks.read_workbook_folder(spark, folder), out_path)
 
 
+def workbook_open_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spreadsheet exports that cannot be opened, with the reason."""
+    return workbooks.failed_files(read_table(spark, tables_dir, "workbook_files"))
+
+
 def parse_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workbooks.parse_workbooks(read_table(spark, tables_dir, "workbook_files"))
 

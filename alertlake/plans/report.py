@@ -97,6 +97,25 @@ def dashboard_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.dashboard_series(cleaned_alerts(spark, tables_dir))
 
 
+def write_threat_report(spark: SparkSession, rows_path: str, out_path: str) -> str:
+    """Compute the summary report from raw alert rows and write it as CSV."""
+    from alertlake.plans.cleaning import report_profile
+    from alertlake.sinks.reports import write_report_csv
+    from alertlake.sources.tables import read_path
+
+    cleaned = report_profile(read_path(spark, rows_path, "alert_rows"), keep=["ingest_seq"])
+    return write_report_csv(R.threat_report(cleaned), out_path)
+
+
+def threat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from alertlake.session import run_dir
+    from alertlake.sinks.reports import read_report_csv
+    from alertlake.sources.tables import table_path
+
+    out = write_threat_report(spark, table_path(tables_dir, "alert_rows"), run_dir(spark, "threat_report"))
+    return read_report_csv(spark, out)
+
+
 # Reference SQL (DuckDB dialect) for each report, over a view ``alert_rows``.
 # Each one restates the result from its definition; tests compare the Spark
 # jobs with them.

@@ -41,3 +41,9 @@ def test_cleaned_rows_match_reference_sql(spark, scale):
     d = data_dir(scale)
     df = report.cleaned_alerts(spark, d)
     assert_same(df, cleaning.CLEANED_ALERTS_SQL, d)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_threat_report_csv_round_trip(spark, scale):
+    d = data_dir(scale)
+    assert_same(report.threat_report(spark, d), report.THREAT_REPORT_SQL, d)
