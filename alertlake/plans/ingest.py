@@ -65,10 +65,9 @@ def merge_csv_records(store: DataFrame, files: DataFrame) -> DataFrame:
     with its doc_id; among records the greatest (exported_at, file_name,
     record_no) wins.
     """
-    recs = csv_exports.split_records(files.select("file_name", "content"))
-    alerts = csv_exports.records_to_alerts(recs)
-    stamped = alerts.join(files.select("file_name", "exported_at"), "file_name")
-    typed = search_profile(stamped, keep=["file_name", "record_no", "exported_at"])
+    recs = csv_exports.split_records(files, keep=["exported_at"])
+    alerts = csv_exports.records_to_alerts(recs, keep=["file_name", "record_no", "exported_at"])
+    typed = search_profile(alerts, keep=["file_name", "record_no", "exported_at"])
     key_text = F.concat(F.col("file_name"), F.lit(":"), F.col("record_no").cast("string"))
     incoming = typed.select(
         ST.doc_key("event_id", key_text).alias("doc_id"),

@@ -42,15 +42,19 @@ def _split_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELDS), 1)
 
 
-def split_records(files: DataFrame, name_col: str = "file_name", text_col: str = "content") -> DataFrame:
-    """(file_name, record_no, fields, header) per data record; record_no counts from 1."""
+def split_records(
+    files: DataFrame, name_col: str = "file_name", text_col: str = "content", keep: list[str] | None = None
+) -> DataFrame:
+    """(file_name, record_no, fields, header, *keep) per data record; record_no counts from 1."""
+    keep = keep or []
     text = F.regexp_replace(F.col(text_col), BOM, "")
     records = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 1), lambda r: r != "")
-    per_file = files.select(F.col(name_col).alias("file_name"), records.alias("_records"))
+    per_file = files.select(F.col(name_col).alias("file_name"), *keep, records.alias("_records"))
     split = _split_fields(F.col("_record"))
     header = F.transform(_split_fields(F.col("_records")[0]), lambda x: _unquote_expr(x))
     return per_file.select(
         "file_name",
+        *keep,
         header.alias("header"),
         F.posexplode(F.slice(F.col("_records"), 2, F.greatest(F.size("_records") - 1, F.lit(0)))).alias(
             "_pos", "_record"
@@ -60,6 +64,7 @@ def split_records(files: DataFrame, name_col: str = "file_name", text_col: str =
         (F.col("_pos") + 1).cast("int").alias("record_no"),
         split.alias("fields"),
         "header",
+        *keep,
     )
 
 
