@@ -53,24 +53,12 @@ _LENIENT_TS = (
 def lenient_timestamp(c: Column | str) -> Column:
     """Report profile: '/' read as '-', outer spaces ignored, y-M-d [H:mm[:ss[.f]]]; else NULL.
 
-    The value is rebuilt as canonical text and cast, so no session time zone
-    is involved and impossible dates (Feb 30, hour 24) give NULL.
+    One regular expression checks the shape; Spark's own cast then reads the
+    (already restricted) text, pads single digits and rejects impossible
+    dates such as Feb 30 or hour 24. No session time zone is involved.
     """
     t = F.trim(F.translate(_col(c), "/", "-"))
-
-    def grp(i: int) -> Column:
-        return F.regexp_extract(t, _LENIENT_TS, i)
-
-    def pad(x: Column, default: str) -> Column:
-        return F.lpad(F.when(x == "", F.lit(default)).otherwise(x), 2, "0")
-
-    frac = F.substring(F.concat(grp(7), F.lit("000000")), 1, 6)
-    canonical = F.concat(
-        grp(1), F.lit("-"), F.lpad(grp(2), 2, "0"), F.lit("-"), F.lpad(grp(3), 2, "0"),
-        F.lit(" "), pad(grp(4), "00"), F.lit(":"), pad(grp(5), "00"), F.lit(":"),
-        pad(grp(6), "00"), F.lit("."), frac,
-    )
-    return F.when(t.rlike(_LENIENT_TS), canonical.try_cast("timestamp_ntz"))
+    return F.when(t.rlike(_LENIENT_TS), t.try_cast("timestamp_ntz"))
 
 
 def severity_value(level: Column | str) -> Column:
@@ -118,9 +106,16 @@ def _nth(values: list[str], position: Column) -> Column:
 
 
 def extract_ioc(details: Column | str) -> Column:
-    """Group 1 of the first pattern (by priority) that occurs anywhere in the text; else NULL."""
+    """Group 1 of the first pattern (by priority) that occurs anywhere in the text; else NULL.
+
+    Each pattern runs only when its fixed prefix occurs, so most texts cost a
+    few substring searches instead of three regular expressions.
+    """
     d = _col(details)
-    return F.coalesce(*[F.nullif(F.regexp_extract(d, p, 1), F.lit("")) for p in S.IOC_PATTERNS])
+    found = []
+    for prefix, pattern in zip(S.IOC_PREFIXES, S.IOC_PATTERNS):
+        found.append(F.when(d.contains(prefix), F.nullif(F.regexp_extract(d, pattern, 1), F.lit(""))))
+    return F.coalesce(*found)
 
 
 def extract_ip(c: Column | str) -> Column:

@@ -108,8 +108,13 @@ def source_features(cleaned: DataFrame) -> DataFrame:
 
 
 def behaviour_clusters(cleaned: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
-    """(src_ip, cluster, the features) with k-means over standardised features."""
-    feats = source_features(cleaned)
+    """(src_ip, cluster, the features) with k-means over standardised features.
+
+    The per-source features (one row per source) are checkpointed once, so the
+    scaler fit, the k-means passes and the final assignment all read them
+    instead of re-aggregating the alerts.
+    """
+    feats = source_features(cleaned).checkpoint()
     assembler = VectorAssembler(inputCols=BEHAVIOUR_FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")

@@ -71,6 +71,9 @@ IOC_PATTERNS = [
     r"域名: ([^" + UNICODE_SPACE + r";]+)",
 ]
 
+# The fixed text each indicator pattern starts with, in the same order.
+IOC_PREFIXES = ["IOC or JA3 Fingerprint: ", "源IP: ", "域名: "]
+
 # A dotted quad, octets unchecked, ASCII digits.
 IPV4_PATTERN = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
 
