@@ -13,6 +13,7 @@ from alertlake.operators import sketches as K
 from alertlake.plans.cleaning import report_profile
 from alertlake.plans.report import cleaned_alerts
 from alertlake.session import ensure_checkpoint_dir, run_dir
+from alertlake.sinks.tables import write_partitioned
 from alertlake.sources.tables import read_path, raw_alert_rows, table_path
 
 
@@ -29,9 +30,7 @@ def quarantine_rows(spark: SparkSession, rows_path: str, out_root: str) -> tuple
     raw = read_path(spark, rows_path, "alert_rows")
     bad_path, good_path = f"{out_root}/quarantine", f"{out_root}/cleaned"
     QL.quarantined(raw).write.mode("overwrite").parquet(bad_path)
-    report_profile(QL.passing(raw), keep=["ingest_seq"]).write.mode("overwrite").partitionBy(
-        "event_date"
-    ).parquet(good_path)
+    write_partitioned(report_profile(QL.passing(raw), keep=["ingest_seq"]), good_path, ["event_date"])
     return bad_path, good_path
 
 

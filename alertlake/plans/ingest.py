@@ -17,6 +17,7 @@ from alertlake.plans.cleaning import report_profile, search_profile
 from alertlake.plans.store import read_store
 from alertlake.session import run_dir
 from alertlake.sinks.snapshots import write_snapshot
+from alertlake.sinks.tables import write_partitioned
 from alertlake.sources import csv_exports, json_docs, workbooks
 from alertlake.sources.tables import read_path, read_table, table_path
 
@@ -30,8 +31,7 @@ def clean_rows_to_table(spark: SparkSession, rows_path: str, out_path: str) -> s
     """Clean raw alert rows by the report profile and write Parquet partitioned by event_date."""
     raw = read_path(spark, rows_path, "alert_rows")
     cleaned = report_profile(raw, keep=["ingest_seq"])
-    cleaned.write.mode("overwrite").partitionBy("event_date").parquet(out_path)
-    return out_path
+    return write_partitioned(cleaned, out_path, ["event_date"])
 
 
 def clean_alert_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,7 +184,7 @@ def clean_workbook_files(files: DataFrame, out_path: str) -> tuple[str, DataFram
     """
     rows = workbooks.parse_workbooks(files)
     cleaned = report_profile(rows, keep=["file_name", "row_no"])
-    cleaned.write.mode("overwrite").partitionBy("event_date").parquet(out_path)
+    write_partitioned(cleaned, out_path, ["event_date"])
     return out_path, workbooks.failed_files(files)
 
 

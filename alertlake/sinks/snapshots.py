@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertlake.sinks.tables import write_partitioned
+
 PREFIX = "snapshot-"
 
 
@@ -63,10 +65,10 @@ def write_version(df: DataFrame, root: str, version: int, partition_by: list[str
     path = snapshot_path(root, version)
     if version in committed_versions(spark, root):
         return path
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        write_partitioned(df, path, partition_by)
+    else:
+        df.write.mode("overwrite").parquet(path)
     _mark(spark, root, version)
     return path
 
