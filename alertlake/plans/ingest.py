@@ -121,11 +121,11 @@ def rejected_search_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return json_docs.rejected_docs(read_table(spark, tables_dir, "alert_docs"))
 
 
-def merge_json_docs(store: DataFrame, docs: DataFrame) -> DataFrame:
-    """The store after merging every JSON-object document; the greatest load_id wins,
-    then the greatest body text, so identical repeats collapse to one row."""
+def keyed_docs(docs: DataFrame) -> DataFrame:
+    """Store rows of every JSON-object document, keyed, with the body kept as ``_body``
+    for ordering repeats within a load."""
     parsed = json_docs.parse_docs(docs)
-    incoming = parsed.select(
+    return parsed.select(
         ST.doc_key("event_id", F.col("body")).alias("doc_id"),
         "event_id",
         "detected_at",
@@ -143,13 +143,23 @@ def merge_json_docs(store: DataFrame, docs: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("load_seq"),
         F.col("body").alias("_body"),
     )
-    old = store.select(*S.STORE_COLUMNS, F.lit(None).cast("string").alias("_body"))
-    order = [
+
+
+def doc_order() -> list:
+    """Greatest load_id first, then the greatest body text, then the store's arrival order."""
+    return [
         F.col("load_id").desc_nulls_last(),
         F.col("_body").desc_nulls_last(),
         F.col("load_seq").desc_nulls_last(),
     ]
-    return ST.latest_per_key(incoming.unionByName(old), "doc_id", order).select(*S.STORE_COLUMNS)
+
+
+def merge_json_docs(store: DataFrame, docs: DataFrame) -> DataFrame:
+    """The store after merging every JSON-object document; the greatest load_id wins,
+    then the greatest body text, so identical repeats collapse to one row."""
+    old = store.select(*S.STORE_COLUMNS, F.lit(None).cast("string").alias("_body"))
+    both = keyed_docs(docs).unionByName(old)
+    return ST.latest_per_key(both, "doc_id", doc_order()).select(*S.STORE_COLUMNS)
 
 
 def ingest_docs_into_store(spark: SparkSession, docs: DataFrame, store_path: str, out_root: str) -> tuple[str, str]:

@@ -59,14 +59,16 @@ def _mark(spark: SparkSession, root: str, version: int) -> None:
     marker.write.mode("overwrite").parquet(f"{_markers(root)}/version={version}")
 
 
-def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> str:
+def write_version(
+    df: DataFrame, root: str, version: int, partition_by: list[str] | None = None, rebalance: bool = True
+) -> str:
     """Write ``df`` as exactly ``version`` and mark it; a committed version is left as it is."""
     spark = df.sparkSession
     path = snapshot_path(root, version)
     if version in committed_versions(spark, root):
         return path
     if partition_by:
-        write_partitioned(df, path, partition_by)
+        write_partitioned(df, path, partition_by, rebalance=rebalance)
     else:
         df.write.mode("overwrite").parquet(path)
     _mark(spark, root, version)

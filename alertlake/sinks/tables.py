@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite") -> str:
+def write_partitioned(
+    df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite", rebalance: bool = True
+) -> str:
     """Write ``df`` partitioned by ``partition_by``.
 
     A rebalance on the partition columns lets adaptive execution cut the
     output into advisory-size pieces per partition value: a busy day is split
     over several tasks, quiet days are combined, so each day gets a few
-    well-sized files instead of one small file per input task.
+    well-sized files instead of one small file per input task. Callers whose
+    rows already arrive grouped by partition (rows copied from an earlier
+    snapshot, read one date folder per task) pass ``rebalance=False``.
     """
-    df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    if rebalance:
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode(mode).partitionBy(*partition_by).parquet(path)
     return path

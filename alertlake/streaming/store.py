@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from alertlake.operators import store as ST
-from alertlake.plans.ingest import merge_json_docs
+from alertlake import schema as S
+from alertlake.plans.ingest import doc_order, keyed_docs
 from alertlake.plans.store import normalized_rows, read_store
 from alertlake.sinks.snapshots import latest_before, latest_snapshot, write_version
 from alertlake.sources import json_docs
@@ -39,8 +40,11 @@ class StoreBatchWriter:
     def write_snapshot(self, batch: DataFrame, batch_id: int) -> str:
         spark = batch.sparkSession
         incoming = ST.to_store_rows(normalized_rows(batch))
-        merged = ST.merge_latest(self.current_store(spark, batch_id), incoming)
-        return write_version(merged, self.store_root, batch_id + 1, ["event_date"])
+        untouched, merged = ST.merge_batch(self.current_store(spark, batch_id), incoming, ST.arrival_order())
+        # Untouched rows keep the earlier snapshot's per-date layout; only the
+        # merged rows are rebalanced into date folders.
+        rows = untouched.unionByName(merged.hint("rebalance", "event_date"))
+        return write_version(rows, self.store_root, batch_id + 1, ["event_date"], rebalance=False)
 
     def write_commit(self, batch: DataFrame, batch_id: int) -> None:
         record = batch.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows")).withColumn(
@@ -103,8 +107,12 @@ class DocBatchWriter:
         batch.persist()
         try:
             prev = latest_before(spark, self.store_root, batch_id + 1)
-            merged = merge_json_docs(read_store(spark, prev or self.initial_store), batch)
-            write_version(merged, self.store_root, batch_id + 1, ["event_date"])
+            store = read_store(spark, prev or self.initial_store)
+            untouched, merged = ST.merge_batch(
+                store.withColumn("_body", F.lit(None).cast("string")), keyed_docs(batch), doc_order()
+            )
+            rows = untouched.unionByName(merged.hint("rebalance", "event_date")).select(*S.STORE_COLUMNS)
+            write_version(rows, self.store_root, batch_id + 1, ["event_date"], rebalance=False)
             json_docs.rejected_docs(batch).write.mode("overwrite").parquet(
                 f"{self.quarantine_root}/batch_id={batch_id}"
             )
