@@ -33,6 +33,21 @@ def source_profiles(df: DataFrame, threshold: int = S.CRITICAL_THRESHOLD) -> Dat
     )
 
 
+def destination_exposure(df: DataFrame, threshold: int = S.CRITICAL_THRESHOLD) -> DataFrame:
+    """Per known destination address and port: alerts, distinct known sources,
+    critical alerts, worst severity and first and last sighting, for the
+    owners of the targeted services."""
+    rows = df.where(F.col("dst_ip") != S.UNKNOWN_IP)
+    return rows.groupBy("dst_ip", "dst_port").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct(F.when(F.col("src_ip") != S.UNKNOWN_IP, F.col("src_ip"))).alias("distinct_sources"),
+        F.count_if(F.col("severity") <= threshold).alias("critical_events"),
+        F.min("severity").alias("worst_severity"),
+        F.min("detected_at").alias("first_seen"),
+        F.max("detected_at").alias("last_seen"),
+    )
+
+
 def port_scan_suspects(df: DataFrame, min_ports: int = 5) -> DataFrame:
     """(source, clock hour) pairs that hit at least ``min_ports`` distinct destination ports."""
     rows = _known_source(df).where(F.col("detected_at").isNotNull() & (F.col("dst_port") != 0))

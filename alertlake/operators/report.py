@@ -357,3 +357,64 @@ def threat_report(df: DataFrame, threshold: int = S.CRITICAL_THRESHOLD) -> DataF
         F.col("crit").cast("string").alias("value"),
     )
     return scalar_rows.unionByName(sev_rows).unionByName(src_rows).unionByName(crit_rows)
+
+
+# ---------------------------------------------------------------- single figures
+
+
+def total_events(df: DataFrame) -> DataFrame:
+    """One row: the row count."""
+    return df.agg(F.count(F.lit(1)).alias("total_events"))
+
+
+def time_span(df: DataFrame) -> DataFrame:
+    """One row: earliest and latest detection time (NULL times ignored)."""
+    return df.agg(F.min("detected_at").alias("first_seen"), F.max("detected_at").alias("last_seen"))
+
+
+def distinct_ips(df: DataFrame) -> DataFrame:
+    """One row: distinct cleaned sources and destinations ('未知' counts as one value)."""
+    return df.agg(
+        F.count_distinct("src_ip").alias("distinct_sources"),
+        F.count_distinct("dst_ip").alias("distinct_destinations"),
+    )
+
+
+def critical_total(df: DataFrame, threshold: int = S.CRITICAL_THRESHOLD) -> DataFrame:
+    """One row: alerts with severity at or below ``threshold`` (a missing level counts)."""
+    return df.agg(critical_count(threshold).alias("critical_events"))
+
+
+def modal_value(df: DataFrame, key: str) -> DataFrame:
+    """One row: the most frequent non-null ``key`` value, ties to the smallest.
+
+    Counts per value are a hash aggregation; the pick is a global ``min_by``
+    over those counts, so no task holds a frequency map of all values.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return counts.agg(F.min_by(F.col(key), F.struct(-F.col("n"), F.col(key))).alias(key))
+
+
+def top_source(df: DataFrame) -> DataFrame:
+    return modal_value(df, "src_ip")
+
+
+def most_common_threat(df: DataFrame) -> DataFrame:
+    return modal_value(df, "threat_name")
+
+
+def threat_statistics(df: DataFrame, threshold: int = S.CRITICAL_THRESHOLD) -> dict[str, DataFrame]:
+    """The report's results by name. Callers computing several of them should
+    persist ``df`` first so the cleaning runs once."""
+    return {
+        "total_events": total_events(df),
+        "time_span": time_span(df),
+        "distinct_ips": distinct_ips(df),
+        "severity_distribution": severity_distribution(df),
+        "top_sources": top_sources(df),
+        "protocol_stats": protocol_stats(df),
+        "hourly_trend": hourly_trend(df),
+        "weekday_trend": weekday_trend(df),
+        "critical_events": critical_total(df, threshold),
+        "top_critical_threats": top_critical_threats(df, 5, threshold),
+    }

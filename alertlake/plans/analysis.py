@@ -63,6 +63,10 @@ def source_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.source_profiles(cleaned_alerts(spark, tables_dir))
 
 
+def destination_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.destination_exposure(cleaned_alerts(spark, tables_dir))
+
+
 def port_scan_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.port_scan_suspects(cleaned_alerts(spark, tables_dir))
 
@@ -214,6 +218,12 @@ SELECT src_ip, count(*) AS events,
   count(*) FILTER (WHERE severity <= 2) AS critical_events, count(DISTINCT event_date) AS active_days
 FROM cleaned WHERE src_ip <> '未知' GROUP BY src_ip""")
 
+DESTINATION_EXPOSURE_SQL = _over_cleaned("""
+SELECT dst_ip, dst_port, count(*) AS events, count(DISTINCT src_ip) FILTER (WHERE src_ip <> '未知') AS distinct_sources,
+  count(*) FILTER (WHERE severity <= 2) AS critical_events, min(severity) AS worst_severity,
+  min(detected_at) AS first_seen, max(detected_at) AS last_seen
+FROM cleaned WHERE dst_ip <> '未知' GROUP BY dst_ip, dst_port""")
+
 PORT_SCAN_SUSPECTS_SQL = _over_cleaned("""
 SELECT src_ip, date_trunc('hour', detected_at) AS window_start, count(DISTINCT dst_port) AS distinct_ports,
   count(DISTINCT dst_ip) FILTER (WHERE dst_ip <> '未知') AS distinct_destinations, count(*) AS events

@@ -21,3 +21,14 @@ def write_partitioned(
         df = df.hint("rebalance", *partition_by)
     df.write.mode(mode).partitionBy(*partition_by).parquet(path)
     return path
+
+
+def write_csv_with_headers(df: DataFrame, path: str) -> str:
+    """Write alert rows as CSV with the original Chinese export headers for the
+    eleven alert fields; derived columns keep their names."""
+    from alertlake import schema as S
+
+    names = {v: k for k, v in S.HEADER_TO_NAME.items()}
+    out = df.select(*[df[c].alias(names.get(c, c)) for c in df.columns])
+    out.write.mode("overwrite").option("header", True).csv(path)
+    return path

@@ -84,3 +84,8 @@ def raw_alert_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "alert_store")
+
+
+def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
+    """A cleaned table written by the cleaning jobs (Parquet partitioned by event_date)."""
+    return spark.read.parquet(path)

@@ -47,3 +47,28 @@ def test_cleaned_rows_match_reference_sql(spark, scale):
 def test_threat_report_csv_round_trip(spark, scale):
     d = data_dir(scale)
     assert_same(report.threat_report(spark, d), report.THREAT_REPORT_SQL, d)
+
+
+def test_single_figures_agree_with_scalars(spark):
+    from alertlake.operators import report as R
+
+    df = report.cleaned_alerts(spark, data_dir("odd"))
+    scalars = R.report_scalars(df).first()
+    stats = R.threat_statistics(df)
+    assert stats["total_events"].first()[0] == scalars["total_events"]
+    assert tuple(stats["time_span"].first()) == (scalars["first_seen"], scalars["last_seen"])
+    assert tuple(stats["distinct_ips"].first()) == (scalars["distinct_sources"], scalars["distinct_destinations"])
+    assert stats["critical_events"].first()[0] == scalars["critical_events"]
+    kpis = R.dashboard_kpis(df).first()
+    assert R.top_source(df).first()[0] == kpis["top_source"]
+    assert R.most_common_threat(df).first()[0] == kpis["top_threat"]
+
+
+def test_cleaned_csv_keeps_export_headers(spark, scratch_dir):
+    from alertlake.sinks.tables import write_csv_with_headers
+
+    df = report.cleaned_alerts(spark, data_dir("sf0.001"))
+    path = write_csv_with_headers(df, scratch_dir + "/csv")
+    header = spark.read.option("header", True).option("multiLine", True).csv(path).columns
+    assert header[:3] == ["ingest_seq", "事件ID", "发现时间"]
+    assert "severity" in header
