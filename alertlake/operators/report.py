@@ -327,7 +327,15 @@ def threat_report(df: DataFrame, threshold: int = S.CRITICAL_THRESHOLD) -> DataF
         F.max("detected_at").alias("hi"),
     )
     # gid bits (severity, src_ip, threat_name): 7 total, 3 severity, 5 source, 6 name.
-    scalar_rows = _gid_rows(agg, 7).select(
+    # A global aggregate over the (at most one) total row always yields one
+    # row, so an empty input still reports zero counts.
+    totals = _gid_rows(agg, 7).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+        F.coalesce(F.sum("crit"), F.lit(0)).alias("crit"),
+        F.max("lo").alias("lo"),
+        F.max("hi").alias("hi"),
+    )
+    scalar_rows = totals.select(
         F.inline(
             F.array(
                 F.struct(F.lit("total_events").alias("section"), F.col("n").cast("string").alias("value")),
