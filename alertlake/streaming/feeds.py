@@ -3,7 +3,7 @@
 * ``start_critical_feed``: every critical alert once, appended to a Parquet
   feed (the file sink's own log makes it exactly once across restarts).
 * ``start_dedup``: each event id passes once, however late its repeats come;
-  rows without an id all pass. Seen ids live in the state store.
+  rows without an id all pass. Seen ids live in the JVM state store.
 * ``start_hourly_counts``: per-hour counts of detection time, late rows
   included; the whole (time-span bounded) table is republished per batch.
 * ``start_watermarked_counts``: per-hour counts with a lateness allowance;
@@ -14,14 +14,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from alertlake.operators import behavior as B
 from alertlake.operators import report as R
@@ -49,43 +45,54 @@ def start_critical_feed(
 
 # ------------------------------------------------------------------ dedup
 
-DEDUP_SCHEMA = T.StructType(
-    [
-        T.StructField("ingest_seq", T.LongType()),
-        T.StructField("event_id", T.StringType()),
-        T.StructField("received_at", T.TimestampNTZType()),
-    ]
-)
-_SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _first_arrival(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest-arrived row of an id the first time the id is seen."""
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    best = None
-    for frame in frames:
-        if len(frame):
-            row = frame.loc[frame["ingest_seq"].idxmin()]
-            if best is None or row["ingest_seq"] < best["ingest_seq"]:
-                best = row
-    if best is not None:
-        state.update((True,))
-        yield pd.DataFrame([best[["ingest_seq", "event_id", "received_at"]].to_dict()])
+
+class FirstArrivalWriter:
+    """``foreachBatch`` function writing the ids first seen in each batch.
+
+    The streaming aggregate keeps, per id, its earliest row and the batch
+    times of its first and latest sightings; an id is new exactly when both
+    are the current batch. Output goes to ``out/batch_id=N`` so a replayed
+    batch rewrites its own rows.
+    """
+
+    def __init__(self, out: str):
+        self.out = out
+
+    def __call__(self, updated: DataFrame, batch_id: int) -> None:
+        new = updated.where(F.col("first_seen") == F.col("last_seen")).select(
+            "first.ingest_seq", "first.event_id", "first.received_at"
+        )
+        new.write.mode("overwrite").parquet(f"{self.out}/batch_id={batch_id}")
 
 
 def start_dedup(
     spark: SparkSession, landing: str, out: str, checkpoint: str, max_files_per_trigger: int = 1
 ) -> StreamingQuery:
-    rows = raw_alert_stream(spark, landing, max_files_per_trigger).select("ingest_seq", "event_id", "received_at")
-    keyed = rows.where(F.col("event_id").isNotNull()).groupBy("event_id").applyInPandasWithState(
-        _first_arrival, DEDUP_SCHEMA, _SEEN, "append", GroupStateTimeout.NoTimeout
+    """Pass each event id once (its earliest arrival); rows without an id all pass.
+
+    The state is a JVM streaming aggregate keyed by id: the earliest row by
+    arrival position and the micro-batch times of the first and latest
+    sighting. A row without an id is keyed by its own arrival position, so it
+    forms a group of its own and always passes.
+    """
+    key = F.coalesce(F.concat(F.lit("id:"), F.col("event_id")), F.concat(F.lit("seq:"), F.col("ingest_seq").cast("string")))
+    rows = raw_alert_stream(spark, landing, max_files_per_trigger).select(
+        key.alias("_key"),
+        F.struct("ingest_seq", "event_id", "received_at").alias("_row"),
+        F.col("ingest_seq"),
+        F.current_timestamp().alias("_batch_time"),
     )
-    keyless = rows.where(F.col("event_id").isNull())
-    out_rows = keyless.unionByName(keyed)
-    return _run(out_rows.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
+    firsts = rows.groupBy("_key").agg(
+        F.min_by("_row", "ingest_seq").alias("first"),
+        F.min("_batch_time").alias("first_seen"),
+        F.max("_batch_time").alias("last_seen"),
+    )
+    writer = firsts.writeStream.outputMode("update").foreachBatch(FirstArrivalWriter(out))
+    return _run(writer, checkpoint)
+
+
+def first_arrivals(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(out).select("ingest_seq", "event_id", "received_at")
 
 
 # ------------------------------------------------------------------ hourly counts
