@@ -201,6 +201,38 @@ def source_sessions(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return sessions_report(merge_sessions(session_pieces(df, gap_minutes), gap_minutes))
 
 
+def signature_trend_changes(
+    df: DataFrame, window_days: int = 7, min_events: int = 5, ratio: float = 3.0
+) -> DataFrame:
+    """Days on which a threat name's count jumps far above its trailing mean.
+
+    Per (name, day) with alerts: the trailing mean is the name's total over the
+    ``window_days`` calendar days before, divided by ``window_days`` (days
+    without alerts count as 0). A day is reported when it has at least
+    ``min_events`` alerts and at least ``ratio`` times the trailing mean, and
+    a full window of earlier days lies inside the covered period. The window
+    runs over per-day counts, so even the busiest name is bounded by the
+    number of days, not by its alerts.
+    """
+    rows = df.where(F.col("event_date").isNotNull() & F.col("threat_name").isNotNull())
+    daily = rows.groupBy("threat_name", "event_date").agg(F.count(F.lit(1)).alias("events"))
+    first_day = rows.agg(F.min("event_date").alias("d")).first()
+    if first_day is None or first_day["d"] is None:
+        return daily.select(
+            "threat_name", "event_date", "events", F.lit(None).cast("double").alias("trailing_mean")
+        ).limit(0)
+    day_no = F.datediff("event_date", F.lit("1970-01-01").cast("date"))
+    w = Window.partitionBy("threat_name").orderBy(day_no).rangeBetween(-window_days, -1)
+    trailing = F.coalesce(F.sum("events").over(w), F.lit(0)) / F.lit(float(window_days))
+    scored = daily.withColumn("trailing_mean", trailing)
+    earliest = F.date_add(F.lit(first_day["d"]), window_days)
+    return scored.where(
+        (F.col("event_date") >= earliest)
+        & (F.col("events") >= min_events)
+        & (F.col("events") >= F.lit(ratio) * F.col("trailing_mean"))
+    ).select("threat_name", "event_date", "events", "trailing_mean")
+
+
 def hourly_volume_anomalies(df: DataFrame, z_threshold: float = 3.0) -> DataFrame:
     """Clock hours whose count is at least ``z_threshold`` population deviations
     above the mean for that hour of day, over every hour of the covered days.

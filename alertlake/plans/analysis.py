@@ -87,6 +87,10 @@ def source_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.source_sessions(cleaned_alerts(spark, tables_dir))
 
 
+def signature_trend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.signature_trend_changes(cleaned_alerts(spark, tables_dir))
+
+
 def hourly_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.hourly_volume_anomalies(cleaned_alerts(spark, tables_dir))
 
@@ -259,6 +263,15 @@ SELECT src_ip, min(detected_at) AS session_start, max(detected_at) AS session_en
   count(DISTINCT threat_name) AS distinct_threats, min(severity) AS worst_severity
 FROM s GROUP BY src_ip, sid""")
 
+SIGNATURE_TREND_CHANGES_SQL = _over_cleaned("""
+WITH d AS (SELECT threat_name, event_date, count(*) AS events FROM cleaned
+           WHERE event_date IS NOT NULL AND threat_name IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT *, coalesce(sum(events) OVER (PARTITION BY threat_name
+          ORDER BY date_diff('day', DATE '1970-01-01', event_date)
+          RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING), 0) / 7.0 AS trailing_mean FROM d)
+SELECT threat_name, event_date, events, trailing_mean FROM s
+WHERE event_date >= (SELECT min(event_date) FROM d) + 7 AND events >= 5 AND events >= 3 * trailing_mean""")
+
 HOURLY_VOLUME_ANOMALIES_SQL = _over_cleaned("""
 WITH r AS (SELECT detected_at, event_date FROM cleaned WHERE detected_at IS NOT NULL),
 c AS (SELECT date_trunc('hour', detected_at) AS ws, count(*) AS events FROM r GROUP BY 1),

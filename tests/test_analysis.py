@@ -19,6 +19,7 @@ ORACLE = [
     "ioc_summary",
     "source_sessions",
     "hourly_volume_anomalies",
+    "signature_trend_changes",
 ]
 
 
