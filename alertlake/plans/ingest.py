@@ -96,18 +96,30 @@ def merge_csv_records(store: DataFrame, files: DataFrame) -> DataFrame:
     return ST.latest_per_key(incoming.unionByName(old), "doc_id", order).select(*CSV_STORE_COLUMNS)
 
 
-def ingest_csv_folder(spark: SparkSession, export_folder: str, store_path: str, out_root: str) -> str:
-    """Load a folder of CSV exports into the store; returns the new snapshot folder."""
-    files = csv_exports.read_export_folder(spark, export_folder)
+def ingest_csv_files(spark: SparkSession, files: DataFrame, store_path: str, out_root: str) -> tuple[str, str]:
+    """Merge export files (file_name, exported_at, content) into a new store snapshot
+    and write, beside it, the files whose header lacks one of the eleven columns.
+
+    Returns (snapshot folder, missing-header report folder).
+    """
     merged = merge_csv_records(read_store(spark, store_path), files)
-    return write_snapshot(merged, out_root, ["event_date"])
+    snapshot = write_snapshot(merged, out_root, ["event_date"])
+    report = snapshot.replace("/snapshot-", "/missing-headers-")
+    csv_exports.files_missing_headers(files).write.mode("overwrite").parquet(report)
+    return snapshot, report
+
+
+def ingest_csv_folder(spark: SparkSession, export_folder: str, store_path: str, out_root: str) -> tuple[str, str]:
+    """Load a folder of CSV exports into the store (see ``ingest_csv_files``)."""
+    return ingest_csv_files(spark, csv_exports.read_export_folder(spark, export_folder), store_path, out_root)
 
 
 def ingest_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_table(spark, tables_dir, "export_files")
-    merged = merge_csv_records(read_store(spark, table_path(tables_dir, "alert_store")), files)
-    path = write_snapshot(merged, run_dir(spark, "ingest_csv_exports"), ["event_date"])
-    return spark.read.parquet(path).select(*CSV_STORE_COLUMNS)
+    snapshot, _ = ingest_csv_files(
+        spark, files, table_path(tables_dir, "alert_store"), run_dir(spark, "ingest_csv_exports")
+    )
+    return spark.read.parquet(snapshot).select(*CSV_STORE_COLUMNS)
 
 
 # ------------------------------------------------------------------ JSON documents
@@ -186,19 +198,22 @@ def ingest_json_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 WORKBOOK_COLUMNS = ["file_name", "row_no"] + S.CLEANED_COLUMNS
 
 
-def clean_workbook_files(files: DataFrame, out_path: str) -> tuple[str, DataFrame]:
-    """Decode, clean by the report profile and write partitioned by event_date.
+def clean_workbook_files(files: DataFrame, out_path: str) -> tuple[str, str]:
+    """Decode, clean by the report profile and write partitioned by event_date;
+    files that cannot be opened are listed in a table beside it.
 
-    Returns (table folder, failed files). Files are decoded where they lie,
-    one task per group of files.
+    Returns (table folder, failed-files folder). Files are decoded where they
+    lie, one task per group of files.
     """
     rows = workbooks.parse_workbooks(files)
     cleaned = report_profile(rows, keep=["file_name", "row_no"])
     write_partitioned(cleaned, out_path, ["event_date"])
-    return out_path, workbooks.failed_files(files)
+    failed_path = out_path.rstrip("/") + "-failed-files"
+    workbooks.failed_files(files).write.mode("overwrite").parquet(failed_path)
+    return out_path, failed_path
 
 
-def clean_workbook_folder(spark: SparkSession, folder: str, out_path: str) -> tuple[str, DataFrame]:
+def clean_workbook_folder(spark: SparkSession, folder: str, out_path: str) -> tuple[str, str]:
     return clean_workbook_files(workbooks.read_workbook_folder(spark, folder), out_path)
 
 

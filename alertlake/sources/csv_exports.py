@@ -109,10 +109,9 @@ def files_missing_headers(files: DataFrame) -> DataFrame:
 def read_export_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """A folder tree of CSV exports as (file_name, exported_at, content), one row per file."""
     return (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
+        spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
-        .text(folder)
+        .text(folder, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),

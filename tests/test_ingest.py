@@ -91,3 +91,33 @@ def test_json_store_load_matches_python(spark, scale):
             expected[row[0]] = tuple(row)
     got = {r[0]: tuple(r) for r in ingest.ingest_json_docs(spark, d).collect()}
     assert got == expected
+
+
+def test_csv_folder_load_reads_headers_by_name(spark, scratch_dir):
+    """Two made-up export files with different column orders, a BOM and CR LF."""
+    import os
+
+    headers = list(S.HEADER_TO_NAME)
+    folder = os.path.join(scratch_dir, "exports", "sensor-01")
+    os.makedirs(folder)
+    row_a = ["E1", "2025-03-01 10:00:00", "10.0.0.1", "80", "10.0.0.2", "443", "TLS", "malware", "x", "severity_1", "a  b"]
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("﻿" + ",".join(headers) + "\r\n" + ",".join(row_a) + "\r\n")
+    rev = list(reversed(headers))
+    row_b = dict(zip(headers, ["E2", "2025-03-02 11:00:00", "10.0.0.3", "n/a", "10.0.0.4", "53", "DNS", "", "y", "high", "c"]))
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write(",".join(rev[:-1]) + "\n" + ",".join(row_b[h] for h in rev[:-1]) + "\n")
+    store_path = os.path.join(scratch_dir, "store")
+    spark.createDataFrame([], S.STORE_SCHEMA).write.parquet(store_path)
+    snapshot, report = ingest.ingest_csv_folder(spark, os.path.join(scratch_dir, "exports"), store_path,
+                                                os.path.join(scratch_dir, "out"))
+    rows = {r["doc_id"]: r for r in spark.read.parquet(snapshot).collect()}
+    assert rows["E1"]["details"] == "a b" and rows["E1"]["src_port"] == 80
+    assert rows["E1"]["detected_at"] == dt.datetime(2025, 3, 1, 10, 0)
+    # b.csv has no event id column, so its record is keyed by file and record number.
+    keyless = [r for r in rows.values() if r["src_ip"] == "10.0.0.3"][0]
+    assert keyless["event_id"] is None and keyless["src_port"] is None and keyless["threat_category"] is None
+    assert keyless["doc_id"] == hashlib.sha256(f"{keyless['source_file']}:1".encode()).hexdigest()
+    missing = spark.read.parquet(report).collect()
+    assert len(missing) == 1 and missing[0]["missing_headers"] == [headers[0]]
+    assert missing[0]["file_name"].endswith("b.csv")

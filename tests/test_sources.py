@@ -215,3 +215,25 @@ def test_clean_workbooks_keeps_every_data_row(spark, scale):
     cleaned = ingest.clean_workbooks(spark, d)
     assert cleaned.count() == parsed.count() > 0
     assert cleaned.columns == ingest.WORKBOOK_COLUMNS
+
+
+def test_workbook_folder_clean_writes_table_and_failures(spark, scratch_dir):
+    import os
+
+    headers = list(S.HEADER_TO_NAME)
+    cols = "ABCDEFGHIJK"
+    content = _xlsx(
+        [(1, [(f"{c}1", "s", i) for i, c in enumerate(cols)]),
+         (2, [("A2", "inline", "E9"), ("B2", "n", "45658.25"), ("J2", "inline", "severity_2")])],
+        headers, {"B2"},
+    )
+    folder = os.path.join(scratch_dir, "books")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "ok.xlsx"), "wb") as fh:
+        fh.write(content)
+    with open(os.path.join(folder, "bad.xlsx"), "wb") as fh:
+        fh.write(b"made-up broken workbook")
+    out, failed = ingest.clean_workbook_folder(spark, folder, os.path.join(scratch_dir, "clean"))
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 1 and rows[0]["severity"] == 2 and rows[0]["hour"] == 6
+    assert [r["file_name"].endswith("bad.xlsx") for r in spark.read.parquet(failed).collect()] == [True]
