@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alertlake.operators import report as R
 from alertlake.plans.cleaning import clean_alert_rows as _clean
-from alertlake.sources.tables import raw_alert_rows
+from alertlake.plans.cleaning import report_profile
+from alertlake.session import run_dir
+from alertlake.sinks.reports import read_report_csv, write_report_csv
+from alertlake.sources.tables import raw_alert_rows, read_path, table_path
 
 
 def cleaned_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,19 +102,12 @@ def dashboard_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_threat_report(spark: SparkSession, rows_path: str, out_path: str) -> str:
     """Compute the summary report from raw alert rows and write it as CSV."""
-    from alertlake.plans.cleaning import report_profile
-    from alertlake.sinks.reports import write_report_csv
-    from alertlake.sources.tables import read_path
-
     cleaned = report_profile(read_path(spark, rows_path, "alert_rows"), keep=["ingest_seq"])
     return write_report_csv(R.threat_report(cleaned), out_path)
 
 
 def threat_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from alertlake.session import run_dir
-    from alertlake.sinks.reports import read_report_csv
-    from alertlake.sources.tables import table_path
-
+    """The summary report, written as CSV under the shared folder and read back."""
     out = write_threat_report(spark, table_path(tables_dir, "alert_rows"), run_dir(spark, "threat_report"))
     return read_report_csv(spark, out)
 
