@@ -11,6 +11,7 @@ from alertlake.functions.columns import (
     extract_ioc,
     extract_ip,
     hour_label,
+    hour_start,
     lenient_timestamp,
     minute_text,
     port_or_null,
@@ -36,6 +37,7 @@ __all__ = [
     "extract_ioc",
     "extract_ip",
     "hour_label",
+    "hour_start",
     "lenient_timestamp",
     "minute_text",
     "port_or_null",

@@ -82,6 +82,16 @@ def event_hour(ts: Column | str) -> Column:
     return F.hour(_col(ts))
 
 
+def hour_start(ts: Column | str) -> Column:
+    """The wall-clock hour a time falls in, as timestamp_ntz.
+
+    Built from the value's own fields: ``date_trunc`` would return a zoned
+    timestamp and move hours around daylight-saving changes of the session zone.
+    """
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def weekday_number(ts: Column | str) -> Column:
     """Monday = 1 … Sunday = 7."""
     return F.weekday(_col(ts)) + 1

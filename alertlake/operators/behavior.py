@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake import schema as S
+from alertlake.functions import columns as C
 
 
 def _known_source(df: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def port_scan_suspects(df: DataFrame, min_ports: int = 5) -> DataFrame:
     """(source, clock hour) pairs that hit at least ``min_ports`` distinct destination ports."""
     rows = _known_source(df).where(F.col("detected_at").isNotNull() & (F.col("dst_port") != 0))
     return (
-        rows.groupBy("src_ip", F.date_trunc("hour", "detected_at").alias("window_start"))
+        rows.groupBy("src_ip", C.hour_start("detected_at").alias("window_start"))
         .agg(
             F.count_distinct("dst_port").alias("distinct_ports"),
             F.count_distinct(F.when(F.col("dst_ip") != S.UNKNOWN_IP, F.col("dst_ip"))).alias(
@@ -142,7 +143,7 @@ def session_pieces(df: DataFrame, gap_minutes: int = 30, bucket: str = "hour") -
     )
     w = Window.partitionBy("src_ip", "_bucket").orderBy("detected_at")
     marked = (
-        points.withColumn("_bucket", F.date_trunc(bucket, "detected_at"))
+        points.withColumn("_bucket", C.hour_start("detected_at") if bucket == "hour" else F.to_date("detected_at"))
         .withColumn("_prev", F.lag("detected_at").over(w))
         .withColumn("_new", (F.col("_prev").isNull() | (F.col("detected_at") > F.col("_prev") + gap)).cast("int"))
         .withColumn("_sub", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
@@ -241,19 +242,17 @@ def hourly_volume_anomalies(df: DataFrame, z_threshold: float = 3.0) -> DataFram
     hours included, is generated from the first and last date.
     """
     rows = df.where(F.col("detected_at").isNotNull())
-    counts = rows.groupBy(F.date_trunc("hour", "detected_at").alias("window_start")).agg(
+    counts = rows.groupBy(C.hour_start("detected_at").alias("window_start")).agg(
         F.count(F.lit(1)).alias("events")
     )
     span = rows.agg(F.min("event_date").alias("d0"), F.max("event_date").alias("d1"))
+    # Whole hours from the first day's midnight, counted as integers and added
+    # to the wall clock, so no session zone can drop or repeat an hour.
+    hours = (F.datediff("d1", "d0") + F.lit(1)) * F.lit(24)
     grid = span.select(
-        F.explode(
-            F.sequence(
-                F.col("d0").cast("timestamp_ntz"),
-                (F.col("d1") + F.lit(1)).cast("timestamp_ntz") - F.expr("INTERVAL 1 HOUR"),
-                F.expr("INTERVAL 1 HOUR"),
-            )
-        ).alias("window_start")
-    )
+        F.col("d0").cast("timestamp_ntz").alias("_t0"),
+        F.explode(F.sequence(F.lit(0), hours - F.lit(1))).alias("_h"),
+    ).select(F.timestamp_add("HOUR", F.col("_h"), F.col("_t0")).alias("window_start"))
     filled = grid.join(counts, "window_start", "left").select(
         "window_start", F.coalesce("events", F.lit(0)).cast("bigint").alias("events")
     )

@@ -76,3 +76,13 @@ def test_change_classification(spark):
     incoming = spark.createDataFrame([tuple(r[k] for k in ["ingest_seq", "doc_id"] + fields) for r in rows], schema)
     got = {r[0]: r[2] for r in ST.classify_changes(store, incoming).collect()}
     assert got == {10: "same", 11: "update", 12: "insert", 13: "update", 14: "same"}
+
+
+def test_time_range_ignores_session_and_local_zones(spark):
+    s = _store(spark, [_row("a", dt.datetime(2025, 4, 1, 0, 0)), _row("b", dt.datetime(2025, 4, 3, 0, 0, 1))])
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        got = sorted(r[0] for r in Q.by_time_range(s, dt.datetime(2025, 4, 1), dt.datetime(2025, 4, 3)).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == ["a"]
