@@ -75,6 +75,8 @@ def protocol_stats(df: DataFrame) -> DataFrame:
             F.min("severity").alias("worst_severity"),
         )
     )
+    # Ranking runs over one row per protocol (a small vocabulary), after the
+    # aggregation has collapsed the alerts.
     w = Window.orderBy(F.col("worst_severity").asc_nulls_last(), F.col("protocol"))
     return stats.withColumn("rank", F.row_number().over(w))
 
@@ -86,6 +88,7 @@ def protocol_risk(df: DataFrame) -> DataFrame:
         .groupBy("protocol")
         .agg(F.avg("severity").alias("mean_severity"))
     )
+    # One row per protocol, as in protocol_stats.
     w = Window.orderBy(F.col("mean_severity").desc(), F.col("protocol"))
     return stats.withColumn("rank", F.row_number().over(w))
 
