@@ -48,9 +48,10 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     return snapshot_path(root, versions[-1]) if versions else None
 
 
-def latest_before(spark: SparkSession, root: str, version: int) -> str | None:
-    """The newest committed snapshot older than ``version``."""
-    older = [v for v in committed_versions(spark, root) if v < version]
+def latest_before(spark: SparkSession, root: str, version: int, known: list[int] | None = None) -> str | None:
+    """The newest committed snapshot older than ``version`` (``known``: versions already listed)."""
+    versions = committed_versions(spark, root) if known is None else known
+    older = [v for v in versions if v < version]
     return snapshot_path(root, older[-1]) if older else None
 
 
@@ -60,12 +61,20 @@ def _mark(spark: SparkSession, root: str, version: int) -> None:
 
 
 def write_version(
-    df: DataFrame, root: str, version: int, partition_by: list[str] | None = None, rebalance: bool = True
+    df: DataFrame,
+    root: str,
+    version: int,
+    partition_by: list[str] | None = None,
+    rebalance: bool = True,
+    known: list[int] | None = None,
 ) -> str:
-    """Write ``df`` as exactly ``version`` and mark it; a committed version is left as it is."""
+    """Write ``df`` as exactly ``version`` and mark it; a committed version is left as it is.
+
+    ``known`` passes versions the caller has just listed, saving a second listing.
+    """
     spark = df.sparkSession
     path = snapshot_path(root, version)
-    if version in committed_versions(spark, root):
+    if version in (committed_versions(spark, root) if known is None else known):
         return path
     if partition_by:
         write_partitioned(df, path, partition_by, rebalance=rebalance)

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from alertlake.operators import behavior as B
 from alertlake.operators import report as R
 from alertlake.plans.cleaning import report_profile
-from alertlake.sinks.snapshots import latest_before, latest_snapshot, write_version
+from alertlake.sinks.snapshots import committed_versions, latest_before, latest_snapshot, write_version
 from alertlake.streaming.sources import raw_alert_stream
 
 
@@ -191,11 +191,14 @@ class SessionBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        known = committed_versions(spark, self.out_root)
+        if batch_id + 1 in known:
+            return
         pieces = B.session_pieces(report_profile(batch, keep=["ingest_seq"]), self.gap_minutes)
-        prev = latest_before(spark, self.out_root, batch_id + 1)
+        prev = latest_before(spark, self.out_root, batch_id + 1, known)
         if prev:
             pieces = spark.read.schema(SESSION_STATE_SCHEMA).parquet(prev).unionByName(pieces)
-        write_version(B.merge_sessions(pieces, self.gap_minutes), self.out_root, batch_id + 1)
+        write_version(B.merge_sessions(pieces, self.gap_minutes), self.out_root, batch_id + 1, known=known)
 
 
 def start_session_windows(

@@ -20,7 +20,13 @@ from alertlake.operators import store as ST
 from alertlake import schema as S
 from alertlake.plans.ingest import doc_order, keyed_docs
 from alertlake.plans.store import normalized_rows, read_store
-from alertlake.sinks.snapshots import latest_before, latest_snapshot, write_version
+from alertlake.sinks.snapshots import (
+    committed_versions,
+    latest_before,
+    latest_snapshot,
+    snapshot_path,
+    write_version,
+)
 from alertlake.sources import json_docs
 from alertlake.streaming.sources import doc_stream, raw_alert_stream
 
@@ -33,18 +39,18 @@ class StoreBatchWriter:
         self.store_root = store_root
         self.commits_root = commits_root
 
-    def current_store(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        prev = latest_before(spark, self.store_root, batch_id + 1)
-        return read_store(spark, prev or self.initial_store)
-
     def write_snapshot(self, batch: DataFrame, batch_id: int) -> str:
         spark = batch.sparkSession
+        known = committed_versions(spark, self.store_root)
+        if batch_id + 1 in known:
+            return snapshot_path(self.store_root, batch_id + 1)
+        prev = latest_before(spark, self.store_root, batch_id + 1, known)
         incoming = ST.to_store_rows(normalized_rows(batch))
-        untouched, merged = ST.merge_batch(self.current_store(spark, batch_id), incoming, ST.arrival_order())
+        untouched, merged = ST.merge_batch(read_store(spark, prev or self.initial_store), incoming, ST.arrival_order())
         # Untouched rows keep the earlier snapshot's per-date layout; only the
         # merged rows are rebalanced into date folders.
         rows = untouched.unionByName(merged.hint("rebalance", "event_date"))
-        return write_version(rows, self.store_root, batch_id + 1, ["event_date"], rebalance=False)
+        return write_version(rows, self.store_root, batch_id + 1, ["event_date"], rebalance=False, known=known)
 
     def write_commit(self, batch: DataFrame, batch_id: int) -> None:
         record = batch.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows")).withColumn(
@@ -106,13 +112,15 @@ class DocBatchWriter:
         spark = batch.sparkSession
         batch.persist()
         try:
-            prev = latest_before(spark, self.store_root, batch_id + 1)
-            store = read_store(spark, prev or self.initial_store)
-            untouched, merged = ST.merge_batch(
-                store.withColumn("_body", F.lit(None).cast("string")), keyed_docs(batch), doc_order()
-            )
-            rows = untouched.unionByName(merged.hint("rebalance", "event_date")).select(*S.STORE_COLUMNS)
-            write_version(rows, self.store_root, batch_id + 1, ["event_date"], rebalance=False)
+            known = committed_versions(spark, self.store_root)
+            if batch_id + 1 not in known:
+                prev = latest_before(spark, self.store_root, batch_id + 1, known)
+                store = read_store(spark, prev or self.initial_store)
+                untouched, merged = ST.merge_batch(
+                    store.withColumn("_body", F.lit(None).cast("string")), keyed_docs(batch), doc_order()
+                )
+                rows = untouched.unionByName(merged.hint("rebalance", "event_date")).select(*S.STORE_COLUMNS)
+                write_version(rows, self.store_root, batch_id + 1, ["event_date"], rebalance=False, known=known)
             json_docs.rejected_docs(batch).write.mode("overwrite").parquet(
                 f"{self.quarantine_root}/batch_id={batch_id}"
             )
