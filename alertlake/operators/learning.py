@@ -49,7 +49,11 @@ def category_pipeline(num_features: int = 1 << 14, reg: float = 0.01, max_iter:
 
 
 def train_category_model(raw: DataFrame, **params) -> PipelineModel:
-    return category_pipeline(**params).fit(labelled(raw))
+    """Fit on the labelled rows. Their words are checkpointed once, so the label
+    index, the IDF pass and every optimiser pass read tokens instead of
+    re-running the tokeniser over whole details texts."""
+    words = labelled(raw).select("threat_category", "words").checkpoint()
+    return category_pipeline(**params).fit(words)
 
 
 def predict_categories(model: PipelineModel, rows: DataFrame) -> DataFrame:
