@@ -65,6 +65,46 @@ def port_scan_suspects(df: DataFrame, min_ports: int = 5) -> DataFrame:
     )
 
 
+def scanner_campaigns(df: DataFrame, min_ports: int = 5) -> DataFrame:
+    """Port-scan hours of one source merged into campaigns of consecutive clock hours.
+
+    A campaign is a maximal run of a source's suspect hours (see
+    ``port_scan_suspects``) each starting one hour after the previous one.
+    Per campaign: first hour start, end (last hour start plus one hour),
+    suspect hours, alerts, and distinct destination ports and known
+    destinations over all its alerts. The run detection windows over suspect
+    hours, at most one per clock hour per source.
+    """
+    rows = (
+        _known_source(df)
+        .where(F.col("detected_at").isNotNull() & (F.col("dst_port") != 0))
+        .withColumn("window_start", C.hour_start("detected_at"))
+    )
+    hours = port_scan_suspects(df, min_ports).select("src_ip", "window_start")
+    w = Window.partitionBy("src_ip").orderBy("window_start")
+    prev = F.lag("window_start").over(w)
+    runs = (
+        hours.withColumn(
+            "_new",
+            (prev.isNull() | (F.col("window_start") != F.timestamp_add("HOUR", F.lit(1), prev))).cast("int"),
+        )
+        .withColumn("_cid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("campaign_start", F.min("window_start").over(Window.partitionBy("src_ip", "_cid")))
+        .select("src_ip", "window_start", "campaign_start")
+    )
+    return (
+        rows.join(runs, ["src_ip", "window_start"])
+        .groupBy("src_ip", "campaign_start")
+        .agg(
+            F.timestamp_add("HOUR", F.lit(1), F.max("window_start")).alias("campaign_end"),
+            F.count_distinct("window_start").alias("hours"),
+            F.count(F.lit(1)).alias("events"),
+            F.count_distinct("dst_port").alias("distinct_ports"),
+            F.count_distinct(F.when(F.col("dst_ip") != S.UNKNOWN_IP, F.col("dst_ip"))).alias("distinct_destinations"),
+        )
+    )
+
+
 def new_sources_daily(df: DataFrame) -> DataFrame:
     """Per day: active sources and sources seen for the first time that day."""
     rows = _known_source(df).where(F.col("detected_at").isNotNull())

@@ -71,6 +71,10 @@ def port_scan_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.port_scan_suspects(cleaned_alerts(spark, tables_dir))
 
 
+def scanner_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.scanner_campaigns(cleaned_alerts(spark, tables_dir))
+
+
 def new_sources_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.new_sources_daily(cleaned_alerts(spark, tables_dir))
 
@@ -235,6 +239,20 @@ SELECT src_ip, date_trunc('hour', detected_at) AS window_start, count(DISTINCT d
 FROM cleaned WHERE detected_at IS NOT NULL AND src_ip <> '未知' AND dst_port <> 0
 GROUP BY 1, 2 HAVING count(DISTINCT dst_port) >= 5""")
 
+SCANNER_CAMPAIGNS_SQL = _over_cleaned("""
+WITH r AS (SELECT *, date_trunc('hour', detected_at) AS ws FROM cleaned
+           WHERE detected_at IS NOT NULL AND src_ip <> '未知' AND dst_port <> 0),
+h AS (SELECT src_ip, ws FROM r GROUP BY src_ip, ws HAVING count(DISTINCT dst_port) >= 5),
+m AS (SELECT *, CASE WHEN lag(ws) OVER w IS NULL OR ws <> lag(ws) OVER w + INTERVAL 1 HOUR THEN 1 ELSE 0 END AS nw
+      FROM h WINDOW w AS (PARTITION BY src_ip ORDER BY ws)),
+c AS (SELECT *, sum(nw) OVER (PARTITION BY src_ip ORDER BY ws ROWS UNBOUNDED PRECEDING) AS cid FROM m),
+s AS (SELECT *, min(ws) OVER (PARTITION BY src_ip, cid) AS campaign_start FROM c)
+SELECT r.src_ip, s.campaign_start, max(r.ws) + INTERVAL 1 HOUR AS campaign_end, count(DISTINCT r.ws) AS hours,
+  count(*) AS events, count(DISTINCT r.dst_port) AS distinct_ports,
+  count(DISTINCT r.dst_ip) FILTER (WHERE r.dst_ip <> '未知') AS distinct_destinations
+FROM r JOIN s ON r.src_ip = s.src_ip AND r.ws = s.ws
+GROUP BY r.src_ip, s.campaign_start""")
+
 NEW_SOURCES_DAILY_SQL = _over_cleaned("""
 WITH r AS (SELECT * FROM cleaned WHERE detected_at IS NOT NULL AND src_ip <> '未知'),
 f AS (SELECT src_ip, CAST(min(detected_at) AS DATE) AS d FROM r GROUP BY src_ip)

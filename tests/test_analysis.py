@@ -13,6 +13,7 @@ ORACLE = [
     "quarantine_bad_rows",
     "source_profiles",
     "port_scan_suspects",
+    "scanner_campaigns",
     "destination_exposure",
     "new_sources_daily",
     "repeat_offender_sources",
