@@ -103,3 +103,22 @@ def classify_changes(store: DataFrame, incoming: DataFrame, seq_col: str = "inge
         .alias("change"),
     )
     return labelled.where(F.col("_src") == 1).select(F.col("_seq").alias(seq_col), "doc_id", "change")
+
+
+def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per doc_id of either snapshot: inserted, removed, replaced or unchanged.
+
+    One full outer join on the key; rows compare on every store column
+    (a NULL equal only to a NULL).
+    """
+    cols = [c for c in S.STORE_COLUMNS if c != "doc_id"]
+    a = old.select("doc_id", F.struct(*cols).alias("_old"))
+    b = new.select("doc_id", F.struct(*cols).alias("_new"))
+    joined = a.join(b, "doc_id", "full_outer")
+    change = (
+        F.when(F.col("_old").isNull(), F.lit("inserted"))
+        .when(F.col("_new").isNull(), F.lit("removed"))
+        .when(F.col("_old").eqNullSafe(F.col("_new")), F.lit("unchanged"))
+        .otherwise(F.lit("replaced"))
+    )
+    return joined.select("doc_id", change.alias("change"))

@@ -62,6 +62,16 @@ def ingest_alert_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_store(spark, path)
 
 
+def store_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a full load of the raw rows changes in the store: per doc_id,
+    inserted, replaced or unchanged (removed never happens in a load)."""
+    out = run_dir(spark, "store_snapshot_diff")
+    path = ingest_rows_into_store(
+        spark, table_path(tables_dir, "alert_rows"), table_path(tables_dir, "alert_store"), out
+    )
+    return ST.snapshot_diff(_store(spark, tables_dir), read_store(spark, path))
+
+
 def assign_doc_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "alert_rows").select("ingest_seq", "event_id")
     return ST.assign_doc_ids(raw).select("ingest_seq", "doc_id")
@@ -199,6 +209,19 @@ SELECT seq AS ingest_seq, doc_id,
   CASE WHEN pos = 1 THEN 'insert' WHEN prev IS NOT DISTINCT FROM cur THEN 'same' ELSE 'update' END AS change
 FROM lagged WHERE src = 1"""
 
+STORE_SNAPSHOT_DIFF_SQL = f"""
+WITH new AS ({INGEST_ALERT_ROWS_SQL}),
+j AS (SELECT coalesce(o.doc_id, n.doc_id) AS doc_id,
+        o.doc_id IS NULL AS ins, n.doc_id IS NULL AS rem,
+        struct_pack(o.event_id, o.detected_at, o.src_ip, o.src_port, o.dst_ip, o.dst_port, o.protocol,
+          o.threat_category, o.threat_name, o.threat_level, o.details, o.event_date, o.load_id, o.load_seq) AS a,
+        struct_pack(n.event_id, n.detected_at, n.src_ip, n.src_port, n.dst_ip, n.dst_port, n.protocol,
+          n.threat_category, n.threat_name, n.threat_level, n.details, n.event_date, n.load_id, n.load_seq) AS b
+      FROM alert_store o FULL OUTER JOIN new n ON o.doc_id = n.doc_id)
+SELECT doc_id, CASE WHEN ins THEN 'inserted' WHEN rem THEN 'removed'
+  WHEN a IS NOT DISTINCT FROM b THEN 'unchanged' ELSE 'replaced' END AS change
+FROM j"""
+
 SEARCH_THREAT_NAME_SQL = f"""
 SELECT {_STORE_COLS} FROM alert_store WHERE threat_name = '{SEARCH_NAME}'"""
 

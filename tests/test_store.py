@@ -10,6 +10,7 @@ ORACLE = [
     "assign_doc_ids",
     "ingest_alert_rows",
     "store_load_changes",
+    "store_snapshot_diff",
     "search_threat_name",
     "search_ip",
     "search_time_range",
