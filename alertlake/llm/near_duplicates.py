@@ -307,3 +307,14 @@ def _named(sketches: DataFrame, nodes: DataFrame, stars: DataFrame) -> DataFrame
     return named.select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept")
     )
+
+
+def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 5, min_percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that stay when one document of each group of near duplicates does, with all columns.
+
+    The document with the smallest doc_id stays, and repeated rows of it become
+    one. Rows without doc_id cannot be told apart and stay.
+    """
+    kept = near_duplicates(docs, words_per_shingle, min_percent).where("kept").select("doc_id")
+    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))

@@ -108,6 +108,11 @@ def _word_bins(lang: str) -> list[Column]:
     return [*bins, F.col("n_words") - reduce(add, bins)]
 
 
+def _shares(bins: list[Column], total: str) -> Column:
+    """A row's histogram as shares; all 0 for an empty text."""
+    return F.array(*[F.greatest(b, F.lit(0)) / F.greatest(total, F.lit(1)).cast("double") for b in bins])
+
+
 def references(counted: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
     """Per known language with documents: shares of character classes and of common words, over all its documents.
 
@@ -126,17 +131,15 @@ def references(counted: DataFrame) -> dict[str, tuple[list[float], list[float]]]
     return found
 
 
-def distance(bins: list[Column], reference: list[float]) -> Column:
-    """Jensen-Shannon distance (0 to 1) between a row's histogram and fixed shares."""
-    total = F.greatest(reduce(add, bins), F.lit(1)).cast("double")
-    terms = []
-    for count, q in zip(bins, reference):
-        p = F.greatest(count, F.lit(0)) / total
-        middle = (p + F.lit(q)) / 2
-        terms.append(F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0))
-        if q > 0:
-            terms.append(F.lit(q) * F.log2(F.lit(q) / middle))
-    return F.sqrt(F.greatest(reduce(add, terms) / 2, F.lit(0.0)))
+def distance(bins: str, reference: list[float]) -> Column:
+    """Jensen-Shannon distance (0 to 1) between a row's histogram (a column of shares) and fixed shares."""
+
+    def term(p: Column, q: Column) -> Column:
+        middle = (p + q) / 2
+        return F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0) + F.when(q > 0, q * F.log2(q / middle)).otherwise(0.0)
+
+    terms = F.zip_with(bins, F.array(*map(F.lit, reference)), term)
+    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, t: a + t) / 2, F.lit(0.0)))
 
 
 def _nearest(distances: list[Column]) -> Column:
@@ -153,9 +156,12 @@ def with_verdict(
 ) -> DataFrame:
     """Add base_failed, class_distance, word_distance (to the nearest language) and kept."""
     df = counted.withColumns({
+        "class_bins": _shares(_classes(), "n_chars_all"), **{f"word_bins_{lang}": _shares(_word_bins(lang), "n_words") for lang in known}
+    })
+    df = df.withColumns({
         "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
-        "class_distance": _nearest([distance(_classes(), classes) for classes, _ in known.values()]),
-        "word_distance": _nearest([distance(_word_bins(lang), words) for lang, (_, words) in known.items()]),
+        "class_distance": _nearest([distance("class_bins", classes) for classes, _ in known.values()]),
+        "word_distance": _nearest([distance(f"word_bins_{lang}", words) for lang, (_, words) in known.items()]),
     })
     odd = ((F.col("n_words") >= min_words_for_classes) & (F.col("class_distance") > max_class_distance)) | (
         (F.col("n_words") >= min_words_for_words) & (F.col("word_distance") > max_word_distance)
@@ -179,7 +185,12 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass, with all their columns."""
+    """The rows of ``docs`` that pass, with all their columns.
+
+    Rows are written with their counts before the filter: Spark would otherwise
+    move the verdict below the steps that count, and repeat those steps for
+    each use of a count.
+    """
     rows = docs.select(F.struct("*").alias("row"), "text", "lang")
-    known = references(with_counts(docs.select("text", "lang")))
-    return with_verdict(with_counts(rows), known).where("kept").select("row.*")
+    counted = written(with_counts(rows).drop("text"), "quality-rules")
+    return with_verdict(counted, references(counted)).where("kept").select("row.*")
