@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlake.llm import byte_pairs, decontamination, near_duplicates, personal_data, quality_rules
+from alertlake.llm import (
+    byte_pairs, decontamination, language_id, language_models, near_duplicates, personal_data, quality_rules, secret_scan,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +69,32 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[_counted(spans, i).alias(f"n_{kind}") for i, kind in enumerate(kinds)],
         F.sha2(_listed(F.filter(spans, lambda s: s.fixed), kinds), 256).alias("base_sha256"), _listed(spans, kinds).alias("spans"),
     )
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: secrets by kind, and where they stand."""
+    kinds, spans = secret_scan.KINDS, F.col("spans")
+    return secret_scan.secret_spans(_table(spark, folder, "documents")).select(
+        "doc_id",
+        *[F.size(F.filter(spans, _is_kind(i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(kinds[:3])],
+        F.sha2(_listed(F.filter(spans, lambda s: s.kind < 3), kinds), 256).alias("base_sha256"), _listed(spans, kinds).alias("spans"),
+    )
+
+
+def _is_kind(kind: int):
+    return lambda s: s.kind == kind
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: predicted language; two thirds of the documents teach, the rest are held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language_id.trained(docs.where(~held_out))
+    return language_id.predicted(docs, model).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much more it reads like documents labelled good than like the others."""
+    good = _table(spark, folder, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("target"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text").join(good, "doc_id", "left")
+    return language_models.scored(docs)
