@@ -47,7 +47,7 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 _SKETCHES = "doc_id long, text_key long, n_shingles long, node long, registers binary"
 _COMPARED = (
     "center long, node long, n long, n_center long, shared long, differs long, "
-    "linked boolean, near boolean, sign array<long>, difference array<long>"
+    "linked boolean, near boolean, leading int, difference array<long>"
 )
 
 
@@ -162,12 +162,11 @@ def estimated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 def _compare(words_per_shingle: int, min_percent: int):
     """Compare full sets; for near misses keep what sets the member apart from its centre.
 
-    ``sign`` is the part of the difference that a similar set must share with
-    this one. With d the size of the difference, a member below the threshold
-    shares at least d minus the most that two similar sets may differ by; a
-    member above it shares nearly half with any partner below it. The order
-    (shingles the centre lacks first) is the same for all members, so two
-    sets that share enough meet in these leading parts.
+    ``leading`` is how much of the difference, in an order that all members
+    share, must hold a shingle in common with a similar set. With d the size of
+    the difference, a member below the threshold shares at least d minus the
+    most that two similar sets may differ by; a member above it shares nearly
+    half with any partner below it.
     """
     apart = 100 - min_percent
 
@@ -185,17 +184,15 @@ def _compare(words_per_shingle: int, min_percent: int):
                 union = len(own) + len(middle) - shared
                 differs = union - shared
                 linked, near = 100 * shared >= min_percent * union, shared >= NEAR * union
-                sign = difference = None
+                leading = difference = None
                 if near:
-                    added = np.setdiff1d(own, middle, assume_unique=True)
-                    removed = np.setdiff1d(middle, own, assume_unique=True)
                     most = len(own) * apart // min_percent
                     least = int(differs * (min_percent / 100) / 2) if linked else differs - most
-                    difference = np.concatenate([added, removed]).view(np.int64)
-                    sign = difference[: differs - max(1, least) + 1]
-                rows.append((center, node, len(own), len(middle), shared, differs, linked, near, sign, difference))
+                    difference = np.setxor1d(own, middle, assume_unique=True).view(np.int64)
+                    leading = differs - max(1, least) + 1
+                rows.append((center, node, len(own), len(middle), shared, differs, linked, near, leading, difference))
             columns = list(zip(*rows)) if rows else [[]] * 10
-            types = [pa.int64()] * 6 + [pa.bool_()] * 2 + [pa.list_(pa.int64())] * 2
+            types = [pa.int64()] * 6 + [pa.bool_()] * 2 + [pa.int32(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, types)],
                 [c.strip().split()[0] for c in _COMPARED.split(",")],
@@ -210,6 +207,38 @@ def _node_pairs(members: DataFrame) -> DataFrame:
     return members.select("band", "node").join(other, "band").where("node > center").select("node", "center").distinct()
 
 
+def _apart_pairs(near: DataFrame, min_percent: int) -> DataFrame:
+    """(center, node, other) of members near one centre that may be similar though ``other`` is not linked to it.
+
+    Differences are ordered by how many members share a shingle, rarest first,
+    so that what most copies have in common brings nobody together. Two sets
+    may differ by ``most`` shingles; the first one that both differences hold
+    must then stand early enough in each.
+    """
+    job = "near-duplicates"
+    open_centers = near.where("not linked").select("center").distinct()
+    row = ["center", "node", "linked", "leading", "n", "differs"]
+    parts = near.join(open_centers, "center", "left_semi").select(*row, F.explode("difference").alias("shingle"))
+    shared = written(parts.groupBy("center", "shingle").agg(F.count(F.lit(1)).alias("members")), job)
+    ordered = parts.join(shared, ["center", "shingle"]).groupBy(*row).agg(
+        F.sort_array(F.collect_list(F.struct("members", "shingle"))).alias("difference")
+    )
+    signs = written(
+        ordered.select(*row, F.posexplode(F.slice("difference", F.lit(1), F.col("leading"))).alias("place", "sign"))
+        .where("sign.members > 1").select(*row, "place", "sign.shingle"), job,
+    )
+    other = signs.where("not linked").select(
+        "center", "shingle", F.col("node").alias("other"), *[F.col(c).alias(f"other_{c}") for c in ("n", "differs", "place")]
+    )
+    apart = 100 - min_percent
+    most = f"{apart} * (n + other_n) div {200 - apart}"
+    pairs = signs.join(other, ["center", "shingle"]).where(f"""
+        node != other and (linked or node < other)
+        and 2 * place <= differs - other_differs + {most}
+        and 2 * other_place <= other_differs - differs + {most}""")
+    return pairs.select("center", "node", "other").distinct()
+
+
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, min_percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of each row of ``docs`` (doc_id long, text string, more columns ignored).
 
@@ -236,11 +265,11 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, min_percent: in
     banded = nodes.select("node", F.explode(F.array(*keys)).alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = written(banded.join(shared, "band"), job)
-    met = members.groupBy("node").agg(F.sum("size").alias("met"))
-    centers = written(
-        members.join(met, "node").groupBy("band").agg(F.max(F.struct("met", "node")).alias("top"))
-        .select("band", F.col("top.node").alias("center")), job,
-    )
+    met = members.groupBy("node").agg(F.struct(F.sum("size").alias("met"), "node").alias("top"))
+    for _ in range(2):  # the second time, buckets of one large group agree on a common centre
+        tops = written(members.join(met, "node").groupBy("band").agg(F.max("top").alias("top")), job)
+        met = written(members.join(tops, "band").groupBy("node").agg(F.max("top").alias("top")), job)
+    centers = tops.select("band", F.col("top.node").alias("center"))
     members = members.join(centers, "band").select("band", "node", "center")
 
     # Each member against its centre.
@@ -249,14 +278,12 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, min_percent: in
 
     # Members apart from a centre they are still near to: join on what sets them apart.
     near = compared.where("near")
-    signs = near.select("center", "node", "linked", F.explode("sign").alias("shingle"))
-    apart = signs.where("not linked").select("center", "shingle", F.col("node").alias("other"))
-    pairs = signs.join(apart, ["center", "shingle"]).where("node != other and (linked or node < other)")
+    pairs = _apart_pairs(near, min_percent)
     sides = [
         near.select("center", F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("difference").alias(f"d_{c}"))
         for c in ("node", "other")
     ]
-    judged = pairs.select("center", "node", "other").distinct().join(sides[0], ["center", "node"]).join(
+    judged = pairs.join(sides[0], ["center", "node"]).join(
         sides[1], ["center", "other"]
     ).withColumn("differs", F.expr("size(d_node) + size(d_other) - 2 * size(array_intersect(d_node, d_other))"))
     # Twice the shared shingles and twice the union follow from both sizes and the difference.
