@@ -34,7 +34,7 @@ def collapse_whitespace(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), S.ASCII_SPACE_RUN, " ")
 
 
-_STRICT_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_STRICT_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def strict_timestamp(c: Column | str) -> Column:
@@ -46,7 +46,7 @@ def strict_timestamp(c: Column | str) -> Column:
 # y-M-d, then optionally one space or 'T' and H:mm[:ss[.fraction]].
 _LENIENT_TS = (
     r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-    r"(?:[ T]([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?)?$"
+    r"(?:[ T]([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?)?\z"
 )
 
 

@@ -278,30 +278,24 @@ def hourly_volume_anomalies(df: DataFrame, z_threshold: float = 3.0) -> DataFram
     """Clock hours whose count is at least ``z_threshold`` population deviations
     above the mean for that hour of day, over every hour of the covered days.
 
-    Counts per clock hour are small (24 per day); the full hour grid, empty
-    hours included, is generated from the first and last date.
+    Empty hours add nothing to the sums behind mean and deviation, so they are
+    only counted (one per day), and a single wrong year costs nothing.
     """
     rows = df.where(F.col("detected_at").isNotNull())
     counts = rows.groupBy(C.hour_start("detected_at").alias("window_start")).agg(
         F.count(F.lit(1)).alias("events")
     )
-    span = rows.agg(F.min("event_date").alias("d0"), F.max("event_date").alias("d1"))
-    # Whole hours from the first day's midnight, counted as integers and added
-    # to the wall clock, so no session zone can drop or repeat an hour.
-    hours = (F.datediff("d1", "d0") + F.lit(1)) * F.lit(24)
-    grid = span.select(
-        F.col("d0").cast("timestamp_ntz").alias("_t0"),
-        F.explode(F.sequence(F.lit(0), hours - F.lit(1))).alias("_h"),
-    ).select(F.timestamp_add("HOUR", F.col("_h"), F.col("_t0")).alias("window_start"))
-    filled = grid.join(counts, "window_start", "left").select(
-        "window_start", F.coalesce("events", F.lit(0)).cast("bigint").alias("events")
+    span = rows.agg(F.datediff(F.max("event_date"), F.min("event_date")).alias("days")).first()
+    days = F.lit((span["days"] or 0) + 1).cast("decimal(12,0)")
+    events = F.col("events").cast("decimal(13,0)")
+    sums = counts.groupBy(F.hour("window_start").alias("_hour")).agg(
+        F.sum(events).alias("_sum"), F.sum(events * events).alias("_squares")
     )
-    w = Window.partitionBy(F.hour("window_start"))
-    stats = filled.select(
-        "window_start",
-        "events",
-        F.avg("events").over(w).alias("mean"),
-        F.stddev_pop("events").over(w).alias("stddev"),
+    stats = sums.select(
+        "_hour",
+        (F.col("_sum") / days).cast("double").alias("mean"),
+        (F.sqrt((days * F.col("_squares") - F.col("_sum") * F.col("_sum")).cast("double")) / days.cast("double")).alias("stddev"),
     )
+    scored = counts.join(stats, F.hour("window_start") == F.col("_hour")).where(F.col("stddev") > 0)
     z = (F.col("events") - F.col("mean")) / F.col("stddev")
-    return stats.where(F.col("stddev") > 0).withColumn("z", z).where(F.col("z") >= z_threshold)
+    return scored.select("window_start", "events", "mean", "stddev", z.alias("z")).where(F.col("z") >= z_threshold)

@@ -17,7 +17,8 @@ REPORT_SCHEMA = T.StructType(
 
 def write_report_csv(report: DataFrame, path: str) -> str:
     """Write the (small, bounded) report table as one CSV file with a header."""
-    report.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    out = report.coalesce(1).write.mode("overwrite").option("header", True)
+    out.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return path
 
 

@@ -34,7 +34,9 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
             .distinct()
             .collect()
         )
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted(int(r["version"]) for r in rows)
 

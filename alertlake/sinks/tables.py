@@ -30,5 +30,6 @@ def write_csv_with_headers(df: DataFrame, path: str) -> str:
 
     names = {v: k for k, v in S.HEADER_TO_NAME.items()}
     out = df.select(*[df[c].alias(names.get(c, c)) for c in df.columns])
-    out.write.mode("overwrite").option("header", True).csv(path)
+    writer = out.write.mode("overwrite").option("header", True)
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return path

@@ -25,15 +25,21 @@ from alertlake import schema as S
 # A leading byte-order mark.
 BOM = r"^\x{FEFF}"
 
-_FIELD = r'"(?:[^"]++|"")*+"|[^,"\r\n]*+'
-_RECORD = r"((?:" + _FIELD + r")(?:,(?:" + _FIELD + r"))*+)(?:\r?\n|$)"
+# Text up to a comma or line end; a lone CR belongs to it.
+_PLAIN = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+# A quote is special only at the start of a field. A quoted field that the file
+# cuts off runs to the end; text behind a closing quote stays in the field.
+_FIELD = r'"(?:[^"]++|"")*+(?:"' + _PLAIN + r"|\z)|" + _PLAIN
+_RECORD = r"((?:" + _FIELD + r")(?:,(?:" + _FIELD + r"))*+)(?:\r?\n|\z)"
 # Each field with the comma before it; records get a leading comma first, so
 # an empty first field is found like any other.
 _FIELDS = r",(" + _FIELD + r")"
 
 
 def _unquote_expr(x: Column) -> Column:
-    inner = F.regexp_replace(F.substring(x, F.lit(2), F.length(x) - F.lit(2)), F.lit('""'), F.lit('"'))
+    quoted = F.regexp_extract(x, r'(?s)^"((?:[^"]++|"")*+)', 1)
+    behind = F.regexp_extract(x, r'(?s)^"(?:[^"]++|"")*+"(.*)\z', 1)
+    inner = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), behind)
     return F.nullif(F.when(x.startswith('"'), inner).otherwise(x), F.lit(""))
 
 

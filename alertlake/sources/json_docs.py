@@ -17,7 +17,7 @@ from alertlake.functions import columns as C
 _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _DOC_TS = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?"
-    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 
@@ -28,11 +28,10 @@ def _variant(body: Column) -> Column:
 def is_json_object(body: Column | str) -> Column:
     """True when the whole body is one JSON object (NULL body gives false)."""
     b = F.col(body) if isinstance(body, str) else body
-    v = _variant(b)
-    return F.coalesce(
-        v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & F.rtrim(b).endswith("}"),
-        F.lit(False),
-    )
+    # The parser stops after the first value, so text behind it shows only when the body stands inside other JSON.
+    member = F.try_variant_get(_variant(F.concat(F.lit('{"v":'), b, F.lit("}"))), "$.v", "variant")
+    alone = _variant(F.concat(F.lit("["), b, F.lit("]"))).isNotNull()
+    return F.coalesce(alone & F.schema_of_variant(member).startswith("OBJECT"), F.lit(False))
 
 
 def _member(v: Column, key: str) -> Column:

@@ -81,6 +81,8 @@ def _text_of(node) -> str:
 
 
 def _number_text(raw: str, is_date: bool) -> str:
+    if not is_date and raw.lstrip("+-").isdecimal():
+        return str(int(raw))  # a float would change long numbers
     x = float(raw)
     if is_date:
         micros = round(x * 86400.0) * 1_000_000
