@@ -22,13 +22,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-import xxhash
 from pyspark.sql import DataFrame
+from xxhash import xxh3_64_intdigest as _hash
 
 #: The published split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pre-tokens that a task remembers between batches; beyond it the memory starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -51,12 +51,11 @@ class PerfectHash:
 
     def __init__(self, keys: list[bytes]):
         self.size = n = len(keys)
-        hashes = [xxhash.xxh3_64_intdigest(k) for k in keys]
+        hashes = [_hash(k) for k in keys]
         buckets: dict[int, list[int]] = {}
         for i, h in enumerate(hashes):
             buckets.setdefault(h % n, []).append(i)
-        self.seeds = np.zeros(n, np.int64)
-        self.ids = np.full(n, -1, np.int64)
+        self.seeds, self.ids = [0] * n, [-1] * n
         single = []
         for b, members in sorted(buckets.items(), key=lambda x: -len(x[1])):
             if len(members) == 1:
@@ -71,18 +70,18 @@ class PerfectHash:
             self.seeds[b] = seed
             for i in members:
                 self.ids[self._slot(hashes[i], seed)] = i
-        for (b, i), slot in zip(single, np.flatnonzero(self.ids < 0)):
+        for (b, i), slot in zip(single, [s for s, i in enumerate(self.ids) if i < 0]):
             self.seeds[b] = -slot - 1
             self.ids[slot] = i
 
     def _slot(self, h: int, seed: int) -> int:
-        return ((h >> 32) ^ (seed * 0x9E3779B1 & 0xFFFFFFFF)) * 0x85EBCA6B % 0xFFFFFFFB % self.size
+        return ((h >> 32) ^ (seed * 0x9E3779B1)) * 0x85EBCA6B % 0xFFFFFFFB % self.size
 
     def candidate(self, key: bytes) -> int:
         """Position of the only key that can equal ``key``."""
-        h = xxhash.xxh3_64_intdigest(key)
-        seed = int(self.seeds[h % self.size])
-        return int(self.ids[-seed - 1 if seed < 0 else self._slot(h, seed)])
+        h = _hash(key)
+        seed = self.seeds[h % self.size]
+        return self.ids[-seed - 1 if seed < 0 else self._slot(h, seed)]
 
 
 class Codec:
@@ -91,8 +90,11 @@ class Codec:
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
         self.table = PerfectHash(tokens)
+        self.longest = max(map(len, tokens), default=0)
         self.split = regex.compile(PATTERN).findall
         self.known: dict[str, bytes] = {}
+        #: Ranks of parts looked up before; the same few parts come up in most words.
+        self.parts: dict[bytes, int | None] = {}
 
     def rank(self, piece: bytes) -> int | None:
         i = self.table.candidate(piece)
@@ -105,10 +107,20 @@ class Codec:
         before = list(range(-1, n - 1))
         heap: list[tuple[int, int, int]] = []
 
+        parts, push = self.parts, heapq.heappush
+
         def offer(start: int) -> None:
             middle = end[start]
-            if middle < n and (rank := self.rank(piece[start : end[middle]])) is not None:
-                heapq.heappush(heap, (rank, start, end[middle]))
+            if middle < n:
+                part = piece[start : end[middle]]
+                if part in parts:
+                    rank = parts[part]
+                elif len(part) <= self.longest:
+                    rank = parts[part] = self.rank(part)
+                else:
+                    rank = None
+                if rank is not None:
+                    push(heap, (rank, start, end[middle]))
 
         for i in range(n - 1):
             offer(i)
@@ -134,6 +146,7 @@ class Codec:
         known, pieces = self.known, self.split(text)
         if len(known) > REMEMBERED:
             known.clear()
+            self.parts.clear()
         for piece in set(pieces).difference(known):
             raw = piece.encode()
             rank = self.rank(raw)
