@@ -16,8 +16,9 @@ driver and broadcast; its size does not depend on the corpus.
 from __future__ import annotations
 
 import base64
-import heapq
+import struct
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from xxhash import xxh3_64_intdigest as _hash
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pre-tokens that a task remembers between batches; beyond it the memory starts anew.
 REMEMBERED = 1_000_000
+_PLACE = 2**40 - 1
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -90,11 +92,16 @@ class Codec:
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
         self.table = PerfectHash(tokens)
-        self.longest = max(map(len, tokens), default=0)
+        self.bytes = [self.rank(bytes([b])) for b in range(256)]
+        #: Token that two adjacent tokens make, by both ids; every way to cut a token in two is here.
+        self.merges = {
+            left << 32 | right: i
+            for i, token in enumerate(tokens)
+            for cut in range(1, len(token))
+            if (left := self.rank(token[:cut])) is not None and (right := self.rank(token[cut:])) is not None
+        }
         self.split = regex.compile(PATTERN).findall
         self.known: dict[str, bytes] = {}
-        #: Ranks of parts looked up before; the same few parts come up in most words.
-        self.parts: dict[bytes, int | None] = {}
 
     def rank(self, piece: bytes) -> int | None:
         i = self.table.candidate(piece)
@@ -102,55 +109,46 @@ class Codec:
 
     def merged(self, piece: bytes) -> list[int]:
         """Ids of a pre-token that is no token itself: merge the pair of lowest rank, leftmost first, until none is left."""
-        n = len(piece)
+        n, merge = len(piece), self.merges.get
+        ids = [self.bytes[b] for b in piece]
         end = list(range(1, n + 1))  # where the part that starts here ends; 0: merged into an earlier part
         before = list(range(-1, n - 1))
-        heap: list[tuple[int, int, int]] = []
-
-        parts, push = self.parts, heapq.heappush
-
-        def offer(start: int) -> None:
-            middle = end[start]
-            if middle < n:
-                part = piece[start : end[middle]]
-                if part in parts:
-                    rank = parts[part]
-                elif len(part) <= self.longest:
-                    rank = parts[part] = self.rank(part)
-                else:
-                    rank = None
-                if rank is not None:
-                    push(heap, (rank, start, end[middle]))
-
-        for i in range(n - 1):
-            offer(i)
+        # (rank, start, end) of each possible merge, packed into one integer that orders the same way
+        heap = [
+            rank << 80 | i << 40 | i + 2
+            for i, pair in enumerate(zip(ids, ids[1:]))
+            if (rank := merge(pair[0] << 32 | pair[1])) is not None
+        ]
+        heapify(heap)
         while heap:
-            _, start, stop = heapq.heappop(heap)
+            top = heappop(heap)
+            start, stop = top >> 40 & _PLACE, top & _PLACE
             middle = end[start]
             if not middle or middle >= n or end[middle] != stop:
                 continue  # one of the two parts has changed since
-            end[start], end[middle] = stop, 0
+            end[start], end[middle], ids[start] = stop, 0, top >> 80
             if stop < n:
                 before[stop] = start
-            offer(start)
-            if before[start] >= 0:
-                offer(before[start])
-        ids, start = [], 0
-        while start < n:
-            ids.append(self.rank(piece[start : end[start]]))
-            start = end[start]
-        return ids
+                rank = merge(ids[start] << 32 | ids[stop])
+                if rank is not None:
+                    heappush(heap, rank << 80 | start << 40 | end[stop])
+            if start:
+                left = before[start]
+                rank = merge(ids[left] << 32 | ids[start])
+                if rank is not None:
+                    heappush(heap, rank << 80 | left << 40 | stop)
+        return [i for i, e in zip(ids, end) if e]
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text, without special tokens."""
         known, pieces = self.known, self.split(text)
         if len(known) > REMEMBERED:
             known.clear()
-            self.parts.clear()
         for piece in set(pieces).difference(known):
             raw = piece.encode()
             rank = self.rank(raw)
-            known[piece] = np.array(self.merged(raw) if rank is None else [rank], "<u4").tobytes()
+            ids = self.merged(raw) if rank is None else [rank]
+            known[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return b"".join(map(known.__getitem__, pieces))
 
 
