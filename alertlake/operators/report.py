@@ -166,7 +166,7 @@ def weekday_hour_heatmap(df: DataFrame, threshold: int = S.CRITICAL_THRESHOLD) -
 
 
 def category_protocol_rollup(df: DataFrame, threshold: int = S.CRITICAL_THRESHOLD) -> DataFrame:
-    """Counts by (category, protocol), category subtotals and a grand total in one rollup."""
+    """Counts by (category, protocol), category subtotals and a grand total, which an empty input has too."""
     agg = df.rollup("threat_category", "protocol").agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("events"),
@@ -176,16 +176,17 @@ def category_protocol_rollup(df: DataFrame, threshold: int = S.CRITICAL_THRESHOL
     level = (
         F.when(F.col("gid") == 0, "detail").when(F.col("gid") == 1, "category").otherwise("total")
     )
-    return (
-        agg.where((F.col("gid") != 0) | F.col("protocol").isNotNull())
-        .select(
-            level.alias("level"),
-            "threat_category",
-            "protocol",
-            "events",
-            "critical_events",
-            "mean_severity",
-        )
+    rows = agg.where((F.col("gid") != 0) | F.col("protocol").isNotNull()).select(
+        level.alias("level"), "threat_category", "protocol", "events", "critical_events", "mean_severity"
+    )
+    # A rollup of no rows has no total: add an empty one, which the real total absorbs.
+    none = df.sparkSession.range(1).select(
+        F.lit("total").alias("level"), *[F.lit(None).cast("string").alias(c) for c in ("threat_category", "protocol")],
+        *[F.lit(0).cast("long").alias(c) for c in ("events", "critical_events")],
+        F.lit(None).cast("double").alias("mean_severity"),
+    )
+    return rows.unionByName(none).groupBy("level", "threat_category", "protocol").agg(
+        *[F.max(c).alias(c) for c in ("events", "critical_events", "mean_severity")]
     )
 
 

@@ -28,7 +28,10 @@ def approx_distinct_iocs(df: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.grouping_id().alias("gid"),
         F.approx_count_distinct("ioc", rsd).cast("double").alias("distinct_iocs"),
     )
-    return agg.where((F.col("gid") == 1) | F.col("protocol").isNotNull()).select("protocol", "distinct_iocs")
+    found = agg.where((F.col("gid") == 1) | F.col("protocol").isNotNull()).select("protocol", "distinct_iocs")
+    # Grouping sets of no rows have no overall row: add a zero, which the real one absorbs.
+    none = df.sparkSession.range(1).select(F.lit(None).cast("string").alias("protocol"), F.lit(0.0).alias("distinct_iocs"))
+    return found.unionByName(none).groupBy("protocol").agg(F.max("distinct_iocs").alias("distinct_iocs"))
 
 
 def approx_top_sources(

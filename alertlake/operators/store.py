@@ -54,25 +54,16 @@ def merge_latest(store: DataFrame, incoming: DataFrame, order: list[Column] | No
     return latest_per_key(both, "doc_id", order or arrival_order())
 
 
-def merge_batch(
-    store: DataFrame, incoming: DataFrame, order: list[Column], max_broadcast_keys: int = 2_000_000
-) -> tuple[DataFrame, DataFrame]:
+def merge_batch(store: DataFrame, incoming: DataFrame, order: list[Column]) -> tuple[DataFrame, DataFrame]:
     """Merge a micro-batch into the store; returns (untouched store rows, merged rows).
 
-    The batch's distinct keys are counted first. When they are at most
-    ``max_broadcast_keys`` (a micro-batch is bounded by the trigger size), they
-    are broadcast: store rows whose key the batch does not touch pass straight
-    through without any shuffle, and only touched rows plus the batch are
-    shuffled to pick the latest per key. Beyond the limit every row goes
-    through the shuffle merge instead. ``store`` and ``incoming`` must have the
-    same columns.
+    Store rows whose key the batch does not touch pass through; only touched
+    rows and the batch are compared for the latest per key. ``store`` and
+    ``incoming`` must have the same columns.
     """
     keys = incoming.select("doc_id").distinct()
-    if keys.count() > max_broadcast_keys:
-        return store.limit(0), latest_per_key(store.unionByName(incoming), "doc_id", order)
-    small = F.broadcast(keys)
-    untouched = store.join(small, "doc_id", "left_anti")
-    touched = store.join(small, "doc_id", "left_semi")
+    untouched = store.join(keys, "doc_id", "left_anti")
+    touched = store.join(keys, "doc_id", "left_semi")
     return untouched, latest_per_key(touched.unionByName(incoming), "doc_id", order)
 
 

@@ -10,16 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from alertlake import schema as S
 from alertlake.operators import store as ST
 from alertlake.plans.cleaning import report_profile, search_profile
 from alertlake.plans.store import read_store
 from alertlake.session import run_dir
-from alertlake.sinks.snapshots import write_snapshot
+from alertlake.sinks.snapshots import beside, write_snapshot
 from alertlake.sinks.tables import write_partitioned
 from alertlake.sources import csv_exports, json_docs, workbooks
-from alertlake.sources.tables import read_path, read_table, table_path
+from alertlake.sources.tables import read_cleaned, read_path, read_table, table_path
 
 CLEANED_ROW_COLUMNS = ["ingest_seq"] + S.CLEANED_COLUMNS
 
@@ -36,7 +37,7 @@ def clean_rows_to_table(spark: SparkSession, rows_path: str, out_path: str) -> s
 
 def clean_alert_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = clean_rows_to_table(spark, table_path(tables_dir, "alert_rows"), run_dir(spark, "clean_alert_rows"))
-    return spark.read.parquet(out).select(*CLEANED_ROW_COLUMNS)
+    return read_cleaned(spark, out, "ingest_seq long").select(*CLEANED_ROW_COLUMNS)
 
 
 # ------------------------------------------------------------------ CSV exports
@@ -103,10 +104,9 @@ def ingest_csv_files(spark: SparkSession, files: DataFrame, store_path: str, out
     Returns (snapshot folder, missing-header report folder).
     """
     merged = merge_csv_records(read_store(spark, store_path), files)
-    snapshot = write_snapshot(merged, out_root, ["event_date"])
-    report = snapshot.replace("/snapshot-", "/missing-headers-")
-    csv_exports.files_missing_headers(files).write.mode("overwrite").parquet(report)
-    return snapshot, report
+    missing = csv_exports.files_missing_headers(files)
+    snapshot = write_snapshot(merged, out_root, ["event_date"], along={"missing-headers": missing})
+    return snapshot, beside(snapshot, "missing-headers")
 
 
 def ingest_csv_folder(spark: SparkSession, export_folder: str, store_path: str, out_root: str) -> tuple[str, str]:
@@ -119,7 +119,8 @@ def ingest_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshot, _ = ingest_csv_files(
         spark, files, table_path(tables_dir, "alert_store"), run_dir(spark, "ingest_csv_exports")
     )
-    return spark.read.parquet(snapshot).select(*CSV_STORE_COLUMNS)
+    columns = T.StructType(S.STORE_SCHEMA.fields[:-1]).add("source_file", "string").add("record_no", "int")
+    return spark.read.schema(columns).parquet(snapshot).select(*CSV_STORE_COLUMNS)
 
 
 # ------------------------------------------------------------------ JSON documents
@@ -178,10 +179,8 @@ def ingest_docs_into_store(spark: SparkSession, docs: DataFrame, store_path: str
     """Merge documents into a new snapshot and quarantine the bodies that are not
     JSON objects beside it; returns (snapshot folder, quarantine folder)."""
     merged = merge_json_docs(read_store(spark, store_path), docs)
-    snapshot = write_snapshot(merged, out_root, ["event_date"])
-    quarantine = snapshot.replace("/snapshot-", "/quarantine-")
-    json_docs.rejected_docs(docs).write.mode("overwrite").parquet(quarantine)
-    return snapshot, quarantine
+    snapshot = write_snapshot(merged, out_root, ["event_date"], along={"quarantine": json_docs.rejected_docs(docs)})
+    return snapshot, beside(snapshot, "quarantine")
 
 
 def ingest_json_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,4 +228,4 @@ def parse_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_table(spark, tables_dir, "workbook_files")
     out, _failed = clean_workbook_files(files, run_dir(spark, "clean_workbooks"))
-    return spark.read.parquet(out).select(*WORKBOOK_COLUMNS)
+    return read_cleaned(spark, out, "file_name string, row_no int").select(*WORKBOOK_COLUMNS)

@@ -19,7 +19,7 @@ from alertlake.operators import store as ST
 from alertlake.plans.cleaning import search_profile
 from alertlake.session import run_dir
 from alertlake.sinks import bulk, documents
-from alertlake.sinks.snapshots import write_snapshot
+from alertlake.sinks.snapshots import beside, write_snapshot
 from alertlake.sources.tables import read_path, read_table, table_path
 
 # Parameters of the registered searches.
@@ -86,10 +86,9 @@ def load_changes(spark: SparkSession, rows_path: str, store_path: str, out_root:
     store = read_store(spark, store_path)
     rows = normalized_rows(raw)
     changes = ST.classify_changes(store, rows)
-    snapshot = write_snapshot(ST.merge_latest(store, ST.to_store_rows(rows)), out_root, ["event_date"])
-    changes_path = snapshot.replace("/snapshot-", "/changes-")
-    changes.write.mode("overwrite").parquet(changes_path)
-    return snapshot, changes_path
+    merged = ST.merge_latest(store, ST.to_store_rows(rows))
+    snapshot = write_snapshot(merged, out_root, ["event_date"], along={"changes": changes})
+    return snapshot, beside(snapshot, "changes")
 
 
 def store_load_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,12 +151,18 @@ def export_search_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bulk_send_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Send the store in batches of 500 to a folder-backed index; one status row per batch."""
+    """Send the store in batches of 500 to a folder-backed index; one status row per batch.
+
+    The status rows are written once, so reading them again sends nothing again.
+    """
     target = run_dir(spark, "bulk_send_status")
     if target.startswith("file:"):
         target = target[len("file:"):]
     docs = documents.to_json_docs(_store(spark, tables_dir))
-    return bulk.send_in_batches(docs, bulk.FolderIndex(target))
+    status = bulk.send_in_batches(docs, bulk.FolderIndex(target))
+    status_path = run_dir(spark, "bulk_send_status-rows")
+    status.write.parquet(status_path)
+    return spark.read.schema(status.schema).parquet(status_path)
 
 
 # Reference SQL (DuckDB dialect) over views named like the tables; tests

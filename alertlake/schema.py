@@ -126,3 +126,7 @@ STORE_SCHEMA = T.StructType(
 SEARCH_FIELDS = RAW_FIELDS
 
 CLEANED_COLUMNS = RAW_FIELDS + ["severity", "event_date", "hour", "weekday", "ioc"]
+
+CLEANED_TYPES = """event_id string, detected_at timestamp_ntz, src_ip string, src_port int, dst_ip string, dst_port int,
+    protocol string, threat_category string, threat_name string, threat_level string, details string,
+    severity int, event_date date, hour int, weekday string, ioc string"""

@@ -2,8 +2,9 @@
 
 A merge never writes over the snapshot it reads: each one lands in a new
 ``snapshot-NNNNNN`` folder under the store root. Only after Spark has
-committed that write does the writer add a one-row marker under
-``versions/version=N``, so a version counts exactly when its marker exists.
+committed that write, and any tables that belong beside it, does the writer
+add a one-row marker under ``versions/version=N``, so a version counts exactly
+when its marker exists.
 Readers always take the newest marked version and never see a half-written
 one; a run killed part-way leaves no marker and simply writes the same
 version again.
@@ -45,6 +46,12 @@ def snapshot_path(root: str, version: int) -> str:
     return f"{root}/{PREFIX}{version:06d}"
 
 
+def beside(snapshot: str, name: str) -> str:
+    """Folder of the table ``name`` that was written along with a snapshot."""
+    root, folder = snapshot.rsplit("/", 1)
+    return f"{root}/{name}-{folder.removeprefix(PREFIX)}"
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     versions = committed_versions(spark, root)
     return snapshot_path(root, versions[-1]) if versions else None
@@ -69,9 +76,12 @@ def write_version(
     partition_by: list[str] | None = None,
     rebalance: bool = True,
     known: list[int] | None = None,
+    along: dict[str, DataFrame] | None = None,
 ) -> str:
     """Write ``df`` as exactly ``version`` and mark it; a committed version is left as it is.
 
+    The tables of ``along`` are written ``beside`` it before the mark.
+
     ``known`` passes versions the caller has just listed, saving a second listing.
     """
     spark = df.sparkSession
@@ -82,11 +92,15 @@ def write_version(
         write_partitioned(df, path, partition_by, rebalance=rebalance)
     else:
         df.write.mode("overwrite").parquet(path)
+    for name, table in (along or {}).items():
+        table.write.mode("overwrite").parquet(beside(path, name))
     _mark(spark, root, version)
     return path
 
 
-def write_snapshot(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version under ``root`` and return its path."""
+def write_snapshot(
+    df: DataFrame, root: str, partition_by: list[str] | None = None, along: dict[str, DataFrame] | None = None
+) -> str:
+    """Write ``df`` as the next version under ``root``, with the tables of ``along`` beside it; returns its path."""
     versions = committed_versions(df.sparkSession, root)
-    return write_version(df, root, (versions[-1] + 1) if versions else 1, partition_by)
+    return write_version(df, root, (versions[-1] + 1) if versions else 1, partition_by, along=along)

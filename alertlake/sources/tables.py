@@ -86,6 +86,9 @@ def alert_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "alert_store")
 
 
-def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
-    """A cleaned table written by the cleaning jobs (Parquet partitioned by event_date)."""
-    return spark.read.parquet(path)
+def read_cleaned(spark: SparkSession, path: str, keys: str = "ingest_seq long") -> DataFrame:
+    """A cleaned table written by the cleaning jobs (Parquet partitioned by event_date).
+
+    ``keys`` declares the columns that identify a row, as ``name type, ...``.
+    """
+    return spark.read.schema(f"{keys}, {S.CLEANED_TYPES}").parquet(path)

@@ -145,10 +145,15 @@ def start_watermarked_counts(
     lateness: str = "2 hours",
     max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    """Append-mode hourly counts: a window is final once the watermark passes its end."""
-    cleaned = report_profile(raw_alert_stream(spark, landing, max_files_per_trigger), keep=["ingest_seq"])
+    """Append-mode hourly counts: a window is final once the watermark passes its end.
+
+    Alerts dated over a day after their arrival come from a wrong clock and are
+    left out; one of them would close every window up to its date.
+    """
+    stream = raw_alert_stream(spark, landing, max_files_per_trigger)
+    cleaned = report_profile(stream, keep=["received_at"])
     counts = (
-        cleaned.where(F.col("detected_at").isNotNull())
+        cleaned.where("detected_at <= received_at + INTERVAL 1 DAY")
         .withColumn("event_time", _as_instant("detected_at"))
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour").alias("w"))
