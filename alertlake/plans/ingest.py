@@ -119,7 +119,7 @@ def ingest_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshot, _ = ingest_csv_files(
         spark, files, table_path(tables_dir, "alert_store"), run_dir(spark, "ingest_csv_exports")
     )
-    columns = T.StructType(S.STORE_SCHEMA.fields[:-1]).add("source_file", "string").add("record_no", "int")
+    columns = T.StructType(S.STORE_SCHEMA.fields[:-1]).add("source_file", T.StringType()).add("record_no", T.IntegerType())
     return spark.read.schema(columns).parquet(snapshot).select(*CSV_STORE_COLUMNS)
 
 
