@@ -16,7 +16,7 @@ driver and broadcast; its size does not depend on the corpus.
 from __future__ import annotations
 
 import base64
-import struct
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -30,7 +30,6 @@ from xxhash import xxh3_64_intdigest as _hash
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pre-tokens that a task remembers between batches; beyond it the memory starts anew.
 REMEMBERED = 1_000_000
-_PLACE = 2**40 - 1
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -101,7 +100,7 @@ class Codec:
             if (left := self.rank(token[:cut])) is not None and (right := self.rank(token[cut:])) is not None
         }
         self.split = regex.compile(PATTERN).findall
-        self.known: dict[str, bytes] = {}
+        self.known = _Remembered(self.resolve)
 
     def rank(self, piece: bytes) -> int | None:
         i = self.table.candidate(piece)
@@ -109,47 +108,59 @@ class Codec:
 
     def merged(self, piece: bytes) -> list[int]:
         """Ids of a pre-token that is no token itself: merge the pair of lowest rank, leftmost first, until none is left."""
-        n, merge = len(piece), self.merges.get
+        merge = self.merges.get
         ids = [self.bytes[b] for b in piece]
-        end = list(range(1, n + 1))  # where the part that starts here ends; 0: merged into an earlier part
-        before = list(range(-1, n - 1))
-        # (rank, start, end) of each possible merge, packed into one integer that orders the same way
-        heap = [
-            rank << 80 | i << 40 | i + 2
-            for i, pair in enumerate(zip(ids, ids[1:]))
-            if (rank := merge(pair[0] << 32 | pair[1])) is not None
-        ]
+        n = len(ids)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        # Token that each part makes with the next one, or -1.
+        made = [merge(left << 32 | right, -1) for left, right in zip(ids, ids[1:])] + [-1]
+        # (rank, start) of each possible merge, packed into one small integer that orders the same way.
+        bits = n.bit_length()
+        starts = (1 << bits) - 1
+        heap = [rank << bits | start for start, rank in enumerate(made) if rank >= 0]
         heapify(heap)
         while heap:
             top = heappop(heap)
-            start, stop = top >> 40 & _PLACE, top & _PLACE
-            middle = end[start]
-            if not middle or middle >= n or end[middle] != stop:
+            start, rank = top & starts, top >> bits
+            if made[start] != rank:
                 continue  # one of the two parts has changed since
-            end[start], end[middle], ids[start] = stop, 0, top >> 80
+            gone = after[start]
+            after[start] = stop = after[gone]
+            ids[start], ids[gone], made[start], made[gone] = rank, -1, -1, -1
             if stop < n:
                 before[stop] = start
-                rank = merge(ids[start] << 32 | ids[stop])
-                if rank is not None:
-                    heappush(heap, rank << 80 | start << 40 | end[stop])
+                made[start] = longer = merge(rank << 32 | ids[stop], -1)
+                if longer >= 0:
+                    heappush(heap, longer << bits | start)
             if start:
                 left = before[start]
-                rank = merge(ids[left] << 32 | ids[start])
-                if rank is not None:
-                    heappush(heap, rank << 80 | left << 40 | stop)
-        return [i for i, e in zip(ids, end) if e]
+                made[left] = longer = merge(ids[left] << 32 | rank, -1)
+                if longer >= 0:
+                    heappush(heap, longer << bits | left)
+        return [i for i in ids if i >= 0]
+
+    def resolve(self, piece: str) -> bytes:
+        """Token ids of one pre-token."""
+        raw = piece.encode()
+        rank = self.rank(raw)
+        return array("I", self.merged(raw) if rank is None else [rank]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text, without special tokens."""
-        known, pieces = self.known, self.split(text)
-        if len(known) > REMEMBERED:
-            known.clear()
-        for piece in set(pieces).difference(known):
-            raw = piece.encode()
-            rank = self.rank(raw)
-            ids = self.merged(raw) if rank is None else [rank]
-            known[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        return b"".join(map(known.__getitem__, pieces))
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, self.split(text)))
+
+
+class _Remembered(dict):
+    """Answers of a function by argument, worked out when first asked for."""
+
+    def __init__(self, answer):
+        self.answer = answer
+
+    def __missing__(self, key):
+        self[key] = value = self.answer(key)
+        return value
 
 
 def token_bytes(tokens: list[bytes], ids: bytes) -> bytes:
