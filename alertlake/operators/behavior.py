@@ -149,6 +149,22 @@ def ioc_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def daily_ioc_spread(df: DataFrame) -> DataFrame:
+    """Per indicator and day with alerts: known sources that report it, those that do so for the first time, and all so far.
+
+    Alerts collapse to one row per (indicator, source, day) first; the running
+    total then goes over at most one row per indicator and day.
+    """
+    rows = _known_source(df).where(F.col("ioc").isNotNull() & F.col("event_date").isNotNull())
+    seen = rows.groupBy("ioc", "src_ip", "event_date").agg(F.lit(1).alias("active"), F.lit(0).alias("new"))
+    first = rows.groupBy("ioc", "src_ip").agg(F.min("event_date").alias("event_date"), F.lit(0).alias("active"), F.lit(1).alias("new"))
+    daily = seen.unionByName(first).groupBy("ioc", "event_date").agg(
+        F.sum("active").alias("active_sources"), F.sum("new").alias("new_sources")
+    )
+    so_far = Window.partitionBy("ioc").orderBy("event_date")
+    return daily.withColumn("total_sources", F.sum("new_sources").over(so_far))
+
+
 def _names_per_group(df: DataFrame, keys: list[str], names: str) -> DataFrame:
     """Distinct names per group, built from exploded rows so no task buffers more
     than the distinct names of a group (bounded by the name vocabulary)."""

@@ -276,15 +276,15 @@ def dashboard_kpis(df: DataFrame, threshold: int = S.CRITICAL_THRESHOLD) -> Data
 def dashboard_series(df: DataFrame, k: int = 10) -> DataFrame:
     """The four chart series as rows (series, rank, label, value).
 
-    One scan feeds all four series through grouping sets; the branches below
-    read the same aggregate, so Spark reuses its shuffle.
+    One scan feeds all four series through grouping sets. The counts are
+    checkpointed, so the branches below read them and not the alerts.
     """
     keys = ["severity", "src_ip", "protocol", "hour"]
     agg = df.groupingSets([[k_] for k_ in keys], *keys).agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("n"),
         F.avg("severity").alias("mean_severity"),
-    )
+    ).checkpoint()
     # gid bits (severity, src_ip, protocol, hour): 7, 11, 13, 14 for each single key.
     sev = _gid_rows(agg, 7).where(F.col("severity").isNotNull())
     sev_rows = sev.select(
@@ -320,7 +320,7 @@ def threat_report(df: DataFrame, threshold: int = S.CRITICAL_THRESHOLD) -> DataF
     """The summary report as one table of sections (section, rank, label, value).
 
     Values are text: counts in decimal, times 'yyyy-MM-dd HH:mm:ss'. One scan
-    computes every section through grouping sets.
+    computes every section through grouping sets, whose counts are checkpointed.
     """
     keys = ["severity", "src_ip", "threat_name"]
     agg = df.groupingSets([[], ["severity"], ["src_ip"], ["threat_name"]], *keys).agg(
@@ -329,7 +329,7 @@ def threat_report(df: DataFrame, threshold: int = S.CRITICAL_THRESHOLD) -> DataF
         critical_count(threshold).alias("crit"),
         F.min("detected_at").alias("lo"),
         F.max("detected_at").alias("hi"),
-    )
+    ).checkpoint()
     # gid bits (severity, src_ip, threat_name): 7 total, 3 severity, 5 source, 6 name.
     # A global aggregate over the (at most one) total row always yields one
     # row, so an empty input still reports zero counts.

@@ -87,6 +87,10 @@ def ioc_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.ioc_summary(cleaned_alerts(spark, tables_dir))
 
 
+def daily_ioc_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.daily_ioc_spread(cleaned_alerts(spark, tables_dir))
+
+
 def source_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.source_sessions(cleaned_alerts(spark, tables_dir))
 
@@ -271,6 +275,15 @@ SELECT ioc, count(*) AS events, count(DISTINCT src_ip) FILTER (WHERE src_ip <> '
   min(detected_at) AS first_seen, max(detected_at) AS last_seen, min(severity) AS worst_severity
 FROM cleaned WHERE ioc IS NOT NULL GROUP BY ioc""")
 
+DAILY_IOC_SPREAD_SQL = _over_cleaned("""
+SELECT d.ioc, d.event_date, count(DISTINCT r.src_ip) FILTER (WHERE r.event_date = d.event_date) AS active_sources,
+  count(DISTINCT r.src_ip) - count(DISTINCT r.src_ip) FILTER (WHERE r.event_date < d.event_date) AS new_sources,
+  count(DISTINCT r.src_ip) AS total_sources
+FROM (SELECT DISTINCT ioc, event_date FROM cleaned
+      WHERE ioc IS NOT NULL AND event_date IS NOT NULL AND src_ip <> '未知') d
+JOIN cleaned r ON r.ioc = d.ioc AND r.event_date <= d.event_date AND r.src_ip <> '未知'
+GROUP BY d.ioc, d.event_date""")
+
 SOURCE_SESSIONS_SQL = _over_cleaned("""
 WITH r AS (SELECT src_ip, detected_at, threat_name, severity FROM cleaned
            WHERE detected_at IS NOT NULL AND src_ip <> '未知'),

@@ -10,6 +10,7 @@ only per-key partial counts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from alertlake.operators import report as R
 from alertlake.plans.cleaning import clean_alert_rows as _clean
@@ -101,7 +102,12 @@ def dashboard_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_threat_report(spark: SparkSession, rows_path: str, out_path: str) -> str:
-    """Compute the summary report from raw alert rows and write it as CSV."""
+    """Compute the summary report from raw alert rows and write it as CSV.
+
+    When it ran and what it read go to a table beside it, ``out_path`` with ``-run`` added.
+    """
+    run = spark.range(1).select(F.current_timestamp().alias("generated_at"), F.lit(rows_path).alias("source"))
+    run.write.mode("overwrite").parquet(f"{out_path}-run")
     cleaned = report_profile(read_path(spark, rows_path, "alert_rows"), keep=["ingest_seq"])
     return write_report_csv(R.threat_report(cleaned), out_path)
 

@@ -11,11 +11,11 @@ Spark may rerun a task, so delivery is at least once; documents carry their
 from __future__ import annotations
 
 import json
-import os
 import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -95,18 +95,18 @@ class FolderIndex:
     """A ``send`` target that writes each batch as one JSON-lines file.
 
     The file name is the (partition, batch) pair, so a resent batch replaces
-    its earlier file. The folder must be reachable from every executor.
+    its earlier file. ``root`` is an absolute path or a URI (``hdfs://``,
+    ``s3://``, ``file://``) that every executor reaches.
     """
 
     def __init__(self, root: str):
         self.root = root
 
     def __call__(self, partition: int, batch: int, documents: list[dict]) -> None:
-        os.makedirs(self.root, exist_ok=True)
-        path = os.path.join(self.root, f"batch-{partition:05d}-{batch:06d}.jsonl")
-        tmp = path + ".part"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            for d in documents:
-                fh.write(json.dumps({"_id": d["doc_id"], "doc": json.loads(d["json"])}, ensure_ascii=False))
-                fh.write("\n")
-        os.replace(tmp, path)
+        files, root = FileSystem.from_uri(self.root)
+        files.create_dir(root)
+        path = f"{root}/batch-{partition:05d}-{batch:06d}.jsonl"
+        lines = (json.dumps({"_id": d["doc_id"], "doc": json.loads(d["json"])}, ensure_ascii=False) for d in documents)
+        with files.open_output_stream(f"{path}.part") as out:
+            out.write("".join(f"{line}\n" for line in lines).encode())
+        files.move(f"{path}.part", path)

@@ -18,6 +18,7 @@ ORACLE = [
     "new_sources_daily",
     "repeat_offender_sources",
     "ioc_summary",
+    "daily_ioc_spread",
     "source_sessions",
     "hourly_volume_anomalies",
     "signature_trend_changes",
