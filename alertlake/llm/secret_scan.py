@@ -3,15 +3,19 @@
 Three patterns (assign, access, hex) always count. Other long strings near
 words such as "key" or "credential" are candidates. Each is compressed together
 with the text around it, by a zstandard compressor primed with identifiers that
-are common in the corpus. What it adds to the compressed size is its novelty: an
-identifier or path repeats known parts and adds little; a random key adds about
-as many bytes as it has characters, and is reported.
+are common in the corpus. An identifier or path repeats known parts and adds
+little to the compressed size. How much a random key adds depends on its
+alphabet, its length and the text around it, so random strings of the same
+length and alphabet are compressed in the same place: a candidate that adds
+about as much as they do is reported.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 import zstandard
@@ -33,6 +37,9 @@ _IDENTIFIER = r"^[A-Za-z]{2,}([_./-][A-Za-z]{2,}|[A-Z][a-z]+)+[0-9]{0,4}$"
 #: Identifiers that prime the compressor, the commonest of the corpus; a dictionary of some 64 KB.
 IDENTIFIERS = 2000
 BEFORE, AROUND = 40, 400
+#: Random strings that each candidate is held against.
+DRAWS = 12
+_RANGES = [digits, ascii_lowercase, ascii_uppercase]
 
 _FOUND = "array<struct<start:int, kind:int, end:int, string:string, around:string>>"
 _TYPE = pa.list_(pa.struct([
@@ -71,10 +78,26 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, _TYPE)], ["doc_id", "found"])
 
 
+def alphabet(string: str) -> str:
+    """Characters that a random string like this one draws from: hex digits, or whole ranges and the marks in use."""
+    used = set(string.rstrip("="))
+    for base in ("0123456789abcdef", "0123456789ABCDEF"):
+        if used <= set(base):
+            return base
+    ranges = "".join(r for r in _RANGES if used & set(r))
+    return ranges + "".join(sorted(used - set(ranges)))
+
+
 def novelty(string: str, around: str, compressor: zstandard.ZstdCompressor) -> float:
-    """Compressed bytes that a string adds to the text around it, per character."""
+    """Compressed bytes that a string adds to the text around it, as a share of what the cheapest of some random strings adds."""
     context = around.encode()
-    return (len(compressor.compress(context + string.encode())) - len(compressor.compress(context))) / len(string)
+    rng, characters = random.Random(string), alphabet(string)
+    alone = len(compressor.compress(context))
+    added, *drawn = (
+        len(compressor.compress(context + s.encode())) - alone
+        for s in (string, *("".join(rng.choices(characters, k=len(string))) for _ in range(DRAWS)))
+    )
+    return added / max(1, min(drawn))
 
 
 def _judge(identifiers: list[str], least: float):
@@ -82,6 +105,8 @@ def _judge(identifiers: list[str], least: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = zstandard.ZstdCompressionDict(primer, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if len(primer) > 8 else None
+        if words:
+            words.precompute_compress(level=9)
         compressor = zstandard.ZstdCompressor(level=9, dict_data=words)
         for batch in batches:
             rows = [
@@ -93,12 +118,12 @@ def _judge(identifiers: list[str], least: float):
     return run
 
 
-def secret_spans(docs: DataFrame, least: float = 0.8) -> DataFrame:
+def secret_spans(docs: DataFrame, least: float = 0.9) -> DataFrame:
     """(doc_id, spans) of each row of ``docs`` (doc_id, text; more columns ignored).
 
     spans lists start, kind and end (code points, end exclusive) by start and
-    kind. Null texts have none. ``least`` is the novelty, in bytes per
-    character, from which a candidate is reported.
+    kind. Null texts have none. ``least`` is the novelty, as a share of what
+    random strings cost, from which a candidate is reported.
     """
     found = written(docs.select("doc_id", "text").mapInArrow(_find, f"doc_id long, found {_FOUND}"), "secret-scan")
     names = found.select(F.explode("found.string").alias("string")).where(F.col("string").rlike(_IDENTIFIER))

@@ -1,5 +1,8 @@
 import random
 import re
+import string
+
+import zstandard
 
 from alertlake.llm import secret_scan as S
 
@@ -33,3 +36,19 @@ def test_random_string_is_reported_and_identifier_is_not(spark):
     got = {r.doc_id: [tuple(s) for s in r.spans] for r in S.secret_spans(docs).collect()}
     assert got == {0: [(22, 3, 46)], 1: [], 2: [], 3: [], 4: []}
     assert S.secret_spans(docs.limit(0)).count() == 0
+
+
+def test_random_keys_of_all_lengths_and_alphabets_are_novel():
+    rng = random.Random(4)
+    compressor = zstandard.ZstdCompressor(level=9)
+    words = "the of and to in that it for was on with as his they be at one have this from or had by hot word but what some we can".split()
+    alphabets = [string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, "0123456789ABCDEF"]
+    for characters in alphabets:
+        for length in (20, 32, 40, 64, 200):
+            key = lambda: "".join(rng.choices(characters, k=length))  # made-up credentials
+            prose = [S.novelty(key(), " ".join(rng.choices(words, k=180)), compressor) for _ in range(50)]
+            keys = [S.novelty(key(), "".join(f"NAME_{i}={key()}\n" for i in range(800 // length)), compressor) for _ in range(50)]
+            for found in (prose, keys):
+                assert sum(n >= 0.9 for n in found) >= 48, (length, characters, sorted(found)[:5])
+    around = " ".join(rng.choices(words, k=180)) + " read_signature_file and write_signature_name "
+    assert S.novelty("write_signature_file", around, compressor) < 0.5
