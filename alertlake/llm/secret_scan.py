@@ -31,12 +31,17 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _SENSITIVE = re.compile(r"(?ai:key|secret|token|credential|passw|auth|bearer|private|signature)")
-_STRING = re.compile(r"(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_=.-]{16,}")
+#: Also right after the equals sign of an assignment, or after a line break written as backslash and n.
+_STRING = re.compile(r"(?:(?<=\\n)|(?<![A-Za-z0-9+/_.\\-])|(?<=\\)(?!n))[A-Za-z0-9+/_.-]{16,}={0,2}")
+_BREAK = r"(?:[ \t]{0,80}\r?\n[ \t]{0,80}|(?:\\r)?\\n)"
+#: From a string to the next line, if that is one string too; and the short last line of a wrapped key.
+_NEXT = re.compile(rf"""["',]*{_BREAK}["']*(?=[A-Za-z0-9+/_.-]{{16,}}={{0,2}}["',]*(?:{_BREAK}|[ \t]*\Z))""")
+_LAST = re.compile(rf"{_BREAK}[A-Za-z0-9+/]{{1,15}}={{0,2}}(?={_BREAK}-----END)")
 #: Words joined by marks or capitals, without long digit runs: a name, not a key.
 _IDENTIFIER = r"^[A-Za-z]{2,}([_./-][A-Za-z]{2,}|[A-Z][a-z]+)+[0-9]{0,4}$"
 #: Identifiers that prime the compressor, the commonest of the corpus; a dictionary of some 64 KB.
 IDENTIFIERS = 2000
-BEFORE, AROUND = 40, 400
+SHORTEST, BEFORE, AROUND = 16, 40, 400
 #: Random strings that each candidate is held against.
 DRAWS = 12
 _RANGES = [digits, ascii_lowercase, ascii_uppercase]
@@ -55,15 +60,24 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str, fixed: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, str, str]]:
-    """Long strings shortly after a sensitive word and apart from the fixed spans, with the text around them."""
+    """Long strings apart from the fixed spans, with the text around them.
+
+    They start shortly after a sensitive word, or fill the lines right after such a string.
+    """
     end = 0
     for word in _SENSITIVE.finditer(text):
-        for m in _STRING.finditer(text, max(end, word.end()), min(len(text), word.end() + BEFORE)):
-            whole = _STRING.match(text, m.start())
-            end = whole.end()
-            if not any(s < end and m.start() < e for s, _, e in fixed):
-                around = text[max(0, m.start() - AROUND) : m.start()] + text[end : end + AROUND]
-                yield m.start(), 3, end, whole[0], around
+        reach = word.end() + BEFORE + SHORTEST
+        found = _STRING.search(text, max(end, word.end()), reach)
+        while found:
+            whole = _STRING.match(text, found.start())
+            start, end = whole.span()
+            following = _NEXT.match(text, end)
+            if last := _LAST.match(text, end):
+                end = last.end()
+            if not any(s < end and start < e for s, _, e in fixed):
+                around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
+                yield start, 3, end, whole[0], around
+            found = _STRING.match(text, following.end()) if following else _STRING.search(text, end, reach)
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

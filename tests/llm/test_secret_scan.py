@@ -52,3 +52,19 @@ def test_random_keys_of_all_lengths_and_alphabets_are_novel():
                 assert sum(n >= 0.9 for n in found) >= 48, (length, characters, sorted(found)[:5])
     around = " ".join(rng.choices(words, k=180)) + " read_signature_file and write_signature_name "
     assert S.novelty("write_signature_file", around, compressor) < 0.5
+
+
+def test_candidates_start_within_reach_and_go_on_over_key_lines():
+    rng = random.Random(8)
+    key = lambda n: "".join(rng.choices(string.ascii_letters + string.digits + "+/", k=n))  # made-up credentials
+    found = lambda text: [text[s:e] for s, _, e, *_ in S.candidates(text, [])]
+    for gap in range(1, 45):
+        one = key(30)
+        assert found("credential" + " " * gap + one) == ([one] if gap <= 40 else []), gap
+    one = key(40)
+    assert found(f"PRIVATE_KEY={one}") == [one]
+    assert found(f"key {one}\nplain words follow here_and_a_long_name") == [one]
+    lines = [key(64) for _ in range(24)] + [key(10) + "=="]
+    for mark in ("\n", "\r\n", "\\n"):
+        text = mark.join(["x -----BEGIN RSA PRIVATE KEY-----", *lines, "-----END RSA PRIVATE KEY-----", "plain words"])
+        assert found(text) == [*lines[:23], mark.join(lines[23:])]
