@@ -17,6 +17,8 @@ The search runs in these steps, each a Spark job over all documents:
    other. Two such sets must share part of what sets them apart from the
    centre, so a join on those few shingles finds them without trying all
    pairs of a bucket. Members far from every centre are compared pairwise.
+   Far members that can have a similar set among the near ones take part in
+   both.
 4. Links form components; the smallest doc_id names each.
 
 Links come from exact set comparison (64-bit shingle hashes), so a reported
@@ -40,7 +42,7 @@ from alertlake.operators.graph import component_stars
 REGISTERS = 384
 #: Base and rate of the exponential scale; 1 to 10**8 shingles fit one byte per register.
 BASE, RATE = 1.1, 8.0
-#: Below this similarity to the centre a member's differences are not worth storing.
+#: Below this similarity to the centre a member is far from it.
 NEAR = 0.35
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -94,6 +96,15 @@ def registers_of(shingles: np.ndarray, flips: np.ndarray, factors: np.ndarray) -
     return np.clip(np.floor(1 - np.log(minimum) / np.log(BASE)), 0, 255).astype(np.uint8)
 
 
+def reach(min_percent: int) -> float:
+    """Least similarity to a centre that a set can have while a set near that centre is similar to it.
+
+    One less the similarity is a metric, so two similar sets differ by at most
+    ``1 - min_percent / 100`` in how similar they are to a third.
+    """
+    return max(0.0, NEAR - (1 - min_percent / 100))
+
+
 def _sketch(words_per_shingle: int, registers: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flips, factors = _hash_parameters(registers)
@@ -160,7 +171,7 @@ def estimated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _compare(words_per_shingle: int, min_percent: int):
-    """Compare full sets; for near misses keep what sets the member apart from its centre.
+    """Compare full sets; for members within ``reach`` keep what sets them apart from their centre.
 
     ``leading`` is how much of the difference, in an order that all members
     share, must hold a shingle in common with a similar set. With d the size of
@@ -168,7 +179,7 @@ def _compare(words_per_shingle: int, min_percent: int):
     most that two similar sets may differ by; a member above it shares nearly
     half with any partner below it.
     """
-    apart = 100 - min_percent
+    apart, within = 100 - min_percent, reach(min_percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, middle = None, None
@@ -183,7 +194,7 @@ def _compare(words_per_shingle: int, min_percent: int):
                 shared = len(np.intersect1d(own, middle, assume_unique=True))
                 union = len(own) + len(middle) - shared
                 differs = union - shared
-                linked, near = 100 * shared >= min_percent * union, shared >= NEAR * union
+                linked, near = 100 * shared >= min_percent * union, shared >= within * union
                 leading = difference = None
                 if near:
                     most = len(own) * apart // min_percent
@@ -208,7 +219,7 @@ def _node_pairs(members: DataFrame) -> DataFrame:
 
 
 def _apart_pairs(near: DataFrame, min_percent: int) -> DataFrame:
-    """(center, node, other) of members near one centre that may be similar though ``other`` is not linked to it.
+    """(center, node, other) of members within reach of one centre that may be similar though ``other`` is not linked to it.
 
     Differences are ordered by how many members share a shingle, rarest first,
     so that what most copies have in common brings nobody together. Two sets
@@ -274,9 +285,9 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, min_percent: in
 
     # Each member against its centre.
     likely = written(estimated(members.where("node != center").select("node", "center").distinct(), nodes), job)
-    compared = compared_texts(likely.where(F.col("similarity") >= NEAR - 0.1), texts, nodes, words_per_shingle, min_percent)
+    compared = compared_texts(likely.where(F.col("similarity") >= reach(min_percent) - 0.1), texts, nodes, words_per_shingle, min_percent)
 
-    # Members apart from a centre they are still near to: join on what sets them apart.
+    # Members apart from a centre they are still within reach of: join on what sets them apart.
     near = compared.where("near")
     pairs = _apart_pairs(near, min_percent)
     sides = [
@@ -293,7 +304,8 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, min_percent: in
     ).select("node", F.col("other").alias("center"))
 
     # Members far from their centre: pairwise, unless the sketches rule the pair out.
-    far = members.where("node != center").join(near.select("node", "center"), ["node", "center"], "left_anti")
+    close = near.where(F.col("shared") >= NEAR * (F.col("shared") + F.col("differs"))).select("node", "center")
+    far = members.where("node != center").join(close, ["node", "center"], "left_anti")
     rest = estimated(_node_pairs(far), nodes).where(F.col("similarity") >= min_percent / 100 - 0.15)
     linked_far = compared_texts(rest, texts, nodes, words_per_shingle, min_percent).where("linked")
 

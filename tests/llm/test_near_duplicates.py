@@ -48,6 +48,22 @@ def test_components_equal_all_pairs(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_pairs_on_both_sides_of_the_near_boundary_are_linked(spark):
+    """Invented texts: a large group, and similar pairs of which one text is just nearer to the group than NEAR."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(300):
+        changed = set(rng.sample(range(150), rng.randint(0, 6)))
+        rows.append((i, " ".join(f"c{i}x{j}" if j in changed else w for j, w in enumerate(base))))
+    for i in range(300, 460, 2):
+        own = rng.sample(base, 82) + [f"p{i}x{j}" for j in range(78)]
+        rows += [(i, " ".join(own[:150])), (i + 1, " ".join(own[10:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.n_shingles, r.component_id) for r in N.near_duplicates(docs, 1, 85).collect()}
+    assert got == _brute(rows, 1, 85)
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     rows = [(3, "a b c d e f"), (3, "a b c d e f"), (None, "a b c d e f"), (None, "alone here"), (4, "a b c d e f")]
     got = N.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
