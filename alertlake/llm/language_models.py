@@ -1,99 +1,111 @@
 """Score documents by cross-entropy difference between two n-gram models.
 
 A target model (documents known to be good) and a background model (all
-others) share one vocabulary: the commonest words of the corpus, and one class
-per word length for the rest. Both interpolate word pairs with single words. A
-document's score is its loss per word under the target model less that under
-the background model; the lower, the more it reads like the target.
-
-Counts cover every document. Tasks add up what they read before anything is
-shuffled, and a model has at most (vocabulary + classes) squared pairs, so its
-size is bounded whatever the corpus holds.
+others) share one vocabulary: every word of the corpus. Both interpolate word
+pairs with single words. A document's score is its loss per word under the
+target model less that under the background model; the lower, the more it
+reads like the target.
+
+Words and pairs are 64-bit hashes, and the models are tables with one row per
+pair that occurs, so they grow with the corpus and never leave the cluster.
+Tasks add up what they read before counts are shuffled. Documents meet the
+models in a join of their distinct pairs.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-VOCABULARY, CLASSES = 2000, 48
-SIZE = VOCABULARY + CLASSES
+from alertlake.llm.storage import written
+
 #: Weight of word pairs against single words.
 PAIRS = 0.7
+MODELS = ["target", "background"]
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts: Counter[bytes] = Counter()
-        for text in batch.column("text").cast(pa.binary()):
-            counts.update((text.as_py() or b"").lower().split())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"]
-        )
-
-
-def vocabulary(docs: DataFrame) -> dict[bytes, int]:
-    """Numbers of the commonest words, over all texts."""
-    words = docs.select("text").mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {bytes(r.word): i for i, r in enumerate(words.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect())}
+def word_hashes(text: bytes | None) -> np.ndarray:
+    """A text as hashes of its words; A-Z count as a-z."""
+    words = (text or b"").lower().split()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def word_numbers(text: bytes | None, words: dict[bytes, int]) -> np.ndarray:
-    """A text as word numbers; words outside the vocabulary count by their length."""
-    found = (text or b"").lower().split()
-    return np.fromiter((words.get(w, -1 - min(len(w), CLASSES)) for w in found), np.int64, len(found))
+def _pairs(words: np.ndarray) -> np.ndarray:
+    return words[:-1] * _STEP + words[1:]
 
 
-def _pairs(numbers: np.ndarray) -> np.ndarray:
-    numbers = np.where(numbers < 0, VOCABULARY - 2 - numbers, numbers)
-    return numbers[:-1] * SIZE + numbers[1:]
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = {True: [], False: []}
+        for text, target in zip(batch.column("text").cast(pa.binary()), batch.column("target").to_pylist()):
+            found[bool(target)].append(word_hashes(text.as_py()))
+        for target, texts in found.items():
+            if texts:
+                first, second = (np.concatenate(part) for part in ([t[:-1] for t in texts], [t[1:] for t in texts]))
+                pairs, places, counts = np.unique(first * _STEP + second, return_index=True, return_counts=True)
+                none = np.zeros(len(counts), np.int64)
+                columns = [pairs.view(np.int64), first[places].view(np.int64), second[places].view(np.int64)]
+                columns += [counts, none] if target else [none, counts]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pair", "first", "second", *MODELS])
+
+
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """(pair, first, second, target, background): how often each word pair occurs in either part of ``docs`` (text, target)."""
+    counted = docs.select("text", "target").mapInArrow(
+        _count_pairs, "pair long, first long, second long, target long, background long"
+    )
+    return counted.groupBy("pair", "first", "second").agg(*[F.sum(m).alias(m) for m in MODELS])
 
 
-def pair_counts(docs: DataFrame, words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of word pairs in the background and in the target (column ``target``), as two square tables."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+def losses(counts: DataFrame) -> DataFrame:
+    """(pair, target_loss, background_loss): bits of the second word of each pair after the first."""
+    sides = [
+        counts.select(F.col(word).alias("word"), *[
+            (F.col(m) if word == side else F.lit(0)).alias(f"{m}_{side}") for side in ("first", "second") for m in MODELS
+        ])
+        for word in ("first", "second")
+    ]
+    sums = [f"{m}_{side}" for side in ("first", "second") for m in MODELS]
+    words = written(sides[0].unionByName(sides[1]).groupBy("word").agg(*[F.sum(c).alias(c) for c in sums]), "language-models")
+    totals = words.agg(F.count(F.lit(1)).alias("words"), *[F.sum(f"{m}_second").alias(m) for m in MODELS]).first()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)]]
-            for text, target in zip(batch.column("text").cast(pa.binary()), batch.column("target").to_pylist()):
-                found[bool(target)].append(_pairs(word_numbers(text.as_py(), shared.value)))
-            for target, parts in enumerate(found):
-                pairs, counts = np.unique(np.concatenate(parts), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(pairs), target, np.int32)), pa.array(pairs.astype(np.int32)), pa.array(counts)],
-                    ["target", "pair", "n"],
-                )
+    def loss(model: str) -> Column:
+        single = (F.col(f"{model}_second") + 1) / F.lit(float((totals[model] or 0) + totals.words))
+        pair = F.when(F.col(f"{model}_first") > 0, F.col(model) / F.col(f"{model}_first")).otherwise(single)
+        return (-F.log2(PAIRS * pair + (1 - PAIRS) * single)).alias(f"{model}_loss")
 
-    rows = docs.select("text", "target").mapInArrow(run, "target int, pair int, n long")
-    tables = np.zeros((2, SIZE * SIZE), np.float32)
-    # One packed row per part of the pairs, so that the tables arrive as arrays.
-    packed = rows.groupBy("target", "pair").agg(F.sum("n").alias("n")).mapInArrow(_packed, "target binary, pair binary, n binary")
-    for row in packed.toLocalIterator():
-        target, pair, n = (np.frombuffer(c, t) for c, t in zip(row, (np.int32, np.int32, np.int64)))
-        tables[target, pair] = n
-    return tables[0].reshape(SIZE, SIZE), tables[1].reshape(SIZE, SIZE)
+    before = words.select(F.col("word").alias("first"), *[f"{m}_first" for m in MODELS])
+    after = words.select(F.col("word").alias("second"), *[f"{m}_second" for m in MODELS])
+    return counts.join(before, "first").join(after, "second").select("pair", *map(loss, MODELS))
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _document_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct pairs of each document; one row without a pair for documents that have none."""
     for batch in batches:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([c.to_numpy(zero_copy_only=False).tobytes()], pa.binary()) for c in batch.columns], batch.schema.names
-        )
-
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Loss (bits) of each word after each other word."""
-    single = counts.sum(0) + 1.0
-    single /= single.sum()
-    before = counts.sum(1, keepdims=True)
-    pairs = np.divide(counts, before, out=np.repeat(single[None], len(counts), 0).astype(np.float32), where=before > 0)
-    return -np.log2(PAIRS * pairs + (1 - PAIRS) * single).astype(np.float32)
+        pairs, counts, sizes, lengths = [], [], [], []
+        for text in batch.column("text").cast(pa.binary()):
+            words = word_hashes(text.as_py())
+            found, n = np.unique(_pairs(words), return_counts=True) if len(words) > 1 else (np.zeros(1, np.uint64), np.zeros(1, np.int64))
+            pairs.append(found)
+            counts.append(n)
+            sizes.append(len(found))
+            lengths.append(len(words))
+        if sizes:
+            rows = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+            n = np.concatenate(counts)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("row").take(rows), batch.column("doc_id").take(rows), pa.array(np.repeat(np.array(lengths, np.int64), sizes)),
+                    pa.array(np.concatenate(pairs).view(np.int64), mask=n == 0), pa.array(n),
+                ],
+                ["row", "doc_id", "n_words", "pair", "n"],
+            )
 
 
 def scored(docs: DataFrame) -> DataFrame:
@@ -103,25 +115,10 @@ def scored(docs: DataFrame) -> DataFrame:
     null ones included, have null losses and score. Rows with a null target
     belong to the background.
     """
-    words = vocabulary(docs)
-    background, target = pair_counts(docs, words)
-    model = docs.sparkSession.sparkContext.broadcast((words, losses(target).ravel(), losses(background).ravel()))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known, *tables = model.value
-            rows = []
-            for text in batch.column("text").cast(pa.binary()):
-                numbers = word_numbers(text.as_py(), known)
-                pairs = _pairs(numbers)
-                means = [float(t[pairs].mean(dtype=float)) if len(pairs) else None for t in tables]
-                rows.append((len(numbers), *means, means[0] - means[1] if len(pairs) else None))
-            columns = list(zip(*rows)) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(columns[0], pa.int64()), *(pa.array(c, pa.float64()) for c in columns[1:])],
-                ["doc_id", "n_words", "target_loss", "background_loss", "score"],
-            )
-
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_words long, target_loss double, background_loss double, score double"
+    model = written(losses(written(pair_counts(docs), "language-models")), "language-models")
+    pairs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        _document_pairs, "row long, doc_id long, n_words long, pair long, n long"
     )
+    means = [(F.sum(F.col("n") * F.col(f"{m}_loss")) / F.sum("n")).alias(f"{m}_loss") for m in MODELS]
+    found = pairs.join(model, "pair", "left").groupBy("row", "doc_id", "n_words").agg(*means)
+    return found.select("doc_id", "n_words", *[f"{m}_loss" for m in MODELS], (F.col("target_loss") - F.col("background_loss")).alias("score"))

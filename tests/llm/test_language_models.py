@@ -1,23 +1,58 @@
+import math
 import random
 from collections import Counter
 
-import numpy as np
-
 from alertlake.llm import language_models as M
 
 
+def _plain(rows):
+    """Losses of each document, word by word, and the sum of all probabilities after each word."""
+    texts = [(i, (t or "").lower().split(), bool(target)) for i, t, target in rows]
+    vocabulary = {w for _, t, _ in texts if len(t) > 1 for w in t}
+    models = []
+    for model in (True, False):
+        pairs = Counter(p for _, t, target in texts if target == model for p in zip(t, t[1:]))
+        first, second = Counter(), Counter()
+        for (a, b), n in pairs.items():
+            first[a] += n
+            second[b] += n
+
+        def chance(a, b, pairs=pairs, first=first, second=second):
+            single = (second[b] + 1) / (sum(second.values()) + len(vocabulary))
+            return 0.7 * (pairs[a, b] / first[a] if first[a] else single) + 0.3 * single
+
+        assert all(math.isclose(sum(chance(a, b) for b in vocabulary), 1) for a in vocabulary)
+        models.append(chance)
+    mean = lambda t, chance: sum(-math.log2(chance(*p)) for p in zip(t, t[1:])) / (len(t) - 1)
+    return {i: [mean(t, c) for c in models] if len(t) > 1 else [None, None] for i, t, _ in texts}
+
+
 def test_scores_tell_target_from_background_and_counts_are_whole(spark):
     rng = random.Random(2)
     style = lambda good: " ".join(rng.choice("one two three".split() if good else "one five six".split()) for _ in range(30))
     rows = [(i, style(i % 2), bool(i % 2) if i < 60 else None) for i in range(100)] + [(100, None, None), (101, "One", True)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, target boolean")
-    words = M.vocabulary(docs)
-    counts = Counter(w for _, t, _ in rows for w in (t or "").lower().encode().split())
-    assert list(words) == sorted(counts, key=lambda w: (-counts[w], w))
-    background, target = M.pair_counts(docs, words)
-    assert target.sum() == 30 * 29 and background.sum() == 70 * 29
-    assert np.allclose((2 ** -M.losses(target)).sum(1), 1, atol=1e-3)
-    got = {r.doc_id: r.score for r in M.scored(docs).collect()}
+    counts = M.pair_counts(docs).groupBy().sum("target", "background").first()
+    assert tuple(counts) == (30 * 29, 70 * 29)
+    found = {r.doc_id: r for r in M.scored(docs).collect()}
+    for i, (target, background) in _plain(rows).items():
+        if target is None:
+            assert found[i].target_loss is found[i].background_loss is None
+        else:
+            assert math.isclose(found[i].target_loss, target) and math.isclose(found[i].background_loss, background)
+    got = {i: r.score for i, r in found.items()}
     assert max(got[i] for i in range(61, 100, 2)) < min(got[i] for i in range(60, 100, 2))
-    assert got[100] is None and got[101] is None
+    assert got[100] is None and got[101] is None and found[101].n_words == 1
     assert M.scored(docs.limit(0)).count() == 0
+
+
+def test_rare_words_of_equal_length_tell_documents_apart(spark):
+    rng = random.Random(3)
+    common = " ".join(f"w{i}" for i in range(2500))
+    rare = {good: [f"{'good' if good else 'evil'}{i:04}" for i in range(40)] for good in (True, False)}
+    text = lambda good: " ".join(rng.choices(rare[good], k=30))
+    rows = [(i, f"{common} {common}", None) for i in range(40)]
+    rows += [(i, text(i % 2 == 0), True if i % 2 == 0 and i < 120 else None) for i in range(40, 160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, target boolean")
+    got = {r.doc_id: r.score for r in M.scored(docs).collect()}
+    assert max(got[i] for i in range(120, 160, 2)) < min(got[i] for i in range(121, 160, 2)) - 1
