@@ -15,9 +15,11 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 RECORDS = (
@@ -27,11 +29,18 @@ RECORDS = (
 )
 _HEADERS_TYPE = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
 #: Markup whose content is not visible text, and any other markup.
-_HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b[^>]*>.*?(?:</\1\s*>|\Z)")
+_HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b[^>]*>.*?(?:</\1\s*>|\Z)")
 _TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title\s*>")
+#: A head up to its end tag or, where that is left out, to the first text or element that belongs to the body.
+_HEAD = re.compile(
+    r"""(?isx)<head\b[^>]*>(?:
+    (?:<title\b[^>]*>.*?</title\s*>|(?!</head\b|<(?!(?:title|meta|link|base)\b)[a-z]).)*+</head\s*>
+    |(?:\s|<title\b[^>]*>.*?</title\s*>|<(?:meta|link|base)\b(?:"[^"]*"|'[^']*'|[^>"'])*+>)*+)"""
+)
 _BREAKS = re.compile(r"(?i)<(?:/?(?:p|div|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|blockquote|pre)\b[^>]*|br\b[^>]*)>")
 _TAG = re.compile(r"</?[A-Za-z!?][^>]*>")
 _CHARSET = re.compile(r"(?i)charset\s*=\s*[\"']?([\w.:-]+)")
+_CHUNK = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 def digest(data: bytes) -> str:
@@ -49,6 +58,70 @@ def split_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, headers, payload
 
 
+def unchunked(payload: bytes) -> bytes:
+    """A payload without its chunk sizes; one that has none is returned as it is."""
+    parts, at = [], 0
+    while size := _CHUNK.match(payload, at):
+        length = int(size[1], 16)
+        parts.append(payload[size.end() : size.end() + length])
+        at = size.end() + length + 2
+        if not length:
+            break
+    return b"".join(parts) if parts else payload
+
+
+def _inflated(data: bytes, window: int) -> bytes:
+    """All members of a deflated payload, as far as they go."""
+    parts = []
+    while data:
+        member = zlib.decompressobj(window)
+        try:
+            parts.append(member.decompress(data))
+        except zlib.error:
+            if not parts:
+                raise
+            break
+        data = member.unused_data
+    return b"".join(parts)
+
+
+def unpacked(payload: bytes, headers: list[tuple[str, str]]) -> bytes | None:
+    """A payload without its transfer and content encodings; None if one of them cannot be undone.
+
+    Some crawlers store payloads decoded but keep the headers, so a payload
+    that lacks the marks of an encoding counts as decoded.
+    """
+
+    def codings(header: str) -> list[str]:
+        return [c.strip().lower() for n, v in headers if n.lower() == header for c in v.split(",")]
+
+    for coding in reversed(codings("content-encoding") + codings("transfer-encoding")):
+        if coding == "chunked":
+            payload = unchunked(payload)
+        elif coding in ("gzip", "x-gzip"):
+            if payload.startswith(b"\x1f\x8b"):
+                try:
+                    payload = _inflated(payload, 31)
+                except zlib.error:
+                    return None
+        elif coding == "deflate":
+            for window in (15, -15):
+                try:
+                    payload = _inflated(payload, window)
+                    break
+                except zlib.error:
+                    continue
+        elif coding == "zstd":
+            if payload.startswith(b"\x28\xb5\x2f\xfd"):
+                try:
+                    payload = zstandard.ZstdDecompressor().decompressobj().decompress(payload)
+                except zstandard.ZstdError:
+                    return None
+        elif coding not in ("", "identity"):
+            return None
+    return payload
+
+
 def decoded(payload: bytes, content_type: str) -> str:
     """Payload as text, by the charset of its type; UTF-8 where that is missing or unknown."""
     named = _CHARSET.search(content_type)
@@ -61,21 +134,22 @@ def decoded(payload: bytes, content_type: str) -> str:
 def visible_text(page: str) -> str:
     """Title and visible text of a page, one line per block element, white space joined."""
     title = _TITLE.search(page)
-    body = _TAG.sub("", _BREAKS.sub("\n", _HIDDEN.sub(" ", page)))
+    body = _TAG.sub("", _BREAKS.sub("\n", _HEAD.sub(" ", _HIDDEN.sub(" ", page))))
     lines = (" ".join(line.split()) for line in html.unescape(f"{title[1] if title else ''}\n{body}").split("\n"))
     return "\n".join(filter(None, lines))
 
 
 def derive(record_id: str | None, target_uri: str | None, date: str | None, block: bytes) -> Iterator[tuple]:
-    """The metadata record of a response, then its conversion record if the payload is text."""
+    """The metadata record of a response, then its conversion record if the payload is text whose encodings can be undone."""
     status, headers, payload = split_response(block)
     content_type = next((v for n, v in headers if n.lower() == "content-type"), "")
     payload_digest = digest(payload)
     fields = [("http-status", status), ("source-block-digest", digest(block)), ("source-payload-digest", payload_digest)]
     fields += [(f"http-header-{n.lower()}", v) for n, v in headers]
     made = [("metadata", "application/warc-fields", "".join(f"{n}: {v}\r\n" for n, v in fields).encode())]
-    if not content_type or re.match(r"(?i)text/|application/xhtml", content_type):
-        text = decoded(payload, content_type)
+    is_text = not content_type or re.match(r"(?i)text/|application/xhtml", content_type)
+    if is_text and (plain := unpacked(payload, headers)) is not None:
+        text = decoded(plain, content_type)
         made.append(("conversion", "text/plain; charset=utf-8", (text if "text/plain" in content_type else visible_text(text)).encode()))
     for kind, new_type, data in made:
         name = uuid.uuid5(uuid.NAMESPACE_URL, f"{record_id}#{kind}")
