@@ -1,14 +1,14 @@
 """Quality rules: length, repetition, and how far a text's histograms lie from its language.
 
 Each text gets two histograms: character classes, and the commonest words of
-each known language against all other words. Reference histograms are the sums
-over all documents of a language. A text whose Jensen-Shannon distance to even
+each language against all other words. Both the common words and the reference
+histograms come from all documents that carry the language. A text whose Jensen-Shannon distance to even
 the nearest reference is large (markup debris, tables, word lists) is rejected.
 Texts under a minimum length are never judged by a histogram, since a few words
 say little about a distribution.
 
-Everything is a Spark expression over one row, apart from the sums per
-language, so a pass costs one scan and no shuffle of texts.
+Everything is a Spark expression over one row, apart from the word counts and
+sums per language, so it costs two scans and no shuffle of texts.
 """
 
 from __future__ import annotations
@@ -16,19 +16,13 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake.llm.storage import written
 
-#: The commonest words of each language with a reference histogram.
-COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "a", "in", "is", "that", "it", "for", "was", "on"],
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "sich", "mit", "des", "auf"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "pour"],
-    "es": ["de", "la", "que", "el", "en", "y", "los", "las", "se", "del", "un", "por"],
-}
-_ALL_WORDS = sorted({w for words in COMMON_WORDS.values() for w in words})
+#: How many of its commonest words a language's histogram has.
+COMMON_WORDS = 12
 #: Character classes by what a class leaves out; white space and other characters (mostly letters) follow from the totals.
 CLASSES = {
     "upper": "[^A-Z]+",
@@ -43,16 +37,36 @@ def _numbered(expr: Column, name: str) -> Column:
     return expr.cast("long").alias(name)
 
 
-def with_counts(df: DataFrame) -> DataFrame:
+def _words() -> Column:
+    return F.array_remove(F.split(F.translate(F.coalesce("text", F.lit("")), _BLANKS, " " * len(_BLANKS)), " "), "")
+
+
+def common_words(docs: DataFrame) -> dict[str, dict[str, int]]:
+    """Per language of ``docs`` (text, lang): its commonest words and how often each occurs."""
+    counts = docs.where("lang is not null").select("lang", F.explode(_words()).alias("word")).groupBy("lang", "word").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    found = {}
+    for row in counts.withColumn("place", place).where(F.col("place") <= COMMON_WORDS).orderBy("lang", "place").collect():
+        found.setdefault(row.lang, {})[row.word] = row.n
+    return found
+
+
+def _all_words(common: dict[str, dict[str, int]]) -> list[str]:
+    return sorted({w for words in common.values() for w in words})
+
+
+def with_counts(df: DataFrame, common: dict[str, dict[str, int]]) -> DataFrame:
     """Add the counts that the rules use to a table with a ``text`` column (null: no words).
 
     Steps are separate projections over arrays of the row, so each array is
     built once; positions inside a text come from sorting, which keeps very
     long texts linear but for the sort.
     """
-    text = F.coalesce("text", F.lit(""))
+    text, known = F.coalesce("text", F.lit("")), _all_words(common)
     df = df.withColumns({
-        "words": F.array_remove(F.split(F.translate(text, _BLANKS, " " * len(_BLANKS)), " "), ""),
+        "words": _words(),
         "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
         "n_chars_all": F.length(text),
         **{f"c_{name}": F.length(F.regexp_replace(text, others, "")) for name, others in CLASSES.items()},
@@ -62,7 +76,7 @@ def with_counts(df: DataFrame) -> DataFrame:
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         # Each common word of the text between two spaces of its own, so that counting is a plain text search.
-        "common": F.concat(F.lit(" "), F.array_join(F.filter("words", lambda w: w.isin(_ALL_WORDS)), "  "), F.lit(" ")),
+        "common": F.concat(F.lit(" "), F.array_join(F.filter("words", lambda w: w.isin(known)), "  "), F.lit(" ")),
         "h1": F.transform("words", lambda w: F.xxhash64(w)),
     })
     # Hashes of five-word windows, from pairs and fours.
@@ -86,9 +100,10 @@ def with_counts(df: DataFrame) -> DataFrame:
         lambda a, b: F.least(b - a, F.lit(5)),
     )
     df = df.withColumn("n_repeat_words", F.coalesce(5 + F.aggregate(steps, F.lit(0), lambda total, n: total + n), F.lit(0)))
-    df = df.withColumns({
-        f"w_{w}": F.expr(f"(length(common) - length(replace(common, ' {w} ', ''))) div {len(w) + 2}") for w in _ALL_WORDS
-    })
+    # How often each common word occurs, in the order of ``_all_words``.
+    df = df.withColumn("n_common", F.array(*[
+        ((F.length("common") - F.length(F.replace("common", F.lit(f" {w} "), F.lit("")))) / (len(w) + 2)).cast("int") for w in known
+    ]).cast("array<int>"))
     return df.drop("words", "lines", "common", "h1", "h2", "h4", "h5", "placed", "starts")
 
 
@@ -103,31 +118,20 @@ def _classes() -> list[Column]:
     return [*named, F.col("n_chars_all") - F.col("word_chars"), F.col("word_chars") - reduce(add, named)]
 
 
-def _word_bins(lang: str) -> list[Column]:
-    bins = [F.col(f"w_{w}") for w in COMMON_WORDS[lang]]
-    return [*bins, F.col("n_words") - reduce(add, bins)]
-
-
 def _shares(bins: list[Column], total: str) -> Column:
     """A row's histogram as shares; all 0 for an empty text."""
     return F.array(*[F.greatest(b, F.lit(0)) / F.greatest(total, F.lit(1)).cast("double") for b in bins])
 
 
-def references(counted: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """Per known language with documents: shares of character classes and of common words, over all its documents.
-
-    The result has one row per language in ``COMMON_WORDS`` at most.
-    """
+def references(counted: DataFrame, common: dict[str, dict[str, int]]) -> dict[str, tuple[list[float], list[float]]]:
+    """Per language with words: shares of character classes and of its common words, over all its documents."""
     sums = [F.sum(c).alias(f"s{i}") for i, c in enumerate(_classes())]
-    words = [F.sum(F.col(f"w_{w}")).alias(f"w_{w}") for w in _ALL_WORDS]
-    rows = counted.where(F.col("lang").isin(list(COMMON_WORDS))).groupBy("lang").agg(*sums, *words, F.sum("n_words").alias("n"))
     found = {}
-    for row in rows.collect():
-        classes = [max(0, row[f"s{i}"]) for i in range(len(sums))]
-        bins = [row[f"w_{w}"] for w in COMMON_WORDS[row.lang]]
-        bins.append(row.n - sum(bins))
+    for row in counted.where("lang is not null").groupBy("lang").agg(*sums, F.sum("n_words").alias("n")).collect():
         if row.n:
-            found[row.lang] = ([c / sum(classes) for c in classes], [b / row.n for b in bins])
+            classes = [max(0, row[f"s{i}"]) for i in range(len(sums))]
+            bins = list(common[row.lang].values())
+            found[row.lang] = ([c / sum(classes) for c in classes], [b / row.n for b in [*bins, row.n - sum(bins)]])
     return found
 
 
@@ -148,23 +152,34 @@ def _nearest(distances: list[Column]) -> Column:
 
 def with_verdict(
     counted: DataFrame,
+    common: dict[str, dict[str, int]],
     known: dict[str, tuple[list[float], list[float]]],
     max_class_distance: float = 0.3,
     min_words_for_classes: int = 50,
     max_word_distance: float = 0.24,
     min_words_for_words: int = 100,
 ) -> DataFrame:
-    """Add base_failed, class_distance, word_distance (to the nearest language) and kept."""
+    """Add base_failed, class_distance, word_distance (to the nearest language) and kept.
+
+    The word distance counts only for texts whose own language has a reference.
+    """
+    places = {w: i for i, w in enumerate(_all_words(common))}
+
+    def word_bins(lang: str) -> list[Column]:
+        bins = [F.col("n_common")[places[w]] for w in common[lang]]
+        return [*bins, F.col("n_words") - reduce(add, bins)]
+
     df = counted.withColumns({
-        "class_bins": _shares(_classes(), "n_chars_all"), **{f"word_bins_{lang}": _shares(_word_bins(lang), "n_words") for lang in known}
+        "class_bins": _shares(_classes(), "n_chars_all"),
+        **{f"word_bins_{i}": _shares(word_bins(lang), "n_words") for i, lang in enumerate(known)},
     })
     df = df.withColumns({
         "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
         "class_distance": _nearest([distance("class_bins", classes) for classes, _ in known.values()]),
-        "word_distance": _nearest([distance(f"word_bins_{lang}", words) for lang, (_, words) in known.items()]),
+        "word_distance": _nearest([distance(f"word_bins_{i}", words) for i, (_, words) in enumerate(known.values())]),
     })
     odd = ((F.col("n_words") >= min_words_for_classes) & (F.col("class_distance") > max_class_distance)) | (
-        (F.col("n_words") >= min_words_for_words) & (F.col("word_distance") > max_word_distance)
+        F.coalesce(F.col("lang").isin(list(known)), F.lit(False)) & (F.col("n_words") >= min_words_for_words) & (F.col("word_distance") > max_word_distance)
     )
     return df.withColumn("kept", ~F.col("base_failed") & ~odd)
 
@@ -173,10 +188,11 @@ def quality_report(docs: DataFrame) -> DataFrame:
     """Counts, distances and verdict of each row of ``docs`` (doc_id, text, lang; more columns ignored).
 
     Texts without words, null included, fail the base rules. Where no document
-    has a known language, only the base rules apply. Repeated rows stay.
+    has a language, only the base rules apply. Repeated rows stay.
     """
-    counted = written(with_counts(docs.select("doc_id", "text", "lang")).drop("text"), "quality-rules")
-    judged = with_verdict(counted, references(counted))
+    common = common_words(docs)
+    counted = written(with_counts(docs.select("doc_id", "text", "lang"), common).drop("text"), "quality-rules")
+    judged = with_verdict(counted, common, references(counted, common))
     return judged.select(
         "doc_id", _numbered(F.col("n_words"), "n_words"), _numbered(F.col("word_chars"), "word_chars"),
         _numbered(F.col("c_symbols"), "n_symbols"), _numbered(F.col("n_dup_lines"), "n_dup_lines"),
@@ -192,5 +208,6 @@ def good_documents(docs: DataFrame) -> DataFrame:
     each use of a count.
     """
     rows = docs.select(F.struct("*").alias("row"), "text", "lang")
-    counted = written(with_counts(rows).drop("text"), "quality-rules")
-    return with_verdict(counted, references(counted)).where("kept").select("row.*")
+    common = common_words(docs)
+    counted = written(with_counts(rows, common).drop("text"), "quality-rules")
+    return with_verdict(counted, common, references(counted, common)).where("kept").select("row.*")

@@ -49,3 +49,15 @@ def test_no_known_language_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g h i j k", "xx")], "doc_id long, text string, lang string")
     assert Q.quality_report(docs).first().kept
     assert Q.quality_report(docs.limit(0)).count() == 0
+
+
+def test_clean_texts_of_any_language_stay_and_their_debris_goes(spark):
+    rng = random.Random(7)
+    own = {"en": "the of and to in is that it".split(), "it": "di che e il la per un non".split(), "pl": "i w nie na z do to się".split()}
+    text = lambda lang, common=0.4: " ".join(
+        rng.choice(own[lang]) if rng.random() < common else "".join(rng.choices("abcdefghilmnoprstu", k=7)) for _ in range(140)
+    )
+    rows = [(i, text(lang), lang) for i, lang in enumerate(["en"] * 60 + ["it"] * 20 + ["pl"] * 20)]
+    rows += [(100, text("it", 0), "it"), (101, text("pl", 0), "pl"), (102, text("it", 0), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in Q.quality_report(docs).where("not kept").collect()} == {100, 101}
