@@ -73,13 +73,14 @@ def _problems() -> Column:
     )
     rest = F.array_compact(F.array(
         F.when(F.col("name").isNotNull() & F.col("depth").isNull(), F.lit("cycle")),
-        F.when(F.col("answered").isNull(), F.lit("no result")),
+        F.when(F.col("answered").isNull() & F.col("fault").isNull(), F.lit("no result")),
+        F.col("fault"),
     ))
     return F.sort_array(F.concat(found, rest))
 
 
 def linked_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row per call id of a conversation: conv_id, call_id, turn, depth, valid, problems, json.
+    """One row per call of a conversation, and per result without a call: conv_id, call_id, turn, depth, valid, problems, json.
 
     ``calls``: conv_id, call_id, turn, name, arguments (JSON text), after (call
     id whose result it uses, or null). ``results``: conv_id, call_id, content.
@@ -87,18 +88,35 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Da
     tool. Order a conversation by depth, then turn and call_id.
 
     json has sorted keys and no white space; numbers keep their shortest form.
-    Of several calls or results under one id, the first by turn and content
-    counts. Rows without conversation or call id are left out.
+    Equal calls under one id are one call. Of different ones, the first by turn
+    and content has the id's result; the others have the problem "repeated id".
+    Calls without an id have the problem "no id". Neither kind can be told its
+    result. Of several results under one id, the first by content counts. Calls
+    without conversation, and results without conversation or id, are left out.
     """
-    calls = calls.where("conv_id is not null and call_id is not null").groupBy(*_KEY).agg(
-        F.min(F.struct("turn", "name", "arguments", "after")).alias("call")
-    ).select(*_KEY, "call.*")
-    calls = written(calls, "tool-calls")
+    call = F.struct("turn", "name", "arguments", "after")
+    given = calls.where("conv_id is not null").select(*_KEY, "turn", "name", "arguments", "after")
+    firsts = written(
+        given.where("call_id is not null").groupBy(*_KEY).agg(
+            F.min(call).alias("call"), (F.min(F.xxhash64(call)) != F.max(F.xxhash64(call))).alias("repeated")
+        ), "tool-calls",
+    )
+    calls = firsts.select(*_KEY, "call.*")
+    depths = written(_depths(calls), "tool-calls")
+    reused = written(firsts.where("repeated").select(*_KEY, F.col("call").alias("first")), "tool-calls")
+    others = given.join(reused, _KEY).where(~call.eqNullSafe(F.col("first"))).drop("first").distinct().withColumn(
+        "fault", F.lit("repeated id")
+    ).unionByName(given.where("call_id is null").withColumn("fault", F.lit("no id")))
+    above = depths.select("conv_id", F.col("call_id").alias("after"), F.lit(True).alias("known"), F.col("depth").alias("above"))
+    others = others.join(above, ["conv_id", "after"], "left").withColumn(
+        "depth", F.when(F.col("known"), F.col("above") + 1).otherwise(F.lit(0))
+    ).drop("known", "above")
     results = results.where("conv_id is not null and call_id is not null").groupBy(*_KEY).agg(
         F.min("content").alias("content"), F.lit(True).alias("answered")
     )
     tools = schemas.groupBy("name").agg(F.min("parameters").alias("parameters"))
-    rows = calls.join(_depths(calls), _KEY).join(results, _KEY, "full").join(tools, "name", "left")
+    rows = calls.join(depths, _KEY).join(results, _KEY, "full").unionByName(others, allowMissingColumns=True)
+    rows = rows.join(tools, "name", "left")
     parsed = F.try_parse_json("arguments")
     rows = rows.withColumn("parsed", F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed))
     rows = rows.withColumn("given", F.from_json(F.to_json("parsed"), "map<string, variant>"))

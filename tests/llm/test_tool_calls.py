@@ -24,3 +24,18 @@ def test_order_checks_and_canonical_json(spark):
     assert rows[2, "s"].problems == ["arguments are no JSON object", "no result"] and rows[2, "s"].depth == 0
     assert rows[2, "t"].problems == ["no result", "unknown tool"]
     assert rows[2, "lost"].problems == ["no call"] and json.loads(rows[2, "lost"].json)["result"] == "?"
+
+
+def test_calls_with_repeated_or_missing_ids_stay(spark):
+    # Made-up calls: one id in every turn, and calls without an id.
+    calls = [(1, "call_0", turn, "add", f'{{"a":{turn}}}', "call_0" if turn == 2 else None) for turn in (0, 1, 2, 2)]
+    calls += [(1, None, 3, "add", '{"a":3}', "call_0"), (1, None, 3, "add", '{"a":3}', "call_0"), (1, None, None, "add", "{}", None)]
+    got = linked_calls(
+        spark.createDataFrame(calls, "conv_id long, call_id string, turn long, name string, arguments string, after string"),
+        spark.createDataFrame([(1, "call_0", "r")], "conv_id long, call_id string, content string"),
+        spark.createDataFrame([("add", [("a", "number", True)])], "name string, parameters array<struct<name:string, type:string, required:boolean>>"),
+    ).collect()
+    assert sorted((str(r.call_id), str(r.turn), r.depth, r.problems) for r in got) == [
+        ("None", "3", 1, ["no id"]), ("None", "3", 1, ["no id"]), ("None", "None", 0, ["missing a", "no id"]),
+        ("call_0", "0", 0, []), ("call_0", "1", 0, ["repeated id"]), ("call_0", "2", 1, ["repeated id"]),
+    ]
