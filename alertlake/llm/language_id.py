@@ -8,12 +8,12 @@ labelled documents and are small enough to send to every task.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ FAMILIES = {
     "slavic": ["ru", "pl", "cs", "uk", "bg", "sr", "hr", "sk"],
 }
 BINS = 4096
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def family(lang: str) -> str:
@@ -32,11 +32,11 @@ def family(lang: str) -> str:
 
 
 def features(text: str) -> np.ndarray:
-    """Square roots of the shares of hashed three-byte sequences."""
+    """Square roots of the shares of hashed three-byte sequences; all 0 for an empty text."""
     data = np.frombuffer(f" {text.lower()} ".encode(), np.uint8).astype(np.uint32)
     mixed = (data[:-2] * np.uint32(65536) + data[1:-1] * np.uint32(256) + data[2:]) * np.uint32(2654435761)
     counts = np.bincount(mixed >> np.uint32(20), minlength=BINS)
-    return np.sqrt(counts / counts.sum()).astype(np.float32)
+    return np.sqrt(counts / max(1, counts.sum())).astype(np.float32)
 
 
 def machine(rows: np.ndarray, positive: np.ndarray, rounds: int = 300) -> np.ndarray:
@@ -87,21 +87,22 @@ class Model:
 def trained(labelled: DataFrame, per_language: int = 1000) -> Model | None:
     """Learn from about ``per_language`` documents of each language of ``labelled`` (doc_id, text, lang).
 
-    Documents are chosen by a hash of doc_id, so the sample is bounded and the
-    same each time. Without any labelled text there is no model.
+    Documents are chosen by a hash of doc_id and text, so the sample is bounded
+    and the same each time; repeated rows teach once. Texts without a letter
+    teach nothing. Without any labelled text there is no model.
     """
-    labelled = labelled.where("lang is not null and text is not null")
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     share = F.lit(0.0)
     for row in labelled.groupBy("lang").count().collect():
         share = F.when(F.col("lang") == row.lang, F.lit(per_language / row["count"])).otherwise(share)
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = labelled.where(F.pmod(F.xxhash64("doc_id", "text", F.lit(11)), F.lit(1_000_000)) < share * 1_000_000)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [features(t.as_py()).astype(np.float16).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], ["lang", "features"])
 
-    rows = chosen.select("lang", "text").mapInArrow(run, "lang string, features binary").collect()
+    rows = chosen.select("lang", "text").mapInArrow(run, "lang string, features binary").distinct().collect()
     if not rows:
         return None
     rows.sort(key=lambda r: (r.lang, bytes(r.features)))

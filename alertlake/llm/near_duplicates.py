@@ -326,7 +326,7 @@ def compared_texts(
     bodies = written(
         texts.alias("t").join(
             rows.alias("r"), F.expr("t.text_key = r.text_key and t.doc_id <=> r.doc_id")
-        ).select("r.node", F.col("t.text").cast("binary").alias("text")), job,
+        ).groupBy("r.node").agg(F.first("t.text").cast("binary").alias("text")), job,  # repeated rows give one text
     )
     both = pairs.join(bodies, "node").join(bodies.select(F.col("node").alias("center"), F.col("text").alias("center_text")), "center")
     return written(both.mapInArrow(_compare(words_per_shingle, min_percent), _COMPARED), job)

@@ -80,7 +80,8 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     spans = [(s, 0, e) for s, e in _emails(text)] if "@" in text else []
     if _DIGIT.search(text):
         for m in _IP.finditer(text):
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+            parts = [p.lstrip("0") or "0" for p in m[0].split(".")]  # any number of zeros may lead
+            if all(len(p) <= 3 and int(p) <= 255 for p in parts):
                 spans.append((m.start(), 1, m.end()))
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 12 and 12 <= len(d := _digits(m[0])) <= 19 and _passes_luhn(d):

@@ -174,7 +174,7 @@ def with_verdict(
         **{f"word_bins_{i}": _shares(word_bins(lang), "n_words") for i, lang in enumerate(known)},
     })
     df = df.withColumns({
-        "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
+        "base_failed": (F.col("n_words") < 10) | (F.lit(100).cast("long") * F.col("n_repeat_words") > F.lit(20).cast("long") * F.col("n_words")),
         "class_distance": _nearest([distance("class_bins", classes) for classes, _ in known.values()]),
         "word_distance": _nearest([distance(f"word_bins_{i}", words) for i, (_, words) in enumerate(known.values())]),
     })

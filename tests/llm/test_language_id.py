@@ -23,3 +23,15 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert all(0 <= s <= 1 for _, s in got.values())
     assert L.trained(docs.limit(0)) is None
     assert L.predicted(docs.limit(2), None).first().lang_pred == "und"
+
+
+def test_texts_without_letters_teach_nothing(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choice(WORDS[x]) for _ in range(20)), x) for i, x in enumerate([*WORDS] * 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    odd = spark.createDataFrame([(901, "", "en"), (902, "½ ² ① Ⅷ", "fr"), (903, "12", "xx")] * 2, docs.schema)
+    got = L.predicted(docs.union(odd), L.trained(docs.union(odd))).collect()
+    assert [(r.lang_pred, r.score) for r in got if r.doc_id > 900] == [("und", 0.0)] * 6
+    langs = {i: x for i, _, x in rows}
+    assert sum(r.lang_pred == langs.get(r.doc_id) for r in got) >= 0.97 * len(rows)
+    assert all(0 <= r.score <= 1 for r in got)

@@ -48,6 +48,14 @@ def test_components_equal_all_pairs(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_repeated_rows_lose_no_link(spark):
+    rows = _made_up_corpus()
+    docs = spark.createDataFrame(rows * 3, "doc_id long, text string")
+    got = N.near_duplicates(docs, 3, 85).collect()
+    assert len(got) == 3 * len(rows)
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == _brute(rows, 3, 85)
+
+
 def test_pairs_on_both_sides_of_the_near_boundary_are_linked(spark):
     """Invented texts: a large group, and similar pairs of which one text is just nearer to the group than NEAR."""
     rng = random.Random(9)

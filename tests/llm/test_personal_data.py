@@ -46,6 +46,11 @@ def test_long_runs_are_linear():
     assert len(P._spans("7 " * 300_000)) == 0
 
 
+def test_zeros_may_lead_the_parts_of_an_address():
+    text = "0" * 5000 + "1.1.1.1 and 1.1.1." + "0" * 5000 + "256"
+    assert P.fixed_spans(text) == [(0, 1, 5007)]
+
+
 def test_voting_finds_reliable_labelers():
     rng = np.random.default_rng(1)
     truth = rng.random(20_000) < 0.3
