@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertlake.llm import (
-    byte_pairs, decontamination, language_id, language_models, near_duplicates, personal_data, quality_rules, secret_scan,
+    byte_pairs, decontamination, language_id, language_models, lexical_search, near_duplicates, personal_data, quality_rules,
+    secret_scan, source_mixing,
 )
 
 
@@ -98,3 +99,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     good = _table(spark, folder, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("target"))
     docs = _table(spark, folder, "documents").select("doc_id", "text").join(good, "doc_id", "left")
     return language_models.scored(docs)
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many of its words a mix of one and a half times the corpus takes; sources weigh 3, 1, 2, repeating."""
+    docs = _table(spark, folder, "documents")
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
+    weight = F.element_at(F.array(*map(F.lit, (3.0, 1.0, 2.0))), (place - 1) % 3 + 1)
+    weights = docs.select("source").distinct().select("source", weight.alias("weight"))
+    return source_mixing.words_taken(source_mixing.mixed(docs, weights, share=1.5, repeats=2))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that best match the words of each benchmark item."""
+    return lexical_search.ranked(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), 20)
