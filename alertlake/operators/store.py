@@ -113,3 +113,27 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
         .otherwise(F.lit("replaced"))
     )
     return joined.select("doc_id", change.alias("change"))
+
+
+def revision_history(arrivals: DataFrame) -> DataFrame:
+    """Every version of each alert and the arrivals between which it was current.
+
+    ``arrivals`` holds store rows of all loads, repeats included. Neighbouring
+    arrivals of a doc_id with the same alert fields (a NULL equal only to a
+    NULL) are one version; a return to earlier content is a new one. The
+    current version has no ``to_load`` and ``to_seq``.
+    """
+    in_order = Window.partitionBy("doc_id").orderBy("load_id", "load_seq")
+    fields = F.struct(*S.RAW_FIELDS)
+    changed = F.coalesce(~fields.eqNullSafe(F.lag(fields).over(in_order)), F.lit(True)) | (F.row_number().over(in_order) == 1)
+    numbered = arrivals.select("doc_id", *S.RAW_FIELDS, "load_id", "load_seq", changed.cast("int").alias("_new")).withColumn(
+        "version", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    )
+    # The first arrival of a version carries its fields; the next version's first arrival ends it.
+    last = F.count(F.lit(1)).over(Window.partitionBy("doc_id", "version"))
+    firsts = numbered.withColumn("arrivals", last).where("_new = 1")
+    following = Window.partitionBy("doc_id").orderBy("version")
+    return firsts.select(
+        "doc_id", "version", *S.RAW_FIELDS, "arrivals", F.col("load_id").alias("from_load"), F.col("load_seq").alias("from_seq"),
+        F.lead("load_id").over(following).alias("to_load"), F.lead("load_seq").over(following).alias("to_seq"),
+    )
