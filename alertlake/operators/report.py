@@ -371,6 +371,42 @@ def threat_report(df: DataFrame, threshold: int = S.CRITICAL_THRESHOLD) -> DataF
     return scalar_rows.unionByName(sev_rows).unionByName(src_rows).unionByName(crit_rows)
 
 
+def reports_per_file(files: DataFrame, df: DataFrame, run_time: str, threshold: int = S.CRITICAL_THRESHOLD) -> DataFrame:
+    """The summary report of every file, as rows (file_name, section, rank, label, value), with the run time.
+
+    ``df`` holds the cleaned alerts of all files, ``files`` each file_name once; a
+    file without alerts gets a report too. One scan counts for all files, and
+    the lists are cut per file before the shuffle.
+    """
+    keys = ["severity", "src_ip", "threat_name"]
+    agg = df.groupingSets([["file_name"], *[["file_name", k] for k in keys]], "file_name", *keys).agg(
+        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n"), critical_count(threshold).alias("crit"),
+        F.min("detected_at").alias("lo"), F.max("detected_at").alias("hi"),
+    ).checkpoint()
+
+    def listed(gid: int, section: str, order: list, label, value: str, k: int | None = None) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("file_name").orderBy(*order))
+        rows = _gid_rows(agg, gid).withColumn("rank", rank)
+        rows = rows.where(F.col("rank") <= k) if k else rows
+        return rows.select("file_name", F.lit(section).alias("section"), "rank", label.alias("label"), F.col(value).cast("string").alias("value"))
+
+    # gid bits (file_name, severity, src_ip, threat_name): 7 total, 3 severity, 5 source, 6 name.
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("string")
+    figures = {
+        "generated_at": F.lit(run_time), "total_events": count("n"), "first_seen": C.second_text("lo"), "last_seen": C.second_text("hi"),
+        "critical_events": count("crit"),
+    }
+    single = files.select("file_name").join(_gid_rows(agg, 7), "file_name", "left").select(
+        "file_name", F.inline(F.array(*[F.struct(F.lit(name).alias("section"), value.alias("value")) for name, value in figures.items()]))
+    ).select("file_name", "section", F.lit(1).alias("rank"), F.lit(None).cast("string").alias("label"), "value")
+    agg = agg.where("gid <> 3 OR severity IS NOT NULL").where("gid <> 6 OR (threat_name IS NOT NULL AND crit > 0)")
+    return (
+        single.unionByName(listed(3, "severity", ["severity"], C.severity_label("severity"), "n"))
+        .unionByName(listed(5, "top_source", [F.desc("n"), "src_ip"], F.col("src_ip"), "n", 10))
+        .unionByName(listed(6, "top_critical_threat", [F.desc("crit"), "threat_name"], F.col("threat_name"), "crit", 5))
+    )
+
+
 # ---------------------------------------------------------------- single figures
 
 

@@ -67,7 +67,11 @@ def merge_csv_records(store: DataFrame, files: DataFrame) -> DataFrame:
     record_no) wins.
     """
     recs = csv_exports.split_records(files, keep=["exported_at"])
-    alerts = csv_exports.records_to_alerts(recs, keep=["file_name", "record_no", "exported_at"])
+    return merge_record_alerts(store, csv_exports.records_to_alerts(recs, keep=["file_name", "record_no", "exported_at"]))
+
+
+def merge_record_alerts(store: DataFrame, alerts: DataFrame) -> DataFrame:
+    """``merge_csv_records`` for records that are split already (file_name, record_no, exported_at and text fields)."""
     typed = search_profile(alerts, keep=["file_name", "record_no", "exported_at"])
     key_text = F.concat(F.col("file_name"), F.lit(":"), F.col("record_no").cast("string"))
     incoming = typed.select(
@@ -110,8 +114,11 @@ def ingest_csv_files(spark: SparkSession, files: DataFrame, store_path: str, out
 
 
 def ingest_csv_folder(spark: SparkSession, export_folder: str, store_path: str, out_root: str) -> tuple[str, str]:
-    """Load a folder of CSV exports into the store (see ``ingest_csv_files``)."""
-    return ingest_csv_files(spark, csv_exports.read_export_folder(spark, export_folder), store_path, out_root)
+    """Load a folder of CSV exports of any size into the store (see ``ingest_csv_files``)."""
+    records, headers = csv_exports.staged_records(csv_exports.read_export_records(spark, export_folder), run_dir(spark, "csv-records"))
+    merged = merge_record_alerts(read_store(spark, store_path), csv_exports.records_by_header(records, headers))
+    snapshot = write_snapshot(merged, out_root, ["event_date"], along={"missing-headers": csv_exports.headers_missing(headers)})
+    return snapshot, beside(snapshot, "missing-headers")
 
 
 def ingest_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -106,21 +106,58 @@ def files_missing_headers(files: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("content"), BOM, "")
     first = F.regexp_extract(text, _RECORD, 1)
     header = F.transform(_split_fields(first), lambda x: _unquote_expr(x))
-    missing = F.filter(
-        F.array(*[F.lit(h) for h in S.HEADER_TO_NAME]), lambda h: ~F.array_contains(header, h)
+    return headers_missing(files.select("file_name", header.alias("header")))
+
+
+def headers_missing(headers: DataFrame) -> DataFrame:
+    """(file_name, missing_headers) of the files whose ``header`` lacks an alert column."""
+    missing = F.filter(F.array(*[F.lit(h) for h in S.HEADER_TO_NAME]), lambda h: ~F.coalesce(F.array_contains("header", h), F.lit(False)))
+    return headers.select("file_name", missing.alias("missing_headers")).where(F.size("missing_headers") > 0)
+
+
+#: Columns that a file may have when it is read record by record.
+MOST_COLUMNS = 64
+RECORDS = "file_name string, exported_at timestamp_ntz, place long, fields array<string>"
+
+
+def read_export_records(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """The records of a folder tree of CSV exports, headers included: file_name, exported_at, place and fields.
+
+    Spark's CSV reader goes through a file record by record, so files may have
+    any size. place grows with the position inside a file; write the table
+    before using it, so that places stay as they are.
+    """
+    columns = [f"c{i}" for i in range(MOST_COLUMNS)]
+    reader = spark.read.schema(", ".join(f"{c} string" for c in columns)).option("multiLine", True).option("escape", '"')
+    files = reader.option("recursiveFileLookup", True).option("pathGlobFilter", pattern).csv(folder)
+    return files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
+        F.monotonically_increasing_id().alias("place"),
+        F.array(*columns).alias("fields"),
     )
-    return files.select("file_name", missing.alias("missing_headers")).where(F.size("missing_headers") > 0)
-
-
-def read_export_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """A folder tree of CSV exports as (file_name, exported_at, content), one row per file."""
-    return (
-        spark.read.option("recursiveFileLookup", True)
-        .option("pathGlobFilter", pattern)
-        .text(folder, wholetext=True)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
-            F.col("value").alias("content"),
-        )
+
+
+def staged_records(records: DataFrame, stage: str) -> tuple[DataFrame, DataFrame]:
+    """The records of ``read_export_records`` and their ``record_headers``, written under ``stage``."""
+    spark = records.sparkSession
+    records.write.parquet(f"{stage}/records")
+    records = spark.read.parquet(f"{stage}/records")
+    record_headers(records).write.parquet(f"{stage}/headers")
+    return records, spark.read.parquet(f"{stage}/headers")
+
+
+def record_headers(records: DataFrame) -> DataFrame:
+    """(file_name, header, first) per file of ``read_export_records``: its first record, and where that stands."""
+    header = F.transform(F.min_by("fields", "place"), lambda x: F.regexp_replace(x, BOM, ""))
+    return records.groupBy("file_name").agg(header.alias("header"), F.min("place").alias("first"))
+
+
+def records_by_header(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """(file_name, exported_at, record_no, eleven text fields) of the data records; columns are found by header name."""
+    data = records.join(headers, "file_name").where("place > first")
+    value = lambda header: F.nullif(F.try_element_at("fields", F.nullif(F.array_position("header", header).cast("int"), F.lit(0))), F.lit(""))
+    return data.select(
+        "file_name", "exported_at", (F.col("place") - F.col("first")).cast("int").alias("record_no"),
+        *[value(header).alias(name) for header, name in S.HEADER_TO_NAME.items()],
     )

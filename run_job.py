@@ -3,19 +3,27 @@
     spark-submit run_job.py JOB INPUT OUTPUT [--store STORE]
 
 The ``ingest`` jobs merge INPUT into the alert store at STORE and write a new
-snapshot under OUTPUT; the ``clean`` jobs write a cleaned table to OUTPUT.
+snapshot under OUTPUT; ``ingest-all`` takes a folder with any of alert_rows,
+alert_docs, exports and workbooks. The ``clean`` jobs write a cleaned table to
+OUTPUT, and ``report-workbooks`` a summary report for every workbook of INPUT.
 """
 
 from __future__ import annotations
 
 import argparse
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from alertlake.plans import ingest, store
+from alertlake.plans import deliveries, ingest, store
 
-CLEAN = {"clean-rows": ingest.clean_rows_to_table, "clean-workbooks": ingest.clean_workbook_folder}
-INGEST = {"ingest-rows": store.ingest_rows_into_store, "ingest-csv": ingest.ingest_csv_folder}
+
+def report_workbooks(spark: SparkSession, folder: str, out_path: str) -> str:
+    return deliveries.report_workbook_folder(spark, folder, out_path, datetime.now().strftime("%Y-%m-%d %H:%M:%S"))
+
+
+CLEAN = {"clean-rows": ingest.clean_rows_to_table, "clean-workbooks": ingest.clean_workbook_folder, "report-workbooks": report_workbooks}
+INGEST = {"ingest-rows": store.ingest_rows_into_store, "ingest-csv": ingest.ingest_csv_folder, "ingest-all": deliveries.load_delivery}
 
 
 def main(arguments: list[str] | None = None) -> None:
