@@ -34,6 +34,22 @@ STATUS_SCHEMA = T.StructType(
 Sender = Callable[[int, int, list[dict]], None]
 
 
+def attempted(
+    send: Sender, partition: int, batch: int, rows: list[dict], attempts: int, backoff_seconds: float
+) -> tuple[int, str | None]:
+    """Send one batch, again after any failure; returns how often it was tried and the last error, if none succeeded."""
+    error = None
+    for tried in range(1, attempts + 1):
+        try:
+            send(partition, batch, rows)
+            return tried, None
+        except Exception as exc:  # whatever the caller's function raises is a failed attempt
+            error = f"{type(exc).__name__}: {exc}"
+            if tried < attempts:
+                time.sleep(backoff_seconds * tried)
+    return attempts, error
+
+
 def send_in_batches(
     docs: DataFrame,
     send: Sender,
@@ -57,17 +73,7 @@ def send_in_batches(
 
         def flush(rows: list[dict]) -> None:
             nonlocal batch_no
-            err = None
-            tried = 0
-            for tried in range(1, attempts + 1):
-                try:
-                    send(part, batch_no, rows)
-                    err = None
-                    break
-                except OSError as exc:
-                    err = f"{type(exc).__name__}: {exc}"
-                    if tried < attempts:
-                        time.sleep(backoff_seconds * tried)
+            tried, err = attempted(send, part, batch_no, rows, attempts, backoff_seconds)
             status.append(
                 {"partition": part, "batch": batch_no, "rows": len(rows), "attempts": tried,
                  "ok": err is None, "error": err}

@@ -1,56 +1,44 @@
 """Streaming loads into the keyed alert store.
 
-Each micro-batch merges its rows into the store exactly as the batch load
-does (latest arrival wins), reading the snapshot the previous batch
-published and writing snapshot ``batch_id + 1``. The merge result does not
-depend on how rows are split into batches, because the winner per key is
-chosen by the rows' own arrival order. After the snapshot, the batch writes
-its commit record (rows per load); both writes are keyed by the batch id,
-so a batch replayed after a crash overwrites its own partial output and a
-reader only ever sees committed snapshots.
+Each micro-batch adds its rows to the store as a layer of changes (see
+``alertlake.sinks.layers``), so it writes in proportion to itself; the latest
+arrival wins, exactly as in the batch load. The result does not depend on how
+rows are split into batches, because the winner per key is chosen by the rows'
+own arrival order. After the layer, the batch writes its commit record (rows per
+load); both writes are keyed by the batch id, so a batch replayed after a crash
+leaves its own output as it is and a reader only ever sees committed layers.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from alertlake.operators import store as ST
 from alertlake import schema as S
+from alertlake.operators import store as ST
 from alertlake.plans.ingest import doc_order, keyed_docs
-from alertlake.plans.store import normalized_rows, read_store
-from alertlake.sinks.snapshots import (
-    committed_versions,
-    latest_before,
-    latest_snapshot,
-    snapshot_path,
-    write_version,
-)
+from alertlake.plans.store import normalized_rows
+from alertlake.sinks.layers import add_layer, read_layers
 from alertlake.sources import json_docs
 from alertlake.streaming.sources import doc_stream, raw_alert_stream
 
+#: Store columns, and the document text that decides between documents of one load.
+LAYER_SCHEMA = T.StructType([*S.STORE_SCHEMA.fields, T.StructField("_body", T.StringType())])
+
 
 class StoreBatchWriter:
-    """``foreachBatch`` function that merges raw alert rows into store snapshots."""
+    """``foreachBatch`` function that adds raw alert rows to the store."""
 
     def __init__(self, initial_store: str, store_root: str, commits_root: str):
         self.initial_store = initial_store
         self.store_root = store_root
         self.commits_root = commits_root
 
-    def write_snapshot(self, batch: DataFrame, batch_id: int) -> str:
-        spark = batch.sparkSession
-        known = committed_versions(spark, self.store_root)
-        if batch_id + 1 in known:
-            return snapshot_path(self.store_root, batch_id + 1)
-        prev = latest_before(spark, self.store_root, batch_id + 1, known)
-        incoming = ST.to_store_rows(normalized_rows(batch))
-        untouched, merged = ST.merge_batch(read_store(spark, prev or self.initial_store), incoming, ST.arrival_order())
-        # Untouched rows keep the earlier snapshot's per-date layout; only the
-        # merged rows are rebalanced into date folders.
-        rows = untouched.unionByName(merged.hint("rebalance", "event_date"))
-        return write_version(rows, self.store_root, batch_id + 1, ["event_date"], rebalance=False, known=known)
+    def write_changes(self, batch: DataFrame, batch_id: int) -> str:
+        incoming = ST.to_store_rows(normalized_rows(batch)).withColumn("_body", F.lit(None).cast("string"))
+        return add_layer(incoming, self.store_root, batch_id + 1, self.initial_store, LAYER_SCHEMA, doc_order())
 
     def write_commit(self, batch: DataFrame, batch_id: int) -> None:
         record = batch.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows")).withColumn(
@@ -59,12 +47,8 @@ class StoreBatchWriter:
         record.write.mode("overwrite").parquet(f"{self.commits_root}/batch_id={batch_id}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.write_snapshot(batch, batch_id)
-            self.write_commit(batch, batch_id)
-        finally:
-            batch.unpersist()
+        self.write_changes(batch, batch_id)
+        self.write_commit(batch, batch_id)
 
 
 def start_store_stream(
@@ -77,7 +61,7 @@ def start_store_stream(
     available_now: bool = True,
     writer: StoreBatchWriter | None = None,
 ) -> StreamingQuery:
-    """Start the streaming store load; snapshots go to ``store_root/store``."""
+    """Start the streaming store load; its layers go to ``store_root/store``."""
     writer = writer or StoreBatchWriter(initial_store, f"{store_root}/store", f"{store_root}/commits")
     stream = raw_alert_stream(spark, landing, max_files_per_trigger)
     w = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
@@ -95,12 +79,11 @@ def committed_loads(spark: SparkSession, store_root: str) -> DataFrame:
 
 
 def current_store(spark: SparkSession, store_root: str, initial_store: str) -> DataFrame:
-    path = latest_snapshot(spark, f"{store_root}/store")
-    return read_store(spark, path or initial_store)
+    return read_layers(spark, f"{store_root}/store", initial_store, LAYER_SCHEMA, doc_order()).select(*S.STORE_COLUMNS)
 
 
 class DocBatchWriter:
-    """``foreachBatch`` function merging JSON documents into store snapshots and
+    """``foreachBatch`` function adding JSON documents to the store and
     writing bodies that are not JSON objects to the quarantine."""
 
     def __init__(self, initial_store: str, store_root: str, quarantine_root: str):
@@ -109,23 +92,8 @@ class DocBatchWriter:
         self.quarantine_root = quarantine_root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        try:
-            known = committed_versions(spark, self.store_root)
-            if batch_id + 1 not in known:
-                prev = latest_before(spark, self.store_root, batch_id + 1, known)
-                store = read_store(spark, prev or self.initial_store)
-                untouched, merged = ST.merge_batch(
-                    store.withColumn("_body", F.lit(None).cast("string")), keyed_docs(batch), doc_order()
-                )
-                rows = untouched.unionByName(merged.hint("rebalance", "event_date")).select(*S.STORE_COLUMNS)
-                write_version(rows, self.store_root, batch_id + 1, ["event_date"], rebalance=False, known=known)
-            json_docs.rejected_docs(batch).write.mode("overwrite").parquet(
-                f"{self.quarantine_root}/batch_id={batch_id}"
-            )
-        finally:
-            batch.unpersist()
+        add_layer(keyed_docs(batch), self.store_root, batch_id + 1, self.initial_store, LAYER_SCHEMA, doc_order())
+        json_docs.rejected_docs(batch).write.mode("overwrite").parquet(f"{self.quarantine_root}/batch_id={batch_id}")
 
 
 def start_doc_stream(
