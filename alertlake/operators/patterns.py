@@ -1,6 +1,6 @@
-"""Attack patterns over time: break-ins that follow exploits, and hosts that call home on a timer.
+"""Attack patterns over time: break-ins that follow exploits, threats that follow one another, hosts that call home on a timer.
 
-Both compare alerts with earlier ones of the same host or pair of hosts. Time is cut
+All compare alerts with others of the same host or pair of hosts. Time is cut
 into pieces first, so a busy host is spread over as many tasks as it has
 pieces, and running figures replace comparisons of single alerts.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake import schema as S
+from alertlake.functions import columns as C
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -82,3 +83,53 @@ def beacon_candidates(df: DataFrame, min_contacts: int = 10) -> DataFrame:
         F.avg(seconds).alias("mean_interval"), F.stddev_pop(seconds).alias("deviation"),
     ).where(F.col("contacts") >= max(2, min_contacts))
     return found.select(*pair, "contacts", "first_seen", "last_seen", "mean_interval", (F.col("deviation") / F.col("mean_interval")).alias("variation"))
+
+
+def _followed(seen: DataFrame, span: int) -> DataFrame:
+    """(dst_ip, threat, at, other): occurrences that ``other`` follows on the same host, more than 0 and at most ``span`` later.
+
+    ``seen`` holds distinct (dst_ip, threat, at). Each occurrence looks only for
+    the next time of every name that is active around it, so the work grows with
+    the names of a host, not with the pairs of its alerts.
+    """
+    piece = F.floor(F.col("at") / span)
+    events = seen.select("dst_ip", F.explode(F.array(piece, piece - 1)).alias("piece"), F.col("threat").alias("other"), "at")
+    looks = seen.withColumn("piece", piece).join(events.select("dst_ip", "piece", "other").distinct(), ["dst_ip", "piece"]).where("threat <> other")
+    none = lambda kind: F.lit(None).cast(kind)
+    both = looks.select("dst_ip", "piece", "other", "at", "threat", none("long").alias("event_at")).unionByName(
+        events.select("dst_ip", "piece", "other", "at", none("string").alias("threat"), F.col("at").alias("event_at"))
+    )
+    # Backwards in time, looks before events of the same moment: the smallest time so far is the next one.
+    later = Window.partitionBy("dst_ip", "piece", "other").orderBy(F.desc("at"), F.asc_nulls_first("event_at")).rowsBetween(Window.unboundedPreceding, 0)
+    nearest = both.withColumn("next_at", F.min("event_at").over(later))
+    return nearest.where((F.col("event_at").isNull()) & (F.col("next_at") <= F.col("at") + span)).select("dst_ip", "threat", "at", "other")
+
+
+def threat_sequences(df: DataFrame, minutes: int = 60) -> DataFrame:
+    """Which threats follow which on the same known host within ``minutes``, and how often the order is the other way round."""
+    known = F.col("detected_at").isNotNull() & F.col("threat_name").isNotNull() & (F.col("dst_ip") != S.UNKNOWN_IP)
+    seen = df.where(known).select("dst_ip", F.col("threat_name").alias("threat"), _micros("detected_at").alias("at")).distinct()
+    span, pair = minutes * 60_000_000, ["threat", "other"]
+    after = _followed(seen, span).groupBy(*pair).agg(F.count(F.lit(1)).alias("followed"), F.count_distinct("dst_ip").alias("targets"))
+    before = _followed(seen.withColumn("at", -F.col("at")), span).groupBy(*pair).agg(F.count(F.lit(1)).alias("preceded"))
+    total = seen.groupBy("threat").agg(F.count(F.lit(1)).alias("occurrences"))
+    return after.join(before, pair, "left").join(total, "threat").select(
+        F.col("threat").alias("first_threat"), F.col("other").alias("next_threat"), "occurrences", "followed",
+        F.coalesce("preceded", F.lit(0)).alias("preceded"), "targets",
+    )
+
+
+def earlier_involvement(df: DataFrame, store: DataFrame, threshold: int = S.CRITICAL_THRESHOLD) -> DataFrame:
+    """Stored alerts that involved an indicator before a critical alert of ``df`` first reported it.
+
+    A stored alert involves an indicator as its source, its destination or in its
+    details; found_in says which. One row per indicator and stored alert.
+    """
+    critical = df.where((F.col("severity") <= threshold) & F.col("ioc").isNotNull() & F.col("detected_at").isNotNull())
+    known = critical.groupBy("ioc").agg(F.min("detected_at").alias("known_from"))
+    address = lambda c: F.nullif(C.extract_ip(c), F.lit(S.UNKNOWN_IP))
+    sides = {"src_ip": address("src_ip"), "dst_ip": address("dst_ip"), "details": C.extract_ioc("details")}
+    rows = store.where("detected_at is not null").select("doc_id", "detected_at", *[c.alias(name) for name, c in sides.items()])
+    involved = rows.withColumn("ioc", F.explode(F.array_distinct(F.array_compact(F.array(*sides)))))
+    found_in = F.array_compact(F.array(*[F.when(F.col(name) == F.col("ioc"), F.lit(name)) for name in sides]))
+    return involved.join(known, "ioc").where("detected_at < known_from").select("ioc", "doc_id", "detected_at", "known_from", found_in.alias("found_in"))

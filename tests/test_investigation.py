@@ -10,7 +10,10 @@ from tests.conftest import data_dir
 from tests.oracle import assert_same
 from tests.test_plans import _plan
 
-JOBS = ["search_details", "exploit_followups", "beacon_candidates", "alert_revision_history"]
+JOBS = [
+    "search_details", "exploit_followups", "beacon_candidates", "alert_revision_history", "threat_sequences", "ioc_retro_hunt",
+    "search_suggestions", "details_templates",
+]
 NOON = dt.datetime(2025, 3, 1, 12)
 ALERTS = "ingest_seq long, src_ip string, dst_ip string, detected_at timestamp_ntz, threat_category string"
 
