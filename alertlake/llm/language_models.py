@@ -1,15 +1,16 @@
-"""Score documents by cross-entropy difference between two n-gram models.
+"""Score documents by cross-entropy difference between two word-pair models.
 
 A target model (documents known to be good) and a background model (all
-others) share one vocabulary: every word of the corpus. Both interpolate word
-pairs with single words. A document's score is its loss per word under the
-target model less that under the background model; the lower, the more it
-reads like the target.
-
-Words and pairs are 64-bit hashes, and the models are tables with one row per
-pair that occurs, so they grow with the corpus and never leave the cluster.
-Tasks add up what they read before counts are shuffled. Documents meet the
-models in a join of their distinct pairs.
+others) count the same pairs of neighbouring words, every one that the corpus
+has. The background is scaled to the size of the target, so neither is sharper
+than the other. A document's score is its mean loss per pair under the target
+less that under the background; the lower, the more it reads like the target.
+Its own counts are taken out of the model that holds them first, or else it
+would recall its own label.
+
+Each document sends its pairs to where all documents with the same pair meet;
+there they are counted and scored at once, so no table of counts is stored. Pairs that very
+many documents have are counted beforehand and spread over all tasks.
 """
 
 from __future__ import annotations
@@ -19,106 +20,103 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from alertlake.llm.storage import written
-
-#: Weight of word pairs against single words.
-PAIRS = 0.7
 MODELS = ["target", "background"]
+#: A pair is common if more than this share of documents have it. One in SAMPLED documents serves to find such pairs.
+COMMON, SAMPLED = 0.005, 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_hashes(text: bytes | None) -> np.ndarray:
-    """A text as hashes of its words; A-Z count as a-z."""
+def pair_hashes(text: bytes | None) -> np.ndarray:
+    """The pairs of neighbouring words of a text as 64-bit hashes; A-Z count as a-z."""
     words = (text or b"").lower().split()
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return (hashes[:-1] * _STEP + hashes[1:]).view(np.int64)
 
 
-def _pairs(words: np.ndarray) -> np.ndarray:
-    return words[:-1] * _STEP + words[1:]
+def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's distinct pairs and how often it has them; negative numbers count for the background."""
+    for batch in batches:
+        found = [np.unique(pair_hashes(t.as_py()), return_counts=True) for t in batch.column("text").cast(pa.binary())]
+        if found:
+            sign = np.where(batch.column("target").to_numpy(zero_copy_only=False), 1, -1)
+            sizes = [len(pairs) for pairs, _ in found]
+            counts = np.concatenate([n for _, n in found]) * np.repeat(sign, sizes)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([pairs for pairs, _ in found])), batch.column("doc").take(pa.array(np.repeat(np.arange(len(found)), sizes))),
+                 pa.array(counts.astype(np.int32))],
+                ["pair", "doc", "n"],
+            )
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = {True: [], False: []}
-        for text, target in zip(batch.column("text").cast(pa.binary()), batch.column("target").to_pylist()):
-            found[bool(target)].append(word_hashes(text.as_py()))
-        for target, texts in found.items():
-            if texts:
-                first, second = (np.concatenate(part) for part in ([t[:-1] for t in texts], [t[1:] for t in texts]))
-                pairs, places, counts = np.unique(first * _STEP + second, return_index=True, return_counts=True)
-                none = np.zeros(len(counts), np.int64)
-                columns = [pairs.view(np.int64), first[places].view(np.int64), second[places].view(np.int64)]
-                columns += [counts, none] if target else [none, counts]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pair", "first", "second", *MODELS])
-
-
-def pair_counts(docs: DataFrame) -> DataFrame:
-    """(pair, first, second, target, background): how often each word pair occurs in either part of ``docs`` (text, target)."""
-    counted = docs.select("text", "target").mapInArrow(
-        _count_pairs, "pair long, first long, second long, target long, background long"
-    )
-    return counted.groupBy("pair", "first", "second").agg(*[F.sum(m).alias(m) for m in MODELS])
-
-
-def losses(counts: DataFrame) -> DataFrame:
-    """(pair, target_loss, background_loss): bits of the second word of each pair after the first."""
-    sides = [
-        counts.select(F.col(word).alias("word"), *[
-            (F.col(m) if word == side else F.lit(0)).alias(f"{m}_{side}") for side in ("first", "second") for m in MODELS
-        ])
-        for word in ("first", "second")
-    ]
-    sums = [f"{m}_{side}" for side in ("first", "second") for m in MODELS]
-    words = written(sides[0].unionByName(sides[1]).groupBy("word").agg(*[F.sum(c).alias(c) for c in sums]), "language-models")
-    totals = words.agg(F.count(F.lit(1)).alias("words"), *[F.sum(f"{m}_second").alias(m) for m in MODELS]).first()
+def document_pairs(docs: DataFrame) -> DataFrame:
+    """(pair, doc, n) of the distinct pairs of each row of ``docs`` (doc, text, target)."""
+    return docs.select("doc", "text", "target").mapInArrow(_distinct, "pair long, doc long, n int")
 
-    def loss(model: str) -> Column:
-        single = (F.col(f"{model}_second") + 1) / F.lit(float((totals[model] or 0) + totals.words))
-        pair = F.when(F.col(f"{model}_first") > 0, F.col(model) / F.col(f"{model}_first")).otherwise(single)
-        return (-F.log2(PAIRS * pair + (1 - PAIRS) * single)).alias(f"{model}_loss")
 
-    before = words.select(F.col("word").alias("first"), *[f"{m}_first" for m in MODELS])
-    after = words.select(F.col("word").alias("second"), *[f"{m}_second" for m in MODELS])
-    return counts.join(before, "first").join(after, "second").select("pair", *map(loss, MODELS))
+def _count(common: np.ndarray):
+    """Totals of both models (pair null), and the counts of the pairs in the sorted array ``common``."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, totals = np.zeros((2, len(common)), np.int64), [0, 0]
+        for batch in batches:
+            for text, target in zip(batch.column("text").cast(pa.binary()), batch.column("target").to_pylist()):
+                pairs = pair_hashes(text.as_py())
+                totals[not target] += len(pairs)
+                if len(common) and len(pairs):
+                    places = np.minimum(np.searchsorted(common, pairs), len(common) - 1)
+                    np.add.at(counts[int(not target)], places[common[places] == pairs], 1)
+        columns = [pa.array([None, *common.tolist()], pa.int64()), *[pa.array([t, *c.tolist()], pa.int64()) for t, c in zip(totals, counts)]]
+        yield pa.RecordBatch.from_arrays(columns, ["pair", *MODELS])
 
-def _document_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct pairs of each document; one row without a pair for documents that have none."""
-    for batch in batches:
-        pairs, counts, sizes, lengths = [], [], [], []
-        for text in batch.column("text").cast(pa.binary()):
-            words = word_hashes(text.as_py())
-            found, n = np.unique(_pairs(words), return_counts=True) if len(words) > 1 else (np.zeros(1, np.uint64), np.zeros(1, np.int64))
-            pairs.append(found)
-            counts.append(n)
-            sizes.append(len(found))
-            lengths.append(len(words))
-        if sizes:
-            rows = pa.array(np.repeat(np.arange(len(sizes)), sizes))
-            n = np.concatenate(counts)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("row").take(rows), batch.column("doc_id").take(rows), pa.array(np.repeat(np.array(lengths, np.int64), sizes)),
-                    pa.array(np.concatenate(pairs).view(np.int64), mask=n == 0), pa.array(n),
-                ],
-                ["row", "doc_id", "n_words", "pair", "n"],
-            )
+    return run
+
+
+def common_pairs(docs: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Whole counts of the pairs that very many documents have, and the number of all pairs in either model.
+
+    A sample finds these pairs; it decides only where they are counted. Their
+    number is at most the mean length of a document divided by ``COMMON``.
+    """
+    some = docs.where(F.pmod("doc", F.lit(SAMPLED)) == 0)
+    seen = document_pairs(some).groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
+    pairs = [r.pair for r in seen.where(F.col("n") > F.greatest(F.lit(COMMON * some.count()), F.lit(2))).collect()]
+    counts = docs.select("text", "target").mapInArrow(_count(np.array(sorted(pairs), np.int64)), "pair long, target long, background long")
+    rows = counts.groupBy("pair").agg(*[F.sum(m).alias(m) for m in MODELS]).collect()
+    totals = {m: sum(r[m] for r in rows if r.pair is None) for m in MODELS}
+    known = [tuple(r) for r in rows if r.pair is not None]
+    return docs.sparkSession.createDataFrame(known, "pair long, all_target long, all_background long"), totals
 
 
 def scored(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, target_loss, background_loss, score) of each row of ``docs`` (doc_id, text, target boolean).
 
-    Losses are bits per word after the first; texts of fewer than two words,
-    null ones included, have null losses and score. Rows with a null target
-    belong to the background.
+    Losses are bits per pair of words; texts of fewer than two words, null ones
+    included, have null losses and score. Rows with a null target belong to the
+    background. Repeated rows get equal results, and learn from each other as
+    copies under different ids do.
     """
-    model = written(losses(written(pair_counts(docs), "language-models")), "language-models")
-    pairs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-        _document_pairs, "row long, doc_id long, n_words long, pair long, n long"
-    )
-    means = [(F.sum(F.col("n") * F.col(f"{m}_loss")) / F.sum("n")).alias(f"{m}_loss") for m in MODELS]
-    found = pairs.join(model, "pair", "left").groupBy("row", "doc_id", "n_words").agg(*means)
-    return found.select("doc_id", "n_words", *[f"{m}_loss" for m in MODELS], (F.col("target_loss") - F.col("background_loss")).alias("score"))
+    docs = docs.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"), F.xxhash64("doc_id", "text").alias("doc"))
+    common, totals = common_pairs(docs)
+    scale = totals["target"] / max(1, totals["background"])
+    room = float(max(1, sum(totals.values())))  # unseen pairs share as much as all pairs there are
+
+    # Documents meet at their pairs; common pairs stay spread by document, since their counts are known.
+    pairs = document_pairs(docs).join(common, "pair", "left")
+    meeting = Window.partitionBy(F.when(F.col("all_target").isNull(), F.col("pair")).otherwise(F.col("doc")), "pair")
+    own = {"target": F.greatest("n", F.lit(0)), "background": F.greatest(-F.col("n"), F.lit(0))}
+    others = pairs.select("doc", F.abs("n").alias("n"), *[
+        (F.coalesce(f"all_{m}", F.sum(own[m]).over(meeting)) - own[m]).alias(m) for m in MODELS
+    ])
+    weight = {"target": 1.0, "background": scale}
+    sums = others.groupBy("doc").agg(F.sum("n").alias("pairs"), *[F.sum(F.col("n") * F.log2(F.col(m) * weight[m] + 1)).alias(m) for m in MODELS])
+
+    def loss(model: str) -> Column:
+        held = F.when(F.col("is_target") == (model == "target"), F.col("n_words") - 1).otherwise(0)
+        return (F.log2((totals[model] - held) * weight[model] + room) - F.col(model) / F.col("pairs")).alias(f"{model}_loss")
+
+    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    found = docs.select("doc_id", "doc", F.col("target").alias("is_target"), n_words.alias("n_words")).join(sums, "doc", "left")
+    return found.select("doc_id", "n_words", *map(loss, MODELS)).withColumn("score", F.col("target_loss") - F.col("background_loss"))
