@@ -11,6 +11,10 @@ from alertlake.llm import (
     byte_pairs, decontamination, language_id, language_models, lexical_search, near_duplicates, personal_data, quality_rules,
     secret_scan, source_mixing,
 )
+from alertlake.llm.storage import written
+
+#: Labels that are sent to every task, about 50 MB.
+MOST_SENT = 2_000_000
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,9 +100,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how much more it reads like documents labelled good than like the others."""
-    good = _table(spark, folder, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("target"))
-    docs = _table(spark, folder, "documents").select("doc_id", "text").join(good, "doc_id", "left")
-    return language_models.scored(docs)
+    good = _table(spark, folder, "labels").groupBy("doc_id").agg((F.max("quality") == 1).alias("target")).where("target")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    # The models read the texts several times: few labels go to every task, many are joined once.
+    if good.count() <= MOST_SENT:
+        return language_models.scored(docs.join(F.broadcast(good), "doc_id", "left"))
+    return language_models.scored(written(docs.join(good, "doc_id", "left"), "labelled-documents"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
