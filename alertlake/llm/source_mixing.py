@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from alertlake.llm.storage import written
 
 #: Rows of one source that are ordered together.
-PART = 1 << 16
+PART = 1 << 13
 #: Pieces that the range of points is cut into to find the source of each.
 CELLS = 4096
 _BEFORE = (Window.unboundedPreceding, -1)
