@@ -8,9 +8,10 @@ less that under the background; the lower, the more it reads like the target.
 Its own counts are taken out of the model that holds them first, or else it
 would recall its own label.
 
-Each document sends its pairs to where all documents with the same pair meet;
-there they are counted and scored at once, so no table of counts is stored. Pairs that very
-many documents have are counted beforehand and spread over all tasks.
+Pairs are dealt into buckets by their hash, so all documents with the same pair
+meet in one bucket. There they are counted and scored at once, and no table of
+counts is stored. The number of buckets follows the size of the corpus. Pairs
+that very many documents have are counted beforehand and dealt by document.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MODELS = ["target", "background"]
+#: Pairs in one bucket, which is worked on in memory.
+BUCKET = 4_000_000
 #: A pair is common if more than this share of documents have it. One in SAMPLED documents serves to find such pairs.
 COMMON, SAMPLED = 0.005, 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -36,24 +39,11 @@ def pair_hashes(text: bytes | None) -> np.ndarray:
     return (hashes[:-1] * _STEP + hashes[1:]).view(np.int64)
 
 
-def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's distinct pairs and how often it has them; negative numbers count for the background."""
+def _some_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct pairs of each document."""
     for batch in batches:
-        found = [np.unique(pair_hashes(t.as_py()), return_counts=True) for t in batch.column("text").cast(pa.binary())]
-        if found:
-            sign = np.where(batch.column("target").to_numpy(zero_copy_only=False), 1, -1)
-            sizes = [len(pairs) for pairs, _ in found]
-            counts = np.concatenate([n for _, n in found]) * np.repeat(sign, sizes)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([pairs for pairs, _ in found])), batch.column("doc").take(pa.array(np.repeat(np.arange(len(found)), sizes))),
-                 pa.array(counts.astype(np.int32))],
-                ["pair", "doc", "n"],
-            )
-
-
-def document_pairs(docs: DataFrame) -> DataFrame:
-    """(pair, doc, n) of the distinct pairs of each row of ``docs`` (doc, text, target)."""
-    return docs.select("doc", "text", "target").mapInArrow(_distinct, "pair long, doc long, n int")
+        found = [np.unique(pair_hashes(t.as_py())) for t in batch.column("text").cast(pa.binary())]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["pair"])
 
 
 def _count(common: np.ndarray):
@@ -74,20 +64,84 @@ def _count(common: np.ndarray):
     return run
 
 
-def common_pairs(docs: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Whole counts of the pairs that very many documents have, and the number of all pairs in either model.
+def common_pairs(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that very many documents have, with their counts in both models as columns, and the number of all pairs in each model.
 
     A sample finds these pairs; it decides only where they are counted. Their
     number is at most the mean length of a document divided by ``COMMON``.
     """
     some = docs.where(F.pmod("doc", F.lit(SAMPLED)) == 0)
-    seen = document_pairs(some).groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
+    seen = some.select("text").mapInArrow(_some_pairs, "pair long").groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
     pairs = [r.pair for r in seen.where(F.col("n") > F.greatest(F.lit(COMMON * some.count()), F.lit(2))).collect()]
     counts = docs.select("text", "target").mapInArrow(_count(np.array(sorted(pairs), np.int64)), "pair long, target long, background long")
-    rows = counts.groupBy("pair").agg(*[F.sum(m).alias(m) for m in MODELS]).collect()
-    totals = {m: sum(r[m] for r in rows if r.pair is None) for m in MODELS}
-    known = [tuple(r) for r in rows if r.pair is not None]
-    return docs.sparkSession.createDataFrame(known, "pair long, all_target long, all_background long"), totals
+    rows = [tuple(r) for r in counts.groupBy("pair").agg(*[F.sum(m).alias(m) for m in MODELS]).collect()]
+    totals = [r[1:] for r in rows if r[0] is None] or [(0, 0)]
+    return np.array(sorted(r for r in rows if r[0] is not None), np.int64).reshape(-1, 3), np.array(totals[0])
+
+
+def _is_in(common: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each pair is common, and its place among the common ones."""
+    if not len(common):
+        return np.zeros(len(pairs), bool), np.zeros(len(pairs), np.int64)
+    places = np.minimum(np.searchsorted(common[:, 0], pairs), len(common) - 1)
+    return common[places, 0] == pairs, places
+
+
+_DEALT = "bucket int, docs array<long>, target array<boolean>, sizes array<int>, pairs array<long>"
+
+
+def _deal(shared, buckets: int):
+    """Pairs of a batch of documents by bucket: the documents that have some there, how many, and the pairs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [pair_hashes(t.as_py()) for t in batch.column("text").cast(pa.binary())]
+            pairs, owners = np.concatenate([np.zeros(0, np.int64), *found]), np.repeat(np.arange(len(found)), [len(f) for f in found])
+            if not len(pairs):
+                continue
+            docs = batch.column("doc").to_numpy()
+            bucket = np.where(_is_in(shared.value, pairs)[0], docs[owners], pairs) % buckets
+            order = np.argsort(bucket, kind="stable")
+            bucket, owners, pairs = bucket[order], owners[order], pairs[order]
+            starts = np.flatnonzero(np.diff(bucket, prepend=-1) | np.diff(owners, prepend=-1))
+            numbers, first = np.unique(bucket, return_index=True)
+            lists = lambda values, at: pa.ListArray.from_arrays(pa.array(np.append(at, len(values)).astype(np.int32)), values)
+            runs, who = np.searchsorted(starts, first), owners[starts]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(numbers.astype(np.int32)), lists(pa.array(docs[who]), runs), lists(batch.column("target").take(pa.array(who)), runs),
+                    lists(pa.array(np.diff(starts, append=len(pairs)).astype(np.int32)), runs), lists(pa.array(pairs), first),
+                ],
+                ["bucket", "docs", "target", "sizes", "pairs"],
+            )
+
+    return run
+
+
+def _score(shared, scale: float):
+    """Per document of a bucket: the logarithms of how often others have its pairs, added up for both models."""
+
+    def run(bucket: pa.Table) -> pa.Table:
+        flat = lambda name: bucket[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        keys, docs = np.unique(flat("docs"), return_inverse=True)
+        sizes, pairs = flat("sizes"), flat("pairs")
+        docs, target = np.repeat(docs, sizes), np.repeat(flat("target"), sizes)
+        order = np.lexsort((docs, pairs))
+        pairs, docs, target = pairs[order], docs[order], target[order]
+        runs = np.flatnonzero((np.diff(pairs, prepend=~pairs[:1]) != 0) | (np.diff(docs, prepend=-1) != 0))
+        n, pairs, docs, target = np.diff(runs, append=len(pairs)), pairs[runs], docs[runs], target[runs]
+        first = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]) != 0)
+        common, places = _is_in(shared.value, pairs)
+        sums = []
+        for i, (own, weight) in enumerate(((n * target, 1.0), (n * ~target, scale)), 1):
+            whole = np.repeat(np.add.reduceat(own, first), np.diff(first, append=len(pairs)))
+            if common.any():
+                whole = np.where(common, shared.value[places, i], whole)
+            sums.append(np.bincount(docs, n * np.log2((whole - own) * weight + 1), len(keys)))
+        told = (sums[0] != 0) | (sums[1] != 0)
+        return pa.table({"doc": keys[told], "target": sums[0][told], "background": sums[1][told]})
+
+    return run
 
 
 def scored(docs: DataFrame) -> DataFrame:
@@ -95,28 +149,26 @@ def scored(docs: DataFrame) -> DataFrame:
 
     Losses are bits per pair of words; texts of fewer than two words, null ones
     included, have null losses and score. Rows with a null target belong to the
-    background. Repeated rows get equal results, and learn from each other as
-    copies under different ids do.
+    background. Repeated rows get equal results, which the counts of none of them enter.
     """
+    spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"), F.xxhash64("doc_id", "text").alias("doc"))
     common, totals = common_pairs(docs)
-    scale = totals["target"] / max(1, totals["background"])
-    room = float(max(1, sum(totals.values())))  # unseen pairs share as much as all pairs there are
-
-    # Documents meet at their pairs; common pairs stay spread by document, since their counts are known.
-    pairs = document_pairs(docs).join(common, "pair", "left")
-    meeting = Window.partitionBy(F.when(F.col("all_target").isNull(), F.col("pair")).otherwise(F.col("doc")), "pair")
-    own = {"target": F.greatest("n", F.lit(0)), "background": F.greatest(-F.col("n"), F.lit(0))}
-    others = pairs.select("doc", F.abs("n").alias("n"), *[
-        (F.coalesce(f"all_{m}", F.sum(own[m]).over(meeting)) - own[m]).alias(m) for m in MODELS
-    ])
-    weight = {"target": 1.0, "background": scale}
-    sums = others.groupBy("doc").agg(F.sum("n").alias("pairs"), *[F.sum(F.col("n") * F.log2(F.col(m) * weight[m] + 1)).alias(m) for m in MODELS])
-
-    def loss(model: str) -> Column:
-        held = F.when(F.col("is_target") == (model == "target"), F.col("n_words") - 1).otherwise(0)
-        return (F.log2((totals[model] - held) * weight[model] + room) - F.col(model) / F.col("pairs")).alias(f"{model}_loss")
+    shared, scale = spark.sparkContext.broadcast(common), float(totals[0] / max(1, totals[1]))
+    room = float(max(1, totals.sum()))  # unseen pairs share as much as all pairs there are
+
+    dealt = docs.select("doc", "text", "target").mapInArrow(_deal(shared, int(totals.sum()) // BUCKET + 1), _DEALT)
+    parts = dealt.groupBy("bucket").applyInArrow(_score(shared, scale), "doc long, target double, background double")
+    sums = parts.groupBy("doc").agg(*[F.sum(m).alias(m) for m in MODELS])
+
+    def loss(model: str, total: int, weight: float) -> Column:
+        held = F.when(F.col("is_target") == (model == "target"), F.col("copies") * F.col("pairs")).otherwise(0)
+        mean = F.coalesce(model, F.lit(0.0)) / (F.col("copies") * F.col("pairs"))
+        return F.when(F.col("pairs") > 0, F.log2((total - held) * weight + room) - mean).alias(f"{model}_loss")
 
     n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    found = docs.select("doc_id", "doc", F.col("target").alias("is_target"), n_words.alias("n_words")).join(sums, "doc", "left")
-    return found.select("doc_id", "n_words", *map(loss, MODELS)).withColumn("score", F.col("target_loss") - F.col("background_loss"))
+    found = docs.select("doc_id", "doc", F.col("target").alias("is_target"), n_words.alias("n_words")).join(sums, "doc", "left").withColumns(
+        {"copies": F.count(F.lit(1)).over(Window.partitionBy("doc")), "pairs": F.nullif(F.greatest(F.col("n_words") - 1, F.lit(0)), F.lit(0))}
+    )
+    losses = [loss(m, int(t), w) for m, t, w in zip(MODELS, totals, (1.0, scale))]
+    return found.select("doc_id", "n_words", *losses).withColumn("score", F.col("target_loss") - F.col("background_loss"))

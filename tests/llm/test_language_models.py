@@ -30,6 +30,7 @@ def test_losses_equal_plain_counting(spark, monkeypatch, common):
     """Invented texts over few words; with every share of pairs that counts as common."""
     monkeypatch.setattr(M, "COMMON", common)
     monkeypatch.setattr(M, "SAMPLED", 2)
+    monkeypatch.setattr(M, "BUCKET", 300)
     rng = random.Random(2)
     style = lambda good: " ".join(rng.choice("One two three".split() if good else "one five six".split()) for _ in range(rng.randint(0, 40)))
     rows = [(i, style(i % 2), bool(i % 2) if i < 60 else None) for i in range(100)] + [(100, None, None), (101, "One", True)]
