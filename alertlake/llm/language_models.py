@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MODELS = ["target", "background"]
-#: Pairs in one bucket, which is worked on in memory.
-BUCKET = 4_000_000
+#: Pairs in one bucket, and documents dealt at a time; both are worked on in memory.
+BUCKET, DOCUMENTS = 1_000_000, 2_000
 #: A pair is common if more than this share of documents have it. One in SAMPLED documents serves to find such pairs.
 COMMON, SAMPLED = 0.005, 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -94,7 +94,7 @@ def _deal(shared, buckets: int):
     """Pairs of a batch of documents by bucket: the documents that have some there, how many, and the pairs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, DOCUMENTS) for b in batches for i in range(0, b.num_rows, DOCUMENTS)):
             found = [pair_hashes(t.as_py()) for t in batch.column("text").cast(pa.binary())]
             pairs, owners = np.concatenate([np.zeros(0, np.int64), *found]), np.repeat(np.arange(len(found)), [len(f) for f in found])
             if not len(pairs):
