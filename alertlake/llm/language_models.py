@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 MODELS = ["target", "background"]
 #: Pairs in one bucket, and documents dealt at a time; both are worked on in memory.
-BUCKET, DOCUMENTS = 1_000_000, 2_000
+BUCKET, DOCUMENTS = 3_000_000, 2_000
 #: A pair is common if more than this share of documents have it. One in SAMPLED documents serves to find such pairs.
 COMMON, SAMPLED = 0.005, 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -87,11 +87,14 @@ def _is_in(common: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return common[places, 0] == pairs, places
 
 
-_DEALT = "bucket int, docs array<long>, target array<boolean>, sizes array<int>, pairs array<long>"
+_DEALT = "bucket int, origin long, docs array<long>, target array<boolean>, sizes array<int>, pairs array<long>"
 
 
 def _deal(shared, buckets: int):
-    """Pairs of a batch of documents by bucket: the documents that have some there, how many, and the pairs."""
+    """Pairs of a batch of documents by bucket: the documents that have some there, how many, and the pairs.
+
+    origin is the same for all rows of a batch, so that what buckets say about its documents can come back together.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, DOCUMENTS) for b in batches for i in range(0, b.num_rows, DOCUMENTS)):
@@ -109,10 +112,10 @@ def _deal(shared, buckets: int):
             runs, who = np.searchsorted(starts, first), owners[starts]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(numbers.astype(np.int32)), lists(pa.array(docs[who]), runs), lists(batch.column("target").take(pa.array(who)), runs),
+                    pa.array(numbers.astype(np.int32)), pa.array(np.full(len(numbers), docs.min())), lists(pa.array(docs[who]), runs), lists(batch.column("target").take(pa.array(who)), runs),
                     lists(pa.array(np.diff(starts, append=len(pairs)).astype(np.int32)), runs), lists(pa.array(pairs), first),
                 ],
-                ["bucket", "docs", "target", "sizes", "pairs"],
+                ["bucket", "origin", "docs", "target", "sizes", "pairs"],
             )
 
     return run
@@ -123,9 +126,9 @@ def _score(shared, scale: float):
 
     def run(bucket: pa.Table) -> pa.Table:
         flat = lambda name: bucket[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        keys, docs = np.unique(flat("docs"), return_inverse=True)
+        keys, places, docs = np.unique(flat("docs"), return_index=True, return_inverse=True)
         sizes, pairs = flat("sizes"), flat("pairs")
-        docs, target = np.repeat(docs, sizes), np.repeat(flat("target"), sizes)
+        docs, target = np.repeat(docs.astype(np.int32), sizes), np.repeat(flat("target"), sizes)
         order = np.lexsort((docs, pairs))
         pairs, docs, target = pairs[order], docs[order], target[order]
         runs = np.flatnonzero((np.diff(pairs, prepend=~pairs[:1]) != 0) | (np.diff(docs, prepend=-1) != 0))
@@ -138,12 +141,24 @@ def _score(shared, scale: float):
             if common.any():
                 whole = np.where(common, shared.value[places, i], whole)
             sums.append(np.bincount(docs, n * np.log2((whole - own) * weight + 1), len(keys)))
-        told = (sums[0] != 0) | (sums[1] != 0)
-        return pa.table({"doc": keys[told], "target": sums[0][told], "background": sums[1][told]})
+        # One row for each batch that the documents came from; most pairs are nobody else's and add nothing.
+        told = np.flatnonzero((sums[0] != 0) | (sums[1] != 0))
+        told = told[np.argsort(places[told])]
+        ends = np.cumsum(bucket["docs"].combine_chunks().value_lengths().to_numpy())
+        offsets = pa.array(np.append(0, np.searchsorted(places[told], ends)).astype(np.int32))
+        columns = [keys[told], *[s[told].astype(np.float32) for s in sums]]
+        return pa.table([bucket["origin"].combine_chunks(), *[pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns]], ["origin", "docs", *MODELS])
 
     return run
 
 
+def _add_up(origin: pa.Table) -> pa.Table:
+    """What all buckets say about the documents of one batch, per document."""
+    docs, *sums = (origin[c].combine_chunks().flatten().to_numpy() for c in ("docs", *MODELS))
+    keys, places = np.unique(docs, return_inverse=True)
+    return pa.table([pa.array(c) for c in (keys, *[np.bincount(places, s, len(keys)).astype(float) for s in sums])], ["doc", *MODELS])
+
+
 def scored(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, target_loss, background_loss, score) of each row of ``docs`` (doc_id, text, target boolean).
 
@@ -158,8 +173,8 @@ def scored(docs: DataFrame) -> DataFrame:
     room = float(max(1, totals.sum()))  # unseen pairs share as much as all pairs there are
 
     dealt = docs.select("doc", "text", "target").mapInArrow(_deal(shared, int(totals.sum()) // BUCKET + 1), _DEALT)
-    parts = dealt.groupBy("bucket").applyInArrow(_score(shared, scale), "doc long, target double, background double")
-    sums = parts.groupBy("doc").agg(*[F.sum(m).alias(m) for m in MODELS])
+    parts = dealt.groupBy("bucket").applyInArrow(_score(shared, scale), "origin long, docs array<long>, target array<float>, background array<float>")
+    sums = parts.groupBy("origin").applyInArrow(_add_up, "doc long, target double, background double").groupBy("doc").agg(*[F.sum(m).alias(m) for m in MODELS])
 
     def loss(model: str, total: int, weight: float) -> Column:
         held = F.when(F.col("is_target") == (model == "target"), F.col("copies") * F.col("pairs")).otherwise(0)

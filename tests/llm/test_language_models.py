@@ -31,13 +31,14 @@ def test_losses_equal_plain_counting(spark, monkeypatch, common):
     monkeypatch.setattr(M, "COMMON", common)
     monkeypatch.setattr(M, "SAMPLED", 2)
     monkeypatch.setattr(M, "BUCKET", 300)
+    monkeypatch.setattr(M, "DOCUMENTS", 7)
     rng = random.Random(2)
     style = lambda good: " ".join(rng.choice("One two three".split() if good else "one five six".split()) for _ in range(rng.randint(0, 40)))
     rows = [(i, style(i % 2), bool(i % 2) if i < 60 else None) for i in range(100)] + [(100, None, None), (101, "One", True)]
     found = {r.doc_id: r for r in M.scored(spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 n", "2 pairs").repartition(3)).collect()}
     for (i, side), loss in _plain(rows).items():
         got = found[i].target_loss if side else found[i].background_loss
-        assert got is loss is None or math.isclose(got, loss)
+        assert got is loss is None or math.isclose(got, loss, rel_tol=1e-6)
     assert found[100].score is None and found[101].n_words == 1
     long = [i for i, t, _ in rows if len((t or "").split()) > 20]
     assert max(found[i].score for i in long if i % 2) < min(found[i].score for i in long if not i % 2)
