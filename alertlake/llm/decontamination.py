@@ -7,9 +7,10 @@ in the array, which gives all places where it continues verbatim for at least a
 window. Overlapping places on one line of alignment are one match, so a match
 is as long as the copied passage.
 
-The benchmark is a given query set: it is sent to the tasks in blocks of at
-most ``BLOCK_WORDS`` words, one after another, so its size bounds no memory.
-Documents are read where they lie; no text is shuffled.
+The benchmark is a given query set. It is sent to the tasks in blocks of at
+most ``BLOCK_WORDS`` words. Each block is searched in a stage of its own, so a
+task never holds more than one; documents are written between blocks, and a
+benchmark of a single block needs no such copy. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from alertlake.llm.storage import written
+
 SHARD_WORDS = 1_000_000
 BLOCK_WORDS = 2_000_000
 #: A-Z become a-z; other ASCII characters than letters and digits part words.
@@ -141,7 +144,7 @@ def _search(passages):
 
 
 def _blocks(benchmark: DataFrame, window: int) -> Iterator[Passages]:
-    items, size = [], 0
+    items, size, searched = [], 0, False
     for row in benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).toLocalIterator():
         words = [w for w in words_of(bytes(row.text or b"")) if w]
         if words:
@@ -150,7 +153,9 @@ def _blocks(benchmark: DataFrame, window: int) -> Iterator[Passages]:
         if size >= BLOCK_WORDS:
             yield Passages(items, window)
             items, size = [], 0
-    yield Passages(items, window)
+            searched = True
+    if items or not searched:
+        yield Passages(items, window)
 
 
 def with_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -164,7 +169,9 @@ def with_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Dat
     """
     rows = docs.select(F.struct("*").alias("row"), F.array().cast(f"array<{_MATCH}>").alias("matches"))
     kind = rows.schema["row"].dataType.simpleString()
-    for block in _blocks(benchmark, window):
+    for i, block in enumerate(_blocks(benchmark, window)):
+        if i:
+            rows = written(rows, "decontamination")
         passages = docs.sparkSession.sparkContext.broadcast(block)
         searched = rows.select("row", "matches").mapInArrow(
             _search(passages), f"row {kind}, matches array<{_MATCH}>, n_words long, found array<{_MATCH}>"

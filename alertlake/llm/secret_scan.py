@@ -8,15 +8,21 @@ little to the compressed size. How much a random key adds depends on its
 alphabet, its length and the text around it, so random strings of the same
 length and alphabet are compressed in the same place: a candidate that adds
 about as much as they do is reported.
+
+A short name that the corpus never used before would add as much as a key. What
+tells them apart is that names are made of words: strings whose letters follow
+each other as letters do in the corpus are names, not keys.
 """
 
 from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase, digits
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -38,7 +44,9 @@ _BREAK = r"(?:[ \t]{0,80}\r?\n[ \t]{0,80}|(?:\\r)?\\n)"
 _NEXT = re.compile(rf"""["',]*{_BREAK}["']*(?=[A-Za-z0-9+/_.-]{{16,}}={{0,2}}["',]*(?:{_BREAK}|[ \t]*\Z))""")
 _LAST = re.compile(rf"{_BREAK}[A-Za-z0-9+/]{{1,15}}={{0,2}}(?={_BREAK}-----END)")
 #: Words joined by marks or capitals, without long digit runs: a name, not a key.
-_IDENTIFIER = r"^[A-Za-z]{2,}([_./-][A-Za-z]{2,}|[A-Z][a-z]+)+[0-9]{0,4}$"
+_IDENTIFIER = re.compile(r"(?<![A-Za-z0-9_./-])[A-Za-z]{2,}(?:[_./-][A-Za-z]{2,}|(?<=[a-z])[A-Z][a-z]+)+[0-9]{0,4}(?![A-Za-z0-9_/-])")
+#: Parts of a string that can be words.
+_PART = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{3,}")
 #: Identifiers that prime the compressor, the commonest of the corpus; a dictionary of some 64 KB.
 IDENTIFIERS = 2000
 SHORTEST, BEFORE, AROUND = 16, 40, 400
@@ -114,7 +122,41 @@ def novelty(string: str, around: str, compressor: zstandard.ZstdCompressor) -> f
     return added / max(1, min(drawn))
 
 
-def _judge(identifiers: list[str], least: float):
+def _usage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often identifiers and pairs of letters (lower case) occur, summed per batch."""
+    for batch in batches:
+        names, pairs = Counter(), np.zeros(26 * 26, np.int64)
+        for text in batch.column("text"):
+            text = text.as_py() or ""
+            names.update(m[0] for m in _IDENTIFIER.finditer(text) if len(m[0]) >= 8)
+            letters = np.frombuffer(text.lower().encode(), np.uint8).astype(np.int64) - ord("a")
+            left, right = letters[:-1], letters[1:]
+            both = (left >= 0) & (left < 26) & (right >= 0) & (right < 26)
+            pairs += np.bincount(left[both] * 26 + right[both], minlength=26 * 26)
+        names.update({ascii_lowercase[i // 26] + ascii_lowercase[i % 26]: int(pairs[i]) for i in np.flatnonzero(pairs)})
+        yield pa.RecordBatch.from_arrays([pa.array(names.keys(), pa.string()), pa.array(names.values(), pa.int64())], ["string", "n"])
+
+
+class Spelling:
+    """How surprising one letter is after another, in bits, given how often pairs of letters occur."""
+
+    def __init__(self, pairs: dict[str, int]):
+        counts = np.array([[pairs.get(a + b, 0) for b in ascii_lowercase] for a in ascii_lowercase], float)
+        counts += 1e-3 * counts.sum(1, keepdims=True) + 1e-9
+        self.bits = -np.log2(counts / counts.sum(1, keepdims=True))
+        #: What a pair of random letters costs.
+        self.mean, self.deviation = self.bits.mean(), self.bits.std()
+
+    def is_name(self, string: str) -> bool:
+        """Whether most of a string is made of parts that are spelt as words are; about one random string in a hundred is by chance."""
+        parts = [p.lower() for p in _PART.findall(string)]
+        bits = [self.bits[ord(a) - 97, ord(b) - 97] for p in parts for a, b in zip(p, p[1:])]
+        if not bits or 10 * sum(map(len, parts)) < 6 * sum(map(str.isalnum, string)):
+            return False
+        return sum(bits) / len(bits) < self.mean - 2.5 * self.deviation / len(bits) ** 0.5 - 1e-6
+
+
+def _judge(identifiers: list[str], spelling: Spelling, least: float):
     primer = "\n".join(identifiers).encode()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,11 +164,12 @@ def _judge(identifiers: list[str], least: float):
         if words:
             words.precompute_compress(level=9)
         compressor = zstandard.ZstdCompressor(level=9, dict_data=words)
+
+        def reported(span: dict) -> bool:
+            return span["kind"] < 3 or (novelty(span["string"], span["around"], compressor) >= least and not spelling.is_name(span["string"]))
+
         for batch in batches:
-            rows = [
-                [s for s in found if s["kind"] < 3 or novelty(s["string"], s["around"], compressor) >= least]
-                for found in batch.column("found").to_pylist()
-            ]
+            rows = [list(filter(reported, found)) for found in batch.column("found").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, _TYPE)], ["doc_id", "spans"])
 
     return run
@@ -140,7 +183,9 @@ def secret_spans(docs: DataFrame, least: float = 0.9) -> DataFrame:
     random strings cost, from which a candidate is reported.
     """
     found = written(docs.select("doc_id", "text").mapInArrow(_find, f"doc_id long, found {_FOUND}"), "secret-scan")
-    names = found.select(F.explode("found.string").alias("string")).where(F.col("string").rlike(_IDENTIFIER))
-    common = names.groupBy("string").count().orderBy(F.desc("count"), "string").limit(IDENTIFIERS).collect()
-    judged = found.mapInArrow(_judge([r.string for r in common], least), f"doc_id long, spans {_FOUND}")
+    usage = docs.select("text").mapInArrow(_usage, "string string, n long").groupBy("string").agg(F.sum("n").alias("n"))
+    usage = written(usage, "secret-scan")
+    pairs = {r.string: r.n for r in usage.where(F.length("string") == 2).collect()}  # 676 at most
+    common = usage.where(F.length("string") > 2).orderBy(F.desc("n"), "string").limit(IDENTIFIERS).collect()
+    judged = found.mapInArrow(_judge([r.string for r in common], Spelling(pairs), least), f"doc_id long, spans {_FOUND}")
     return judged.select("doc_id", F.transform("spans", lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end"))).alias("spans"))

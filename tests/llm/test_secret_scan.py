@@ -1,3 +1,4 @@
+import os
 import random
 import re
 import string
@@ -5,6 +6,7 @@ import string
 import zstandard
 
 from alertlake.llm import secret_scan as S
+from tests.conftest import data_dir
 
 #: The fixed patterns as plain expressions.
 PLAIN = [
@@ -68,3 +70,35 @@ def test_candidates_start_within_reach_and_go_on_over_key_lines():
     for mark in ("\n", "\r\n", "\\n"):
         text = mark.join(["x -----BEGIN RSA PRIVATE KEY-----", *lines, "-----END RSA PRIVATE KEY-----", "plain words"])
         assert found(text) == [*lines[:23], mark.join(lines[23:])]
+
+
+#: Ordinary names, paths and addresses.
+NAMES = """
+kubernetes_deployment_controller /usr/local/share/applications registry.internal.example.com customerInvoiceRepository
+MaximumConnectionTimeout src/components/navigation/Sidebar.tsx read_configuration_from_file org.apache.commons.lang
+http_request_handler_factory /var/lib/postgresql/data/base ip-10-0-12-34.eu-west.compute.internal user_profile_picture_url
+MAX_UPLOAD_SIZE_IN_BYTES documentation/getting-started.md AbstractWidgetFactoryBean calculate_monthly_payment
+mail.northern-university.example.org build/output/release/app.min.js enable_experimental_features background_worker_thread
+/home/martin/projects/website/index.html temperature_sensor_reading www.weather-report.example.net transaction_history_table
+""".split()
+
+
+def test_keys_are_reported_and_ordinary_names_are_not(spark):
+    rng = random.Random(9)
+    prose = spark.read.parquet(os.path.join(data_dir("sf0.001"), "documents.parquet")).where("lang = 'en'").select("text").limit(40)
+    prose = [r.text for r in prose.collect() if r.text]
+    alphabets = [string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, string.ascii_lowercase]
+    keys = ["".join(rng.choices(rng.choice(alphabets), k=rng.choice([20, 24, 32, 40, 64]))) for _ in range(400)]  # made-up credentials
+
+    def among(found):
+        text = rng.choice(prose)
+        cut = rng.randint(0, len(text))
+        return f"{text[:cut]} private key {found} {text[cut:]}"
+
+    rows = [(i, among(s)) for i, s in enumerate(keys + NAMES * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spans = {r.doc_id: {(s.start, s.end) for s in r.spans} for r in S.secret_spans(docs).collect()}
+    place = lambda i, s: (rows[i][1].index(f"private key {s} ") + 12, rows[i][1].index(f"private key {s} ") + 12 + len(s))
+    reported = [place(i, s) in spans[i] for i, s in enumerate(keys + NAMES * 20)]
+    assert sum(reported[: len(keys)]) >= 0.95 * len(keys)
+    assert sum(reported[len(keys) :]) <= 0.02 * len(NAMES) * 20
