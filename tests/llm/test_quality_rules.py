@@ -37,8 +37,9 @@ def test_counts_equal_word_by_word_counts(spark):
 def test_very_long_repeated_texts_fail_without_overflow(spark):
     counted = spark.sql("""
         SELECT 150000000 n_words, 150000000 n_repeat_words, 1L n_chars_all, 1L word_chars, 0L c_upper, 0L c_digits, 0L c_marks,
-               0L c_symbols, 'en' lang, array() n_common""")
-    assert Q.with_verdict(counted, {}, {}).first().base_failed
+               0L c_symbols, 'en' lang, array(0) n_common, array(1D, 0D) language_words,
+               array(0D, 0D, 0D, 0D, 0D, 1D) language_classes, array(0D, 0D, 0D, 0D, 0D, 1D) all_classes""")
+    assert Q.with_verdict(counted).first().base_failed
 
 
 def test_debris_goes_and_clean_texts_stay(spark):
