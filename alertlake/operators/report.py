@@ -285,6 +285,11 @@ def dashboard_series(df: DataFrame, k: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.avg("severity").alias("mean_severity"),
     ).checkpoint()
+    return chart_series(agg, k)
+
+
+def chart_series(agg: DataFrame, k: int = 10) -> DataFrame:
+    """The chart series from counts (n) and mean severities per single key, with their grouping id."""
     # gid bits (severity, src_ip, protocol, hour): 7, 11, 13, 14 for each single key.
     sev = _gid_rows(agg, 7).where(F.col("severity").isNotNull())
     sev_rows = sev.select(
