@@ -85,37 +85,38 @@ def beacon_candidates(df: DataFrame, min_contacts: int = 10) -> DataFrame:
     return found.select(*pair, "contacts", "first_seen", "last_seen", "mean_interval", (F.col("deviation") / F.col("mean_interval")).alias("variation"))
 
 
-def _followed(seen: DataFrame, span: int) -> DataFrame:
-    """(dst_ip, threat, at, other): occurrences that ``other`` follows on the same host, more than 0 and at most ``span`` later.
+def threat_sequences(df: DataFrame, minutes: int = 60) -> DataFrame:
+    """Which threats follow which on the same known host within ``minutes``, and how often the order is the other way round.
 
-    ``seen`` holds distinct (dst_ip, threat, at). Each occurrence looks only for
-    the next time of every name that is active around it, so the work grows with
-    the names of a host, not with the pairs of its alerts.
+    Time is cut into pieces of ``minutes``. Inside a piece everything later is near
+    enough, and in the next one only the first time of a name counts. So four
+    times per host, piece and name answer for all its alerts there. Each alert
+    meets them in a join and is counted at once; the pairs are never stored.
     """
-    piece = F.floor(F.col("at") / span)
-    events = seen.select("dst_ip", F.explode(F.array(piece, piece - 1)).alias("piece"), F.col("threat").alias("other"), "at")
-    looks = seen.withColumn("piece", piece).join(events.select("dst_ip", "piece", "other").distinct(), ["dst_ip", "piece"]).where("threat <> other")
-    none = lambda kind: F.lit(None).cast(kind)
-    both = looks.select("dst_ip", "piece", "other", "at", "threat", none("long").alias("event_at")).unionByName(
-        events.select("dst_ip", "piece", "other", "at", none("string").alias("threat"), F.col("at").alias("event_at"))
-    )
-    # Backwards in time, looks before events of the same moment: the smallest time so far is the next one.
-    later = Window.partitionBy("dst_ip", "piece", "other").orderBy(F.desc("at"), F.asc_nulls_first("event_at")).rowsBetween(Window.unboundedPreceding, 0)
-    nearest = both.withColumn("next_at", F.min("event_at").over(later))
-    return nearest.where((F.col("event_at").isNull()) & (F.col("next_at") <= F.col("at") + span)).select("dst_ip", "threat", "at", "other")
-
-
-def threat_sequences(df: DataFrame, minutes: int = 60) -> DataFrame:
-    """Which threats follow which on the same known host within ``minutes``, and how often the order is the other way round."""
     known = F.col("detected_at").isNotNull() & F.col("threat_name").isNotNull() & (F.col("dst_ip") != S.UNKNOWN_IP)
+    span, cell = minutes * 60_000_000, ["dst_ip", "piece"]
     seen = df.where(known).select("dst_ip", F.col("threat_name").alias("threat"), _micros("detected_at").alias("at")).distinct()
-    span, pair = minutes * 60_000_000, ["threat", "other"]
-    after = _followed(seen, span).groupBy(*pair).agg(F.count(F.lit(1)).alias("followed"), F.count_distinct("dst_ip").alias("targets"))
-    before = _followed(seen.withColumn("at", -F.col("at")), span).groupBy(*pair).agg(F.count(F.lit(1)).alias("preceded"))
+    seen = seen.withColumn("piece", F.expr(f"(at - pmod(at, {span}L)) div {span}L"))
+
+    ends = seen.groupBy(*cell, F.col("threat").alias("other")).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    none = F.lit(None).cast("long")
+    told = lambda piece, *times: F.struct(piece.alias("piece"), *[t.alias(n) for t, n in zip(times, ("first", "last", "next", "previous"))])
+    here, first, last = F.col("piece"), F.col("first"), F.col("last")
+    around = F.array(told(here, first, last, none, none), told(here - 1, none, none, first, none), told(here + 1, none, none, none, last))
+    times = ends.select("dst_ip", "other", F.inline(around)).groupBy(*cell, "other").agg(*[F.max(c).alias(c) for c in ("first", "last", "next", "previous")])
+
+    after = (F.col("last") > F.col("at")) | (F.col("next") <= F.col("at") + span)
+    before = (F.col("first") < F.col("at")) | (F.col("previous") >= F.col("at") - span)
+    pair = ["threat", "other"]
+    hosts = seen.join(times, cell).where("threat <> other").groupBy(*pair, "dst_ip").agg(
+        F.count_if(after).alias("followed"), F.count_if(before).alias("preceded")
+    )
+    pairs = hosts.groupBy(*pair).agg(
+        F.sum("followed").alias("followed"), F.sum("preceded").alias("preceded"), F.count_if(F.col("followed") > 0).alias("targets")
+    )
     total = seen.groupBy("threat").agg(F.count(F.lit(1)).alias("occurrences"))
-    return after.join(before, pair, "left").join(total, "threat").select(
-        F.col("threat").alias("first_threat"), F.col("other").alias("next_threat"), "occurrences", "followed",
-        F.coalesce("preceded", F.lit(0)).alias("preceded"), "targets",
+    return pairs.where("followed > 0").join(total, "threat").select(
+        F.col("threat").alias("first_threat"), F.col("other").alias("next_threat"), "occurrences", "followed", "preceded", "targets"
     )
 
 

@@ -1,4 +1,5 @@
 import datetime as dt
+import itertools
 import random
 
 import pytest
@@ -68,3 +69,18 @@ def test_current_versions_are_the_store(spark):
     current = history.where("to_seq is null").select(fields)
     merged = store.ingest_alert_rows(spark, d).select(fields)
     assert current.exceptAll(merged).isEmpty() and merged.exceptAll(current).isEmpty()
+
+
+def test_sequences_are_counted_without_storing_pairs_of_alerts(spark):
+    rng, start = random.Random(8), dt.datetime(1969, 12, 31, 22)
+    # Steps of ten minutes, so that many alerts are exactly an hour apart.
+    seen = sorted({(f"10.0.0.{rng.randint(1, 2)}", rng.choice("abc"), start + dt.timedelta(minutes=10 * rng.randint(0, 40))) for _ in range(60)})
+    found = patterns.threat_sequences(spark.createDataFrame(seen, "dst_ip string, threat_name string, detected_at timestamp_ntz"))
+    hour, expected = dt.timedelta(hours=1), set()
+    for a, b in itertools.permutations("abc", 2):
+        after = [h for h, n, t in seen if n == a and any(g == h and m == b and t < u <= t + hour for g, m, u in seen)]
+        before = [h for h, n, t in seen if n == a and any(g == h and m == b and t - hour <= u < t for g, m, u in seen)]
+        if after:
+            expected.add((a, b, sum(n == a for _, n, _ in seen), len(after), len(before), len(set(after))))
+    assert set(map(tuple, found.collect())) == expected
+    assert "Window" not in _plan(found)
