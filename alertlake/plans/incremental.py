@@ -83,11 +83,15 @@ def apply_step(spark: SparkSession, raw: DataFrame, state_root: str, max_loads:
     return True
 
 
-def apply_pending_loads(spark: SparkSession, rows_path: str, state_root: str, max_loads: int | None = None) -> int:
-    """Apply every pending load of the raw rows at ``rows_path``; returns the steps taken."""
+def apply_pending_loads(spark: SparkSession, rows_path: str, state_root: str, max_loads: int | None = None, growth: int = 1) -> int:
+    """Apply every pending load of the raw rows at ``rows_path``; returns the steps taken.
+
+    The first step takes at most ``max_loads`` (all, if not given), each later one up to ``growth`` times as many
+    as the one before. Every step reads the rows again, so a long backlog needs a growth over 1.
+    """
     raw = read_path(spark, rows_path, "alert_rows")
     steps = 0
-    while apply_step(spark, raw, state_root, max_loads):
+    while apply_step(spark, raw, state_root, max_loads and max_loads * growth**steps):
         steps += 1
     return steps
 
@@ -107,12 +111,13 @@ def applied_loads(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def incremental_daily_counts(spark: SparkSession, tables_dir: str, loads_per_step: int = 5) -> DataFrame:
-    """Apply the loads a few at a time, oldest first, then run again as a
-    restart would (finding nothing pending), and return the stored table."""
+    """Apply the loads a few at a time at first, then in growing steps, oldest
+    first, run again as a restart would (finding nothing pending), and return
+    the stored table."""
     state_root = run_dir(spark, "incremental_daily_counts")
     rows = table_path(tables_dir, "alert_rows")
-    apply_pending_loads(spark, rows, state_root, max_loads=loads_per_step)
-    apply_pending_loads(spark, rows, state_root, max_loads=loads_per_step)
+    apply_pending_loads(spark, rows, state_root, max_loads=loads_per_step, growth=2)
+    apply_pending_loads(spark, rows, state_root, max_loads=loads_per_step, growth=2)
     return daily_counts(spark, state_root)
 
 
