@@ -60,10 +60,11 @@ def start_store_stream(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
     writer: StoreBatchWriter | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the streaming store load; its layers go to ``store_root/store``."""
     writer = writer or StoreBatchWriter(initial_store, f"{store_root}/store", f"{store_root}/commits")
-    stream = raw_alert_stream(spark, landing, max_files_per_trigger)
+    stream = raw_alert_stream(spark, landing, max_files_per_trigger, max_bytes_per_trigger)
     w = stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="0 seconds")
     return w.start()
