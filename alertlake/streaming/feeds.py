@@ -207,9 +207,9 @@ class SessionBatchWriter:
 
 
 def start_session_windows(
-    spark: SparkSession, landing: str, out_root: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing: str, out_root: str, checkpoint: str, max_files_per_trigger: int = 1, max_bytes_per_trigger: int | None = None
 ) -> StreamingQuery:
-    stream = raw_alert_stream(spark, landing, max_files_per_trigger)
+    stream = raw_alert_stream(spark, landing, max_files_per_trigger, max_bytes_per_trigger)
     return _run(stream.writeStream.foreachBatch(SessionBatchWriter(out_root)), checkpoint)
 
 
