@@ -66,7 +66,7 @@ class FirstArrivalWriter:
 
 
 def start_dedup(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing: str, out: str, checkpoint: str, max_files_per_trigger: int = 1, max_bytes_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Pass each event id once (its earliest arrival); rows without an id all pass.
 
@@ -76,7 +76,7 @@ def start_dedup(
     forms a group of its own and always passes.
     """
     key = F.coalesce(F.concat(F.lit("id:"), F.col("event_id")), F.concat(F.lit("seq:"), F.col("ingest_seq").cast("string")))
-    rows = raw_alert_stream(spark, landing, max_files_per_trigger).select(
+    rows = raw_alert_stream(spark, landing, max_files_per_trigger, max_bytes_per_trigger).select(
         key.alias("_key"),
         F.struct("ingest_seq", "event_id", "received_at").alias("_row"),
         F.col("ingest_seq"),
