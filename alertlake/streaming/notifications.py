@@ -61,10 +61,12 @@ def notifications(critical: DataFrame, quiet_minutes: int = 60) -> DataFrame:
 
 
 def start_notifications(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, quiet_minutes: int = 60, max_files_per_trigger: int = 1
+    spark: SparkSession, landing: str, out: str, checkpoint: str, quiet_minutes: int = 60, max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append notifications on the alerts that land to a Parquet feed, whose own log keeps every row single across restarts."""
-    cleaned = report_profile(raw_alert_stream(spark, landing, max_files_per_trigger), keep=["ingest_seq", "received_at"])
+    stream = raw_alert_stream(spark, landing, max_files_per_trigger, max_bytes_per_trigger)
+    cleaned = report_profile(stream, keep=["ingest_seq", "received_at"])
     feed = notifications(filter_critical(cleaned), quiet_minutes)
     writer = feed.writeStream.format("parquet").outputMode("append").option("path", out)
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
