@@ -113,10 +113,10 @@ def _hourly(cleaned: DataFrame) -> DataFrame:
 
 
 def start_hourly_counts(
-    spark: SparkSession, landing: str, out_root: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing: str, out_root: str, checkpoint: str, max_files_per_trigger: int = 1, max_bytes_per_trigger: int | None = None
 ) -> StreamingQuery:
     """Complete-mode hourly counts; each batch publishes the table as snapshot batch_id + 1."""
-    cleaned = report_profile(raw_alert_stream(spark, landing, max_files_per_trigger), keep=["ingest_seq"])
+    cleaned = report_profile(raw_alert_stream(spark, landing, max_files_per_trigger, max_bytes_per_trigger), keep=["ingest_seq"])
 
     def publish(table: DataFrame, batch_id: int) -> None:
         write_version(table, out_root, batch_id + 1)
