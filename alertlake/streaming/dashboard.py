@@ -92,11 +92,12 @@ class DashboardBatchWriter(StoreBatchWriter):
 
 
 def start_dashboard(
-    spark: SparkSession, landing: str, initial_store: str, root: str, checkpoint: str, max_files_per_trigger: int = 1, available_now: bool = True
+    spark: SparkSession, landing: str, initial_store: str, root: str, checkpoint: str, max_files_per_trigger: int = 1, available_now: bool = True,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Stream raw alerts from ``landing`` into the store under ``root`` and keep the figures there current."""
     writer = DashboardBatchWriter(initial_store, root)
-    return start_store_stream(spark, landing, initial_store, root, checkpoint, max_files_per_trigger, available_now, writer)
+    return start_store_stream(spark, landing, initial_store, root, checkpoint, max_files_per_trigger, available_now, writer, max_bytes_per_trigger)
 
 
 def current_figures(spark: SparkSession, root: str, initial_store: str) -> DataFrame:
