@@ -36,9 +36,9 @@ def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
 
 
 def start_critical_feed(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing: str, out: str, checkpoint: str, max_files_per_trigger: int = 1, max_bytes_per_trigger: int | None = None
 ) -> StreamingQuery:
-    cleaned = report_profile(raw_alert_stream(spark, landing, max_files_per_trigger), keep=["ingest_seq", "received_at"])
+    cleaned = report_profile(raw_alert_stream(spark, landing, max_files_per_trigger, max_bytes_per_trigger), keep=["ingest_seq", "received_at"])
     feed = R.critical_events(cleaned, extra=["received_at"])
     return _run(feed.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
 
