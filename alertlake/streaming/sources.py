@@ -25,6 +25,8 @@ def raw_alert_stream(
     return _limited(spark.readStream.schema(RAW_ROWS_SCHEMA), max_files_per_trigger, max_bytes_per_trigger).parquet(landing)
 
 
-def doc_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def doc_stream(
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
     """JSON search documents (load_id, body) as a stream."""
-    return _limited(spark.readStream.schema(ALERT_DOCS_SCHEMA), max_files_per_trigger, None).parquet(landing)
+    return _limited(spark.readStream.schema(ALERT_DOCS_SCHEMA), max_files_per_trigger, max_bytes_per_trigger).parquet(landing)

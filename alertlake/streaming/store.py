@@ -104,9 +104,10 @@ def start_doc_stream(
     out_root: str,
     checkpoint: str,
     max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     writer = DocBatchWriter(initial_store, f"{out_root}/store", f"{out_root}/quarantine")
-    stream = doc_stream(spark, landing, max_files_per_trigger)
+    stream = doc_stream(spark, landing, max_files_per_trigger, max_bytes_per_trigger)
     return (
         stream.writeStream.foreachBatch(writer)
         .option("checkpointLocation", checkpoint)
