@@ -87,76 +87,130 @@ def _is_in(common: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return common[places, 0] == pairs, places
 
 
-_DEALT = "bucket int, origin long, docs array<long>, target array<boolean>, sizes array<int>, pairs array<long>"
+_DEALT = "bucket int, origin long, targets int, size int, pairs binary, docs binary"
+_TOLD = "origin long, size int, sums binary, docs binary"
 
 
-def _deal(shared, buckets: int):
-    """Pairs of a batch of documents by bucket: the documents that have some there, how many, and the pairs.
+def _packed(*columns: np.ndarray) -> bytes:
+    """Columns of equal length as compressed bytes; most of what is sent are small or repeated numbers."""
+    return pa.compress(b"".join(c.tobytes() for c in columns), "zstd", asbytes=True)
+
+
+def _unpacked(content: bytes, size: int, *types: type) -> list[np.ndarray]:
+    starts = np.cumsum([0, *[size * np.dtype(t).itemsize for t in types]]).tolist()
+    content = pa.decompress(content, starts[-1], "zstd")
+    return [np.frombuffer(content, t, size, start) for t, start in zip(types, starts)]
+
+
+def _bits(own: np.ndarray, whole: np.ndarray, weight: float) -> np.ndarray:
+    """The logarithm of how often others have a pair."""
+    return np.log2((whole - own) * weight + 1)
+
+
+def _deal(shared, scale: float, buckets: int):
+    """Pairs of a batch of documents by bucket; a document is known there by its place in the batch, those of the target first.
 
     origin is the same for all rows of a batch, so that what buckets say about its documents can come back together.
+    One more row has the documents' keys, with the sums for common pairs, which need no bucket.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, DOCUMENTS) for b in batches for i in range(0, b.num_rows, DOCUMENTS)):
+            target = batch.column("target").to_numpy(zero_copy_only=False).astype(bool)
+            batch, targets = batch.take(pa.array(np.argsort(~target, kind="stable"))), int(target.sum())
+            docs, copies = batch.column("doc").to_numpy(), batch.column("copies").to_numpy()
             found = [pair_hashes(t.as_py()) for t in batch.column("text").cast(pa.binary())]
             pairs, owners = np.concatenate([np.zeros(0, np.int64), *found]), np.repeat(np.arange(len(found)), [len(f) for f in found])
-            if not len(pairs):
-                continue
-            docs = batch.column("doc").to_numpy()
-            bucket = np.where(_is_in(shared.value, pairs)[0], docs[owners], pairs) % buckets
+
+            is_common, places = _is_in(shared.value, pairs)
+            keys, n = np.unique(owners[is_common] * max(1, len(shared.value)) + places[is_common], return_counts=True)
+            who, place = np.divmod(keys, max(1, len(shared.value)))
+            n = n * copies[who]
+            sides = ((who < targets, 1.0), (who >= targets, scale))
+            sums = [np.bincount(who, n * _bits(n * held, shared.value[place, i], w), len(docs)) for i, (held, w) in enumerate(sides, 1)]
+            origin = int(docs.min())
+            rows = [(origin % buckets, origin, targets, len(docs), None, _packed(docs, *[s.astype(float) for s in sums]))]
+
+            pairs, owners = pairs[~is_common], owners[~is_common]
+            bucket = (pairs % buckets).astype(np.min_scalar_type(buckets))
             order = np.argsort(bucket, kind="stable")
             bucket, owners, pairs = bucket[order], owners[order], pairs[order]
-            starts = np.flatnonzero(np.diff(bucket, prepend=-1) | np.diff(owners, prepend=-1))
             numbers, first = np.unique(bucket, return_index=True)
-            lists = lambda values, at: pa.ListArray.from_arrays(pa.array(np.append(at, len(values)).astype(np.int32)), values)
-            runs, who = np.searchsorted(starts, first), owners[starts]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(numbers.astype(np.int32)), pa.array(np.full(len(numbers), docs.min())), lists(pa.array(docs[who]), runs), lists(batch.column("target").take(pa.array(who)), runs),
-                    lists(pa.array(np.diff(starts, append=len(pairs)).astype(np.int32)), runs), lists(pa.array(pairs), first),
-                ],
-                ["bucket", "origin", "docs", "target", "sizes", "pairs"],
-            )
+            for number, i, j in zip(numbers.tolist(), first, np.append(first[1:], len(pairs))):
+                steps = np.diff(owners[i:j], prepend=0)
+                rows.append((number, origin, targets, int(j - i), _packed(pairs[i:j], copies[owners[i:j]], steps.astype(np.int32)), None))
+            types = (pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["bucket", "origin", "targets", "size", "pairs", "docs"])
 
     return run
 
 
-def _score(shared, scale: float):
+def _told(rows: list[tuple]) -> pa.Table:
+    types = (pa.int64(), pa.int32(), pa.binary(), pa.binary())
+    return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["origin", "size", "sums", "docs"])
+
+
+def _score(scale: float):
     """Per document of a bucket: the logarithms of how often others have its pairs, added up for both models."""
 
     def run(bucket: pa.Table) -> pa.Table:
-        flat = lambda name: bucket[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        keys, places, docs = np.unique(flat("docs"), return_index=True, return_inverse=True)
-        sizes, pairs = flat("sizes"), flat("pairs")
-        docs, target = np.repeat(docs.astype(np.int32), sizes), np.repeat(flat("target"), sizes)
-        order = np.lexsort((docs, pairs))
-        pairs, docs, target = pairs[order], docs[order], target[order]
-        runs = np.flatnonzero((np.diff(pairs, prepend=~pairs[:1]) != 0) | (np.diff(docs, prepend=-1) != 0))
-        n, pairs, docs, target = np.diff(runs, append=len(pairs)), pairs[runs], docs[runs], target[runs]
-        first = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]) != 0)
-        common, places = _is_in(shared.value, pairs)
-        sums = []
-        for i, (own, weight) in enumerate(((n * target, 1.0), (n * ~target, scale)), 1):
-            whole = np.repeat(np.add.reduceat(own, first), np.diff(first, append=len(pairs)))
-            if common.any():
-                whole = np.where(common, shared.value[places, i], whole)
-            sums.append(np.bincount(docs, n * np.log2((whole - own) * weight + 1), len(keys)))
+        rows = bucket.to_pylist()
+        told = [(r["origin"], r["size"], None, r["docs"]) for r in rows if r["docs"]]
+        rows = [r for r in rows if r["pairs"]]
+        if not rows:
+            return _told(told)
+        parts = [_unpacked(r["pairs"], r["size"], np.int64, np.int64, np.int32) for r in rows]
+        sizes = [r["size"] for r in rows]
+        pairs, n = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+        owners, batch = np.concatenate([np.cumsum(p[2]) for p in parts]), np.repeat(np.arange(len(rows)), sizes)
+        del parts
+        # Documents come in order, so they are numbered as they change.
+        starts = np.flatnonzero((np.diff(owners, prepend=-1) != 0) | (np.diff(batch, prepend=-1) != 0))
+        docs = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(pairs)))
+        owners, batch = owners[starts], batch[starts]
+        held = owners < np.array([r["targets"] for r in rows])[batch]
+
+        order = np.argsort(pairs, kind="stable")
+        pairs, docs, n = pairs[order], docs[order], n[order]
+        new = np.diff(pairs, prepend=~pairs[:1]) != 0
+        runs = np.flatnonzero(new | (np.diff(docs, prepend=-1) != 0))
+        n, docs, first = np.add.reduceat(n, runs), docs[runs], np.flatnonzero(new[runs])
+        target, sums = held[docs], []
+        for own, weight in ((n * target, 1.0), (n * ~target, scale)):
+            whole = np.repeat(np.add.reduceat(own, first), np.diff(first, append=len(n)))
+            sums.append(np.bincount(docs, n * _bits(own, whole, weight), len(starts)).astype(np.float32))
         # One row for each batch that the documents came from; most pairs are nobody else's and add nothing.
-        told = np.flatnonzero((sums[0] != 0) | (sums[1] != 0))
-        told = told[np.argsort(places[told])]
-        ends = np.cumsum(bucket["docs"].combine_chunks().value_lengths().to_numpy())
-        offsets = pa.array(np.append(0, np.searchsorted(places[told], ends)).astype(np.int32))
-        columns = [keys[told], *[s[told].astype(np.float32) for s in sums]]
-        return pa.table([bucket["origin"].combine_chunks(), *[pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns]], ["origin", "docs", *MODELS])
+        some = np.flatnonzero((sums[0] != 0) | (sums[1] != 0))
+        ends = np.searchsorted(batch[some], np.arange(len(rows) + 1))
+        for row, i, j in zip(rows, ends, ends[1:]):
+            if i < j:
+                at = some[i:j]
+                told.append((row["origin"], int(j - i), _packed(*[s[at] for s in sums], np.diff(owners[at], prepend=0).astype(np.int32)), None))
+        return _told(told)
 
     return run
 
 
 def _add_up(origin: pa.Table) -> pa.Table:
     """What all buckets say about the documents of one batch, per document."""
-    docs, *sums = (origin[c].combine_chunks().flatten().to_numpy() for c in ("docs", *MODELS))
-    keys, places = np.unique(docs, return_inverse=True)
-    return pa.table([pa.array(c) for c in (keys, *[np.bincount(places, s, len(keys)).astype(float) for s in sums])], ["doc", *MODELS])
+    rows = origin.to_pylist()
+    docs, *sums = next(_unpacked(r["docs"], r["size"], np.int64, float, float) for r in rows if r["docs"])
+    sums = [s.copy() for s in sums]
+    for row in (r for r in rows if r["sums"]):
+        *more, steps = _unpacked(row["sums"], row["size"], np.float32, np.float32, np.int32)
+        for whole, part in zip(sums, more):
+            whole[np.cumsum(steps)] += part
+    return pa.table([pa.array(c) for c in (docs, *sums)], ["doc", *MODELS])
+
+
+def _with_copies(docs: DataFrame) -> DataFrame:
+    """(doc, text, target, copies): each document once. Texts are shuffled only if rows are repeated."""
+    docs = docs.select("doc", "text", "target")
+    if docs.groupBy("doc").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").isEmpty():
+        return docs.withColumn("copies", F.lit(1).cast("long"))
+    same = Window.partitionBy("doc")
+    counted = docs.withColumns({"copies": F.count(F.lit(1)).over(same), "_rn": F.row_number().over(same.orderBy(F.desc("target")))})
+    return counted.where("_rn = 1").drop("_rn")
 
 
 def scored(docs: DataFrame) -> DataFrame:
@@ -172,9 +226,9 @@ def scored(docs: DataFrame) -> DataFrame:
     shared, scale = spark.sparkContext.broadcast(common), float(totals[0] / max(1, totals[1]))
     room = float(max(1, totals.sum()))  # unseen pairs share as much as all pairs there are
 
-    dealt = docs.select("doc", "text", "target").mapInArrow(_deal(shared, int(totals.sum()) // BUCKET + 1), _DEALT)
-    parts = dealt.groupBy("bucket").applyInArrow(_score(shared, scale), "origin long, docs array<long>, target array<float>, background array<float>")
-    sums = parts.groupBy("origin").applyInArrow(_add_up, "doc long, target double, background double").groupBy("doc").agg(*[F.sum(m).alias(m) for m in MODELS])
+    dealt = _with_copies(docs).mapInArrow(_deal(shared, scale, int(totals.sum()) // BUCKET + 1), _DEALT)
+    parts = dealt.groupBy("bucket").applyInArrow(_score(scale), _TOLD)
+    sums = parts.groupBy("origin").applyInArrow(_add_up, "doc long, target double, background double")
 
     def loss(model: str, total: int, weight: float) -> Column:
         held = F.when(F.col("is_target") == (model == "target"), F.col("copies") * F.col("pairs")).otherwise(0)

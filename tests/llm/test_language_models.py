@@ -1,7 +1,11 @@
 import math
 import random
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 
 from alertlake.llm import language_models as M
@@ -72,3 +76,19 @@ def test_repeated_rows_and_empty_tables(spark):
     assert sorted((str(r.doc_id), r.n_words) for r in got) == [("1", 3), ("1", 3), ("None", 2)]
     assert len({r.score for r in got if r.doc_id}) == 1
     assert M.scored(docs.limit(0)).count() == 0
+
+
+def test_more_buckets_send_hardly_more():
+    """What goes to the buckets of a large corpus and comes back follows the number of pairs, not of buckets."""
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(300)}" for _ in range(200)) for _ in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"doc": [*range(1000)], "text": texts, "target": [i % 2 == 0 for i in range(1000)], "copies": [1] * 1000})
+    content = lambda table: sum(len(v.as_py()) for c in table.columns if c.type == pa.binary() for v in c if v.is_valid)
+
+    def sent(buckets):
+        dealt = pa.Table.from_batches(M._deal(SimpleNamespace(value=np.zeros((0, 3), np.int64)), 1.0, buckets)([batch]))
+        told = [M._score(1.0)(dealt.filter(pa.compute.equal(dealt["bucket"], b))) for b in range(buckets)]
+        return content(dealt), sum(map(content, told))
+
+    (few, _), (many, back) = sent(4), sent(200)
+    assert many < 1.2 * few and back < many
