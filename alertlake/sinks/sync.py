@@ -8,9 +8,10 @@ so the next run sends it again, and only it.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from alertlake.sinks.bulk import Sender, attempted
 from alertlake.sinks.snapshots import committed_versions, snapshot_path, write_version
 
 RECORD = "batch int, rows int, attempts int, error string, documents array<struct<doc_id:string, digest:string>>"
+RECORD_COLUMNS = ["batch", "rows", "attempts", "error", "documents"]
 
 
 def _digested(docs: DataFrame) -> DataFrame:
@@ -57,22 +59,24 @@ def sync(docs: DataFrame, record: str, send: Sender, batch_size: int = 500, atte
     held = delivered(spark, record).withColumnRenamed("digest", "held")
     lacking = _digested(docs).join(held, "doc_id", "left").where("held is null or held <> digest").select("doc_id", "json", "digest")
 
-    def deliver(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        context, waiting, sent = TaskContext.get(), pd.DataFrame(), 0
-        first = context.partitionId() << 20
+    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = itertools.count(TaskContext.get().partitionId() << 20)
 
-        def batch(rows: pd.DataFrame) -> dict:
-            number = first + sent
-            tried, error = attempted(lambda _, b, r: send(run, b, r), 0, number, rows[["doc_id", "json"]].to_dict("records"), attempts, backoff_seconds)
-            return {"batch": number, "rows": len(rows), "attempts": tried, "error": error, "documents": rows[["doc_id", "digest"]].to_dict("records")}
+        def sent(rows: pa.Table) -> pa.RecordBatch:
+            number, rows = next(numbers), rows.combine_chunks()
+            tried, error = attempted(lambda _, b, r: send(run, b, r), 0, number, rows.select(["doc_id", "json"]).to_pylist(), attempts, backoff_seconds)
+            held = pa.StructArray.from_arrays([rows[c].chunk(0) for c in ("doc_id", "digest")], ["doc_id", "digest"])
+            columns = [*[pa.array([v], pa.int32()) for v in (number, len(rows), tried)], pa.array([error], pa.string())]
+            return pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), held)], RECORD_COLUMNS)
 
-        for frame in frames:
-            waiting = pd.concat([waiting, frame])
+        waiting = None
+        for frame in map(lambda b: pa.Table.from_batches([b]), batches):
+            waiting = pa.concat_tables([waiting, frame]) if waiting else frame
             while len(waiting) >= batch_size:
-                yield pd.DataFrame([batch(waiting[:batch_size])])
-                waiting, sent = waiting[batch_size:], sent + 1
-        if len(waiting):
-            yield pd.DataFrame([batch(waiting)])
+                yield sent(waiting[:batch_size])
+                waiting = waiting[batch_size:]
+        if waiting:
+            yield sent(waiting)
 
-    path = write_version(lacking.mapInPandas(deliver, RECORD), record, run)
+    path = write_version(lacking.mapInArrow(deliver, RECORD), record, run)
     return spark.read.schema(RECORD).parquet(path)

@@ -16,7 +16,7 @@ from alertlake.functions import columns as C
 
 _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _DOC_TS = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)"
     r"(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
@@ -25,13 +25,18 @@ def _variant(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
+def _listed(body: Column) -> Column:
+    """The body as the only member of a JSON array; NULL if it is not JSON."""
+    return _variant(F.concat(F.lit("["), body, F.lit("]")))
+
+
 def is_json_object(body: Column | str) -> Column:
     """True when the whole body is one JSON object (NULL body gives false)."""
     b = F.col(body) if isinstance(body, str) else body
     # The parser stops after the first value, so text behind it shows only when the body stands inside other JSON.
-    member = F.try_variant_get(_variant(F.concat(F.lit('{"v":'), b, F.lit("}"))), "$.v", "variant")
-    alone = _variant(F.concat(F.lit("["), b, F.lit("]"))).isNotNull()
-    return F.coalesce(alone & F.schema_of_variant(member).startswith("OBJECT"), F.lit(False))
+    member = _variant(F.concat(F.lit('{"v":'), b, F.lit("}")))
+    # A JSON value that begins with a brace is an object.
+    return F.coalesce(F.ltrim(b, F.lit(" \t\n\r")).startswith("{") & _listed(b).isNotNull() & member.isNotNull(), F.lit(False))
 
 
 def _member(v: Column, key: str) -> Column:
@@ -60,10 +65,8 @@ def _doc_time(v: Column, key: str) -> Column:
     """Wall-clock time as written; an offset or 'Z' is ignored, never applied."""
     x = _member(v, key)
     t = F.when(_kind(x) == "STRING", F.try_variant_get(x, "$", "string"))
-    wall = F.concat(
-        F.regexp_extract(t, _DOC_TS, 1), F.lit(" "), F.regexp_extract(t, _DOC_TS, 2), F.regexp_extract(t, _DOC_TS, 3)
-    )
-    return F.when(t.rlike(_DOC_TS), wall.try_cast("timestamp_ntz"))
+    # Text of another form extracts as the empty string, which is no time.
+    return F.regexp_extract(t, _DOC_TS, 1).try_cast("timestamp_ntz")
 
 
 def parse_docs(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:

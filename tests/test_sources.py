@@ -237,3 +237,16 @@ def test_workbook_folder_clean_writes_table_and_failures(spark, scratch_dir):
     rows = spark.read.parquet(out).collect()
     assert len(rows) == 1 and rows[0]["severity"] == 2 and rows[0]["hour"] == 6
     assert [r["file_name"].endswith("bad.xlsx") for r in spark.read.parquet(failed).collect()] == [True]
+
+
+def test_the_time_of_a_document_is_matched_once(spark):
+    """Each further match of the pattern would read the member again, for every document."""
+    times = {
+        "2025-04-01T12:30:00.250+08:00": "2025-04-01 12:30:00.25", "2025-04-01 12:30:00Z": "2025-04-01 12:30:00", "2025-04-01T12:30:00": "2025-04-01 12:30:00",
+        "2025-04-31T12:30:00": None, "2025-04-01": None, "2025-04-01T12:30:00+08": None, "": None,
+    }
+    key = S.FIELD_TO_DOC_KEY["detected_at"]
+    docs = spark.createDataFrame([(t, json.dumps({key: t})) for t in times], "given string, body string")
+    parsed = json_docs.parse_docs(docs, keep=["given"]).selectExpr("given", "string(detected_at) AS time")
+    assert {r.given: r.time for r in parsed.collect()} == times
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("[0-9]{4}-") == 1
